@@ -7,20 +7,21 @@ _DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 
 
-def is_finite(value: Column | str) -> Column:
+def is_finite(name: str) -> Column:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return F.isnotnull(value) & (F.abs(value) < float("inf"))
+    return F.expr(f"{name} IS NOT NULL AND abs({name}) < double('inf')")
 
 
-def finite_or(value: Column | str, default: float | None = None) -> Column:
-    """The value as a double if it is finite, else ``default``."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return F.when(F.abs(number) < float("inf"), number).otherwise(default)
+def finite_or(name: str, default: float | None = None) -> Column:
+    """A column's value as a double if it is finite, else ``default``."""
+    otherwise = "NULL" if default is None else f"{float(default)!r}D"
+    return F.expr(f"if(abs(double({name})) < double('inf'), double({name}), {otherwise})")
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, else null. A plain cast would also take ``NaN`` or ``4d``."""
-    return F.when(text.rlike(_DECIMAL_TEXT), finite_or(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def parse_integer(text: Column) -> Column:
@@ -28,6 +29,11 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("int"))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """Limit a value to a range."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def round9(value: Column) -> Column:
     """Round to nine decimals, halves away from zero, so that float noise decides no ranking.
 

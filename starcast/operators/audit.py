@@ -42,8 +42,8 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     is_complete = F.forall("key", lambda part: part.isNotNull())
     per_key = rows.groupBy("table_name", "key").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(~is_finite(value)).alias("n_no_value"),
-        F.count_if(is_finite(value) & ~value.between(1, 5)).alias("n_off_scale"),
+        F.count_if(~is_finite("value")).alias("n_no_value"),
+        F.count_if(is_finite("value") & ~value.between(1, 5)).alias("n_off_scale"),
     )
     key_faults = per_key.withColumns(
         {"n_null_key": F.when(~is_complete, n_rows), "n_repeats": F.when(is_complete, n_rows - 1)}

@@ -16,10 +16,9 @@ from math import isfinite
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.shards import each_shard, shard_count
-from starcast.operators.blocks import pack_sized
+from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.operators.matrix import RatingMatrix
-from starcast.session import block_size
+from starcast.session import block_size, shuffle_partitions
 from starcast.sources.scratch import materialize, materialize_measured
 
 PENALTY = 5.0
@@ -121,9 +120,10 @@ def _solve(
 @contextmanager
 def _links(matrix: RatingMatrix, source: str, size: str, destination: str) -> Iterator[DataFrame]:
     """Blocks of each source's destinations, cached in place so that only vectors get shuffled."""
-    edges = matrix.cells.select(source, size, destination).toDF("node", "size", "item")
-    blocks = pack_sized(edges, ["node"], "size")
-    links = blocks.select("node", "block", F.col("entries.item").alias("ends")).persist()
+    block = shard_of(shard_count(size, block_size(matrix.spark)), destination)
+    edges = matrix.cells.select(source, block, destination).toDF("node", "block", "end")
+    placed = edges.repartition(shuffle_partitions(matrix.spark), "node", "block")
+    links = placed.groupBy("node", "block").agg(F.collect_list("end").alias("ends")).persist()
     try:
         yield links
     finally:

@@ -1,82 +1,114 @@
-"""Groups stored as arrays of bounded size, so that no task ever holds a whole large group."""
+"""Groups stored as arrays of bounded size, so that no task ever holds a whole large group.
+
+Blocks are never empty. They are unfolded with the outer generators all the same, because for the
+plain ones Spark adds an emptiness check that computes the array a second and third time.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.operators.skew import lookup
 from starcast.session import block_size, shuffle_partitions
-from starcast.sources.scratch import materialize, materialize_measured
+from starcast.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Blocks:
     """``rows`` has the ``group`` columns, ``n_blocks``, ``block`` and an array of ``entries``.
 
-    An entry is a struct whose ``item`` field is unique within the group. ``any_split`` tells
-    whether some group needed more than one block.
+    An entry is a struct with at least ``item``, which is unique within the group, and ``in_focus``.
+    A block lists its entries in focus first, each part by rising item. ``any_split`` tells whether
+    some group needed more than one block, and ``n_pairs`` about how many pairs the groups of one
+    block hold.
     """
 
     rows: DataFrame
     group: Sequence[str]
     any_split: bool
+    n_pairs: float
 
     @classmethod
     def pack(cls, rows: DataFrame, group: Sequence[str]) -> "Blocks":
         """Find the large groups, then pack all other columns of ``rows`` as entries."""
+        limit, observation = block_size(rows.sparkSession), Observation()
         sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-        large, seen = materialize_measured(
-            sizes.where(F.col("_size") > block_size(rows.sparkSession)), "large", n=F.count("*")
-        )
-        if not seen["n"]:
-            return cls(pack_sized(rows.withColumn("_size", F.lit(1)), group, "_size"), group, False)
-        packed = pack_sized(lookup(rows, large, group, "left"), group, "_size")
-        return cls(materialize(packed, "blocks"), group, True)
+        sizes = sizes.observe(observation, *size_measures("_size", limit))
+        large = materialize(sizes.where(F.col("_size") > limit), "large_groups")
+        if observation.get["any_split"]:
+            packed = pack_sized(lookup(rows, large, group, "left"), group, "_size")
+            packed = materialize(packed, "blocks")
+        else:
+            packed = pack_sized(rows.withColumn("_size", F.lit(1)), group, "_size")
+        return cls(packed, group, **observation.get)
 
     def entries(self) -> DataFrame:
         """One row per entry, with the struct in ``entry``. The inverse of ``gather``."""
-        return self.rows.withColumn("entry", F.explode("entries")).drop("entries")
+        return self.rows.withColumn("entry", F.explode_outer("entries")).drop("entries")
 
     def flat(self) -> DataFrame:
         """One row per entry: the group columns and the entry's fields."""
-        return self.rows.select(*self.group, F.inline("entries"))
+        return self.rows.select(*self.group, F.inline_outer("entries"))
 
     def small(self) -> "Blocks":
         """The groups that fit in one block."""
-        return Blocks(self.rows.where("n_blocks = 1"), self.group, False)
+        return replace(self, rows=self.rows.where("n_blocks = 1"), any_split=False)
 
     def large(self) -> "Blocks":
         """The groups of several blocks."""
-        return Blocks(self.rows.where("n_blocks > 1"), self.group, self.any_split)
+        return replace(self, rows=self.rows.where("n_blocks > 1"))
+
+    def with_field(self, name: str, value: Callable[[Column], Column]) -> "Blocks":
+        """Add a field to every entry."""
+        entries = F.transform("entries", lambda entry: entry.withField(name, value(entry)))
+        return replace(self, rows=self.rows.withColumn("entries", entries))
 
-    def meetings(
-        self,
-        keep: Callable[[Column, Column], Column],
-        leads: Callable[[Column], Column] | None = None,
-    ) -> DataFrame:
-        """Entries ``a`` and ``b`` of one group, where ``leads(a)`` and ``keep(a, b)`` hold.
+    def stripes(self) -> DataFrame:
+        """Each entry ``a`` in focus with a block's worth of partners, as one array per field.
 
-        The unit of work is a tile of one block against one block, and the tiles of a large group
-        go to different tasks. Callers aggregate the result before anything is shuffled.
+        A stripe is far cheaper to shuffle than the pairs it stands for; ``meet`` unfolds it. A
+        large group is worked as tiles of one block against one block, which go to different tasks.
         """
-        left = (F.filter("entries", leads) if leads else F.col("entries")).alias("left")
-        right = F.col("entries").alias("right")
-        tiles = self.small().rows.select(left, right)
-        if self.any_split:
-            split = self.large().rows
-            own, other = F.col("block"), each_shard(F.col("n_blocks"))
-            tile = [*self.group, "_row", "_column"]
-            lefts = split.select(*self.group, own.alias("_row"), other.alias("_column"), left)
-            rights = split.select(*self.group, other.alias("_row"), own.alias("_column"), right)
-            spread = lefts.where(F.size("left") > 0).repartition(
-                shuffle_partitions(split.sparkSession), *tile
-            )
-            tiles = tiles.union(spread.join(rights.hint("merge"), tile).select("left", "right"))
-        met = tiles.select(F.explode("left").alias("a"), "right")
-        return met.select("a", F.explode("right").alias("b")).where(keep(F.col("a"), F.col("b")))
+        fields = self.rows.schema["entries"].dataType.elementType.names
+        arrays = [f"entries.{name}" for name in fields]
+        placed = self.small().rows.select("entries", *arrays)
+        placed = placed.select(F.posexplode_outer("entries").alias("place", "a"), *fields)
+        rests = (F.expr(f"slice({name}, place + 1, size(item)) AS {name}") for name in fields)
+        stripes = placed.where("a.in_focus").select("a", *rests)
+        if not self.any_split:
+            return stripes
+
+        split = self.large().rows
+        own, other = F.col("block"), each_shard(F.col("n_blocks"))
+        tile = [*self.group, "_row", "_column"]
+        leads = F.filter("entries", lambda entry: entry["in_focus"]).alias("leads")
+        lefts = split.select(*self.group, own.alias("_row"), other.alias("_column"), leads)
+        rights = split.select(*self.group, other.alias("_row"), own.alias("_column"), *arrays)
+        spread = lefts.repartition(shuffle_partitions(split.sparkSession), *tile)
+        tiles = spread.join(rights.hint("merge"), tile)
+        return stripes.union(tiles.select(F.explode("leads").alias("a"), *fields))
+
+
+def meet(stripes: DataFrame) -> DataFrame:
+    """Entries ``a, b`` of one group: each pair with an entry in focus once, ``a`` with itself too.
+
+    ``a`` is in focus, and has the lower item if both are.
+    """
+    fields = stripes.drop("a").columns
+    partners = stripes.select("*", F.posexplode_outer("item").alias("place", "partner"))
+    b = F.struct(*(F.get(name, "place").alias(name) for name in fields))
+    return partners.select("a", b.alias("b")).where("a.item <= b.item OR NOT b.in_focus")
+
+
+def size_measures(size: str, limit: int) -> list[Column]:
+    """Aggregates over group sizes that give ``any_split`` and ``n_pairs``."""
+    return [
+        F.expr(f"count_if({size} > {limit}) > 0 AS any_split"),
+        F.expr(f"coalesce(sum({size} * least({size}, {limit}) / 2), 0) AS n_pairs"),
+    ]
 
 
 def pack_sized(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
@@ -95,5 +127,5 @@ def pack_sized(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
 
 def gather(entries: DataFrame) -> DataFrame:
     """Collect ``entry`` into ``entries`` by all other columns, which name one bounded block."""
-    keys = [name for name in entries.columns if name != "entry"]
-    return entries.groupBy(keys).agg(F.collect_list("entry").alias("entries"))
+    in_order = F.expr("sort_array(collect_list(struct(NOT entry.in_focus, entry.item, entry)))")
+    return entries.groupBy(entries.drop("entry").columns).agg(in_order["entry"].alias("entries"))

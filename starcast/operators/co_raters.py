@@ -2,17 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.shards import each_shard, shard_count, shard_of
-from starcast.operators.blocks import Blocks, gather
+from starcast.operators.blocks import Blocks, gather, meet
 from starcast.operators.ranking import top_per_group
-from starcast.operators.skew import lookup
-from starcast.session import block_size, shuffle_partitions
+from starcast.operators.skew import hot_keys, is_small, lookup
+from starcast.session import block_size, partitions_for, shuffle_partitions
 from starcast.sources.scratch import materialize
 
+# Small tasks keep the table of running sums within the processor cache.
+_PAIRS_PER_TASK = 600_000
+
 
 def co_rater_sums(
     histories: Blocks,
@@ -45,18 +49,15 @@ def co_rater_sums(
         for side, entry in ((1, a), (2, b))
     }
 
-    def once(a: Column, b: Column) -> Column:
-        in_order = ~b["in_focus"] | (a["item"] <= b["item"])
-        return in_order & keep(a, b) if keep else in_order
-
     def contributions(meetings: DataFrame) -> DataFrame:
-        return meetings.select(*(value.alias(name) for name, value in (keys | summed).items()))
+        kept = meetings.where(keep(a, b)) if keep else meetings
+        return kept.select(*(value.alias(name) for name, value in (keys | summed).items()))
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
 
     def pair_up(blocks: Blocks) -> DataFrame:
-        return add_up(contributions(blocks.meetings(once, leads=lambda entry: entry["in_focus"])))
+        return reduce(DataFrame.union, (add_up(contributions(meet(s))) for s in _route(blocks)))
 
     if min_common <= 1 or not histories.any_split:
         return pair_up(histories)
@@ -74,6 +75,20 @@ def co_rater_sums(
     return add_up(found.unionByName(contributions(late)))
 
 
+def _route(histories: Blocks) -> list[DataFrame]:
+    """Send the stripes of each item to one task, where its pairs are summed without a shuffle.
+
+    The stripes of hot items stay where they are instead, to be summed partially and then merged.
+    """
+    stripes = histories.stripes()
+    spark = stripes.sparkSession
+    n_partitions = partitions_for(spark, histories.n_pairs, _PAIRS_PER_TASK)
+    hot = {} if is_small(histories.rows) else hot_keys(histories.flat(), ["item"])
+    is_hot = F.xxhash64("a.item").isin(list(hot))
+    gathered = stripes.where(~is_hot).repartition(n_partitions, "a.item")
+    return [gathered, stripes.where(is_hot)] if hot else [gathered]
+
+
 def _deferred_meetings(
     pairs: DataFrame, deferred: DataFrame, side: int, others: DataFrame
 ) -> DataFrame:

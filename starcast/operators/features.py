@@ -1,18 +1,19 @@
 """The 39 model features: 15 of the user, 20 of the business and 4 of the user's last review."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from math import isfinite
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.attributes import business_feature_columns
 from starcast.functions.errors import weighted_mean
-from starcast.functions.numbers import finite_or
+from starcast.functions.numbers import finite_or, is_finite
 from starcast.operators.quantiles import weighted_quantiles
 from starcast.operators.ranking import latest_per_key
 from starcast.operators.ratings import distinct_pairs, usable, with_ids
-from starcast.operators.skew import lookup_sides
+from starcast.operators.skew import lookup, lookup_sides
 from starcast.schema import FEATURES, PAIR, REVIEW_FIELDS, USER_FIELDS
 from starcast.session import concurrently
 from starcast.sources.scratch import materialize
@@ -38,6 +39,11 @@ def _as_features(fields: Sequence[str], prefix: str) -> list[Column]:
     return [F.col(field).cast("double").alias(prefix + field) for field in fields]
 
 
+def fill_value(mean: float | None) -> float:
+    """What stands in for a feature's gaps: its mean, or 0 if it has none."""
+    return mean if mean is not None and isfinite(mean) else 0.0
+
+
 def filled(fill_values: Mapping[str, float]) -> list[Column]:
     """The named features, with the given value wherever one is null or not finite."""
     return [finite_or(name, value).alias(name) for name, value in fill_values.items()]
@@ -84,15 +90,16 @@ class SideFeatures:
 
     def complete_request_table(self, ratings: DataFrame, requests: DataFrame) -> DataFrame:
         """``request_table`` with gaps filled by the means over ``training_table``."""
-        means = {}
-        for side in self._weighted_sides(ratings):
-            averages = (
-                finite_or(weighted_mean(finite_or(name), F.col("weight")), 0.0).alias(name)
-                for name in side.drop("weight").columns
-            )
-            means.update(side.agg(*averages).first().asDict())
-        in_order = {name: means[name] for name in FEATURES}
-        return self.request_table(requests).select(*PAIR, *filled(in_order))
+
+        def side_means(side: DataFrame) -> dict:
+            values = side.unpivot("weight", None, "feature", "value").where(is_finite("value"))
+            mean = weighted_mean(F.col("value"), F.col("weight"))
+            return dict(values.groupBy("feature").agg(mean).collect())
+
+        steps = (partial(side_means, side) for side in self._weighted_sides(ratings))
+        of_users, of_businesses = concurrently(ratings.sparkSession, *steps)
+        means = {name: fill_value((of_users | of_businesses).get(name)) for name in FEATURES}
+        return self.request_table(requests).select(*PAIR, *filled(means))
 
     def training_quantiles(self, ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
         """Approximate quantiles and exact gap counts of each feature over ``training_table``."""
@@ -128,10 +135,6 @@ def coverage_gaps(
     sources: Mapping[str, DataFrame], users: DataFrame, businesses: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """The distinct pairs of each named source that lack a user, business or review record."""
-    named = (
-        with_ids(rows).select(F.lit(name).alias("source_table"), *PAIR)
-        for name, rows in sources.items()
-    )
     user_side = (
         users.select("user_id", F.lit(True).alias("is_profile"))
         .union(reviews.select("user_id", F.lit(False)))
@@ -143,6 +146,34 @@ def coverage_gaps(
     )
     business_side = businesses.select("business_id", F.lit(True).alias("has_business")).distinct()
     flags = ["has_user", "has_business", "has_review"]
-    flagged = lookup_sides(reduce(DataFrame.union, named), user_side, business_side)
+    flagged = lookup_sides(with_ids(_stacked(sources)).drop("stars"), user_side, business_side)
     gaps = flagged.fillna(False, flags).where(~F.least(*flags))
     return gaps.select("source_table", *PAIR, *flags).distinct()
+
+
+def label_leakage(sources: Mapping[str, DataFrame], reviews: DataFrame) -> DataFrame:
+    """How often the feature ``r_stars`` gives a label away.
+
+    The feature comes from the user's last review, and ``same_business`` tells whether that review
+    is about the very business being rated. ``n_equal`` counts the labelled rows whose stars equal
+    the feature. If training has many more such rows than the held-out data, the model overrates it.
+    """
+    last = latest_per_key(reviews.select("seq", *PAIR, "stars"), ["user_id"])
+    last = last.toDF("user_id", "reviewed_business", "r_stars")
+    same_business = F.col("business_id").eqNullSafe(F.col("reviewed_business"))
+    return (
+        lookup(usable(_stacked(sources)), last, ["user_id"], "left")
+        .groupBy("source_table", same_business.alias("same_business"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("stars") == F.col("r_stars")).alias("n_equal"),
+        )
+    )
+
+
+def _stacked(sources: Mapping[str, DataFrame]) -> DataFrame:
+    named = (
+        rows.select(F.lit(name).alias("source_table"), *PAIR, "stars")
+        for name, rows in sources.items()
+    )
+    return reduce(DataFrame.union, named)

@@ -5,6 +5,7 @@ With 32 bands of 2 values, a pair of similarity 0.5 shares a band with probabili
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.functions import minhash
 from starcast.functions.errors import total
 from starcast.operators import jaccard
-from starcast.operators.blocks import Blocks
+from starcast.operators.blocks import Blocks, meet
 from starcast.operators.co_raters import count_co_raters
 from starcast.operators.copies import Copies
 from starcast.operators.evaluation import summary_lines, with_precision_recall
@@ -47,13 +48,10 @@ def similar_pairs(
     A crowded bucket is not paired up. Its businesses go to the exact search, which loses none of
     their pairs.
     """
-
-    def worth_checking(a: Column, b: Column) -> Column:
-        return (a["item"] < b["item"]) & jaccard.sizes_allow(a, b, threshold)
-
     signed = materialize(_signed(sets.cells, "user", ["item", "n_raters"]), "signatures")
     buckets = _buckets(signed, band_rows)
-    candidates = jaccard.sized_pairs(buckets.small().meetings(worth_checking)).distinct()
+    plausible = _met(buckets.small()).where(jaccard.sizes_allow(F.col("a"), F.col("b"), threshold))
+    candidates = jaccard.sized_pairs(plausible).distinct()
     checked = jaccard.with_similarity(count_co_raters(candidates, sets.cells))
     similar = checked.where(F.col("similarity") >= threshold)
     if buckets.any_split:
@@ -118,12 +116,18 @@ def _signed(rows: DataFrame, member: str, keys: list[str]) -> DataFrame:
 def _buckets(signed: DataFrame, band_rows: int) -> Blocks:
     """The items that share each band's values. Entries keep their other columns and ``band``."""
     bands = F.posexplode(minhash.bands(F.col("signature"), band_rows)).alias("band", "values")
-    banded = signed.select("*", bands).withColumn("band_no", F.col("band"))
-    return Blocks.pack(banded.drop("signature"), ["values", "band_no"])
+    banded = signed.select("*", bands, F.lit(True).alias("in_focus")).drop("signature")
+    return Blocks.pack(banded.withColumn("band_no", F.col("band")), ["values", "band_no"])
+
+
+def _met(buckets: Blocks) -> DataFrame:
+    """The entries ``a, b`` of different items in one bucket, the lower item first."""
+    shared = replace(buckets, rows=buckets.rows.where("size(entries) > 1 OR n_blocks > 1"))
+    return meet(shared.stripes()).where("a.item < b.item")
 
 
 def _band_matches(signed: DataFrame, band_rows: int) -> DataFrame:
     """``item_1 < item_2`` and ``band_bits``, a mask of the bands on which they agree."""
-    met = _buckets(signed, band_rows).meetings(lambda a, b: a["item"] < b["item"])
+    met = _met(_buckets(signed, band_rows))
     bits = met.selectExpr("a.item AS item_1", "b.item AS item_2", "shiftleft(1L, a.band) AS bit")
     return bits.groupBy("item_1", "item_2").agg(F.bit_or("bit").alias("band_bits"))

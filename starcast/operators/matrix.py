@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.blocks import Blocks, pack_sized
+from starcast.operators.blocks import Blocks, pack_sized, size_measures
 from starcast.operators.ranking import with_ordered_code
 from starcast.operators.ratings import DEFAULT_MEAN, rating_cells
 from starcast.operators.skew import lookup, lookup_sides
@@ -39,10 +39,9 @@ class RatingMatrix:
         )
         self.n_cells = seen["n_cells"]
         self.mean = seen["mean"] if self.n_cells else DEFAULT_MEAN
-        (self.users, seen), self.businesses = concurrently(
+        (self.users, self._history_sizes), self.businesses = concurrently(
             self.spark, self._summarize_users, lambda: self._summarize_businesses(focus)
         )
-        self._longest_history = seen["longest"] or 0
 
     @classmethod
     def from_ratings(cls, ratings: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
@@ -54,7 +53,8 @@ class RatingMatrix:
             F.count("*").alias("n_rated"), F.avg("stars").alias("user_mean")
         )
         coded = users.withColumn("user", F.monotonically_increasing_id())
-        return materialize_measured(coded, "users", longest=F.max("n_rated"))
+        sizes = size_measures("n_rated", block_size(self.spark))
+        return materialize_measured(coded, "users", *sizes)
 
     def _summarize_businesses(self, focus: DataFrame | None) -> DataFrame:
         # Equal ratings must deviate from their mean by exactly 0, whatever summing them rounds to.
@@ -75,13 +75,13 @@ class RatingMatrix:
         """Each ``user``'s entries ``(item, stars, mean, in_focus)``."""
         entries = self.cells.select("user", "n_rated", "item", "stars", "mean", "in_focus")
         packed = materialize(pack_sized(entries, ["user"], "n_rated"), "histories")
-        return Blocks(packed, ["user"], self._longest_history > block_size(self.spark))
+        return Blocks(packed, ["user"], **self._history_sizes)
 
     def name_items(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace each given column of item codes by a column of business ids."""
         named = rows
         for code, name in names.items():
-            ids = self.businesses.select(F.col("item").alias(code), F.col("business_id").alias(name))
+            ids = self.businesses.select("item", "business_id").toDF(code, name)
             named = lookup(named, ids, [code], "left", skew_from=rows)
         return named.drop(*names)
 

@@ -20,7 +20,7 @@ MIN_COMMON = 3
 
 def correlations(matrix: RatingMatrix, min_common: int = MIN_COMMON) -> DataFrame:
     """``item_1, item_2, n_common, pearson`` once per pair of codes, the diagonal included."""
-    sums = co_rater_sums(matrix.histories, min_common, _products)
+    sums = co_rater_sums(_centred(matrix.histories), min_common, _products)
     enough = sums.where(F.col("n_common") >= min_common)
     return enough.select("item_1", "item_2", "n_common", _pearson())
 
@@ -71,7 +71,7 @@ def sampled_pearson_table(
         "user", "item", "stars", "mean", "in_focus", chance.alias("chance")
     )
     sums = co_rater_sums(
-        Blocks.pack(sample, ["user"]),
+        _centred(Blocks.pack(materialize(sample, "sample"), ["user"])),
         min_common,
         lambda a, b: {**_products(a, b), "n_common_estimate": 1 / (a["chance"] * b["chance"])},
     )
@@ -81,8 +81,12 @@ def sampled_pearson_table(
     return _named_pairs(matrix, estimates)
 
 
+def _centred(histories: Blocks) -> Blocks:
+    return histories.with_field("deviation", lambda entry: entry["stars"] - entry["mean"])
+
+
 def _products(a: Column, b: Column) -> dict[str, Column]:
-    x, y = a["stars"] - a["mean"], b["stars"] - b["mean"]
+    x, y = a["deviation"], b["deviation"]
     return {"xy": x * y, "xx": x * x, "yy": y * y}
 
 

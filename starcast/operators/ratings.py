@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numbers import is_finite
 from starcast.operators.ranking import number_rows
-from starcast.operators.skew import lookup_sides
+from starcast.operators.skew import lookup, lookup_sides
 from starcast.schema import PAIR
+from starcast.sources.scratch import materialize
 
 # The mean of no ratings.
 DEFAULT_MEAN = 3.5
@@ -89,6 +90,13 @@ def rating_lists(ratings: DataFrame, owner: str) -> DataFrame:
     return entries.select(owner, "entry_no", other, "stars", "n_entries")
 
 
+def rater_sets(ratings: DataFrame) -> DataFrame:
+    """The binary matrix: each business's distinct users, one per row, and their number."""
+    members = materialize(distinct_pairs(ratings), "rated_pairs")
+    sizes = members.groupBy("business_id").agg(F.count("*").alias("n_users"))
+    return lookup(members, materialize(sizes, "set_sizes"), ["business_id"], "left")
+
+
 def request_case(user_known: Column, business_known: Column) -> Column:
     """One of ``REQUEST_CASES``."""
     return (

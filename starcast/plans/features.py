@@ -47,11 +47,21 @@ def request_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated and the requested pairs that lack a user, business or review record."""
-    sources = {name: read_table(spark, data_dir, name) for name in ("ratings", "rating_requests")}
-    return features.coverage_gaps(sources, *read_tables(spark, data_dir, *_SIDE_TABLES))
+    sides = read_tables(spark, data_dir, *_SIDE_TABLES)
+    return features.coverage_gaps(_pair_tables(spark, data_dir), *sides)
+
+
+def review_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a user's last review is the very rating to predict, in training and held out."""
+    reviews = read_table(spark, data_dir, "reviews")
+    return features.label_leakage(_pair_tables(spark, data_dir), reviews)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread and the gaps of each feature over the training rows."""
     sides = read_side_features(spark, data_dir)
     return sides.training_quantiles(read_table(spark, data_dir, "ratings"), (1, 25, 50, 75, 99))
+
+
+def _pair_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in ("ratings", "rating_requests")}

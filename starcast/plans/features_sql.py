@@ -1,7 +1,7 @@
 """DuckDB SQL for what the feature jobs return."""
 
 from starcast.plans.loading_sql import price_range
-from starcast.plans.profiles_sql import HAS_IDS, REQUESTED_PAIRS, USABLE_RATINGS
+from starcast.plans.profiles_sql import HAS_IDS, LABELLED_REQUESTS, REQUESTED_PAIRS, USABLE_RATINGS
 from starcast.schema import (
     BUSINESS_FIELDS,
     FEATURES,
@@ -72,3 +72,12 @@ SELECT * FROM (
     WHERE {HAS_IDS}
 ) WHERE NOT (has_user AND has_business AND has_review)
 """
+
+LABEL_LEAKAGE = f"""
+SELECT source_table, coalesce(p.business_id = r.business_id, false) AS same_business,
+       count(*) AS n_rows, count(*) FILTER (p.stars = r.stars) AS n_equal
+FROM (SELECT 'ratings' AS source_table, user_id, business_id, stars FROM ({USABLE_RATINGS})
+      UNION ALL SELECT 'rating_requests', user_id, business_id, stars FROM ({LABELLED_REQUESTS})) p
+LEFT JOIN ({last_rows("reviews", "user_id")}) r USING (user_id)
+GROUP BY 1, 2
+"""

@@ -8,11 +8,12 @@ from starcast.sources import csv_files
 from starcast.sources.tables import read_table, read_tables
 
 
-def evaluate_files(spark: SparkSession, truth_csv: str, predictions_csv: str) -> DataFrame:
+def evaluate_files(
+    spark: SparkSession, truth_csv: str, predictions_csv: str, multi_line: bool = False
+) -> DataFrame:
     """RMSE and the five error buckets of a predictions CSV, or of one folder per scorer."""
-    return evaluation.error_report(
-        csv_files.read_scores(spark, predictions_csv), csv_files.read_truth(spark, truth_csv)
-    )
+    scores = csv_files.read_scores(spark, predictions_csv, multi_line=multi_line)
+    return evaluation.error_report(scores, csv_files.read_truth(spark, truth_csv, multi_line))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def similar_pairs(ratings: str = "ratings") -> str:
     return f"FROM ({overlaps(ratings)}) WHERE business_id_1 < business_id_2 AND similarity >= 0.5"
 
 
+RATER_SETS = f"""
+SELECT business_id, user_id, count(*) OVER (PARTITION BY business_id) AS n_users
+FROM ratings WHERE {HAS_IDS} GROUP BY business_id, user_id
+"""
+
 SIMILAR_PAIRS = similar_pairs()
 
 MOST_SIMILAR = f"""

@@ -24,8 +24,8 @@ def publish(spark: SparkSession, path: str | None, write: Callable[[str], None])
         write(str(target))
         return str(target)
 
-    if not target.is_file() and not all(name.startswith(_OUTPUT_NAMES) for name in target.names()):
-        raise FileExistsError(f"{target} holds files that are not an earlier output")
+    if target.is_file() or not all(name.startswith(_OUTPUT_NAMES) for name in target.names()):
+        raise FileExistsError(f"{target} exists and is not an earlier output")
     label = f"{target.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     staged = target.parent / "_staged" / label
     write(str(staged))
@@ -38,3 +38,8 @@ def publish_table(rows: DataFrame, path: str | None) -> DataFrame:
     """Publish ``rows`` as Parquet and return the written table."""
     spark = rows.sparkSession
     return spark.read.schema(rows.schema).parquet(publish(spark, path, rows.write.parquet))
+
+
+def details_folder(output: str) -> str:
+    """Where a file job keeps its typed tables, refused lines and report: beside its output."""
+    return f"{str(output).rstrip('/')}.run"

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from starcast.functions import json_fields
 from starcast.functions.attributes import business_feature_columns
 from starcast.functions.numbers import parse_decimal
-from starcast.schema import BUSINESS_FIELDS, REVIEW_FIELDS, USER_FIELDS
+from starcast.schema import (
+    BUSINESS_FIELDS,
+    FLAG_ATTRIBUTES,
+    PRICE_ATTRIBUTE,
+    REVIEW_FIELDS,
+    USER_FIELDS,
+)
 
 OK = "ok"
 
@@ -49,14 +55,14 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
 
 def parse_businesses(lines: DataFrame) -> DataFrame:
     """Business JSON to the ``b_`` features. Refusals: ``malformed``, ``missing_id``."""
-    records = _json_records(lines, "business_id", [*BUSINESS_FIELDS, "attributes"])
-    attributes = F.col("record.attributes").try_cast("map<string, variant>")
-    typed = records.withColumns(
+    records = _json_records(lines, "business_id", BUSINESS_FIELDS)
+    keys = [PRICE_ATTRIBUTE, *FLAG_ATTRIBUTES]
+    nested = json_fields.nested_object(F.col("raw_line"), "attributes", keys)
+    texts = (json_fields.json_string_or_integer(F.col(f"nested.{key}")).alias(key) for key in keys)
+    typed = records.withColumn("nested", nested).withColumns(
         {
             **{key: json_fields.json_number(F.col(f"record.{key}")) for key in BUSINESS_FIELDS},
-            "attributes": F.transform_values(
-                attributes, lambda _, value: json_fields.json_string_or_integer(value)
-            ),
+            "attributes": F.struct(*texts),
         }
     )
     columns = {"business_id": F.col("business_id"), **business_feature_columns()}

@@ -73,8 +73,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, name: str, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, name: str, *measures: Column, **named: Column
+) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also evaluate global aggregates in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(key) for key, value in measures.items()))
-    return materialize(observed, name), observation.get
+    columns = (*measures, *(value.alias(key) for key, value in named.items()))
+    return materialize(rows.observe(observation, *columns), name), observation.get

@@ -6,12 +6,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.operators.trees import TreeSettings
 from starcast.schema import TABLE_SCHEMAS
 
+TINY = TreeSettings(n_rounds=2, learning_rate=0.3, max_depth=3)
+
 
 def run_sql(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
@@ -26,6 +29,12 @@ def run_sql(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> pa.Tabl
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_row(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> tuple:
+    """The only row of a SQL result."""
+    (row,) = run_sql(data_dir, sql, **extra_tables).to_pylist()
+    return tuple(row.values())
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance=5e-9):
     """Equal names, types and rows in any order; doubles may differ by ``tolerance``."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
@@ -45,9 +54,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
         )
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
-    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    rows = map(tuple, (result.select(*columns) if columns else result).collect())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
@@ -59,6 +68,27 @@ def arrow_table(name: str, rows: list[tuple | dict]) -> pa.Table:
     return pa.Table.from_pylist([{"seq": no, **row} for no, row in enumerate(records, 1)], schema)
 
 
+def frame(spark: SparkSession, name: str, rows: list[tuple | dict]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
+def write_delivery(data_dir: str, folder: Path) -> Path:
+    """Write the line tables of a data folder as the five text files of a delivery."""
+    files = {
+        "rating_lines": "train.csv",
+        "request_lines": "requests.csv",
+        "user_lines": "user.json",
+        "business_lines": "business.json",
+        "review_lines": "review_train.json",
+    }
+    folder.mkdir(parents=True)
+    for table, name in files.items():
+        lines = run_sql(data_dir, f"SELECT raw_line FROM {table} ORDER BY seq")["raw_line"]
+        (folder / name).write_text("".join(f"{line}\n" for line in lines.to_pylist()), "utf-8")
+    return folder
+
+
 def write_tables(folder: Path, **tables: list[tuple | dict]) -> str:
     """Write stored tables into a data folder and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
