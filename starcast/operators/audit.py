@@ -10,7 +10,7 @@ from starcast.functions.errors import total
 from starcast.functions.numbers import is_finite
 from starcast.operators.evaluation import summary_lines
 from starcast.operators.ratings import by_entity, with_ids
-from starcast.schema import PAIR
+from starcast.schema import ENTITY, PAIR
 
 # The key columns and the star-valued column of each stored table.
 AUDITED = {
@@ -21,15 +21,9 @@ AUDITED = {
     "businesses": (["business_id"], "stars"),
     "reviews": (["review_id"], "stars"),
 }
-_FINDINGS = (
-    "n_rows",
-    "n_null_key",
-    "n_repeats",
-    "n_no_value",
-    "n_off_scale",
-    "n_unknown_user",
-    "n_unknown_business",
-)
+# The table that lists each kind of id.
+_LISTED_IN = {"user": "user_profiles", "business": "businesses"}
+_KEY_PARTS = ["key_1", "key_2", "key_3"]
 # 2^15 registers give a standard error of 0.6%.
 _SKETCH_BITS = 15
 
@@ -37,46 +31,54 @@ _SKETCH_BITS = 15
 def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per ``AUDITED`` table with counts of its rows that have each kind of fault."""
     rows = reduce(DataFrame.union, (_audited_columns(name, tables[name]) for name in AUDITED))
+    key_faults, id_faults = _key_faults(rows), _id_faults(rows)
+    findings = id_faults.join(key_faults, "table_no", "left").fillna(0)
+    name = F.get(F.lit(list(AUDITED)), "table_no").alias("table_name")
+    return findings.select(name, *key_faults.columns[1:], *id_faults.columns[1:])
 
-    value, n_rows = F.col("value"), F.col("n_rows")
-    is_complete = F.forall("key", lambda part: part.isNotNull())
-    per_key = rows.groupBy("table_name", "key").agg(
+
+def _audited_columns(name: str, table: DataFrame) -> DataFrame:
+    """Any audited table in one layout, so that all are checked by the same two shuffles."""
+    keys, value = AUDITED[name]
+    padded = [*map(F.col, keys), F.lit(""), F.lit("")]
+    return table.select(
+        F.lit(list(AUDITED).index(name)).alias("table_no"),
+        *(key.alias(part) for part, key in zip(_KEY_PARTS, padded)),
+        F.col(value).alias("value"),
+        *(F.col(key) if key in table.columns else F.lit(None).alias(key) for key in PAIR),
+    )
+
+
+def _key_faults(rows: DataFrame) -> DataFrame:
+    per_key = rows.groupBy("table_no", *_KEY_PARTS).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~is_finite("value")).alias("n_no_value"),
-        F.count_if(is_finite("value") & ~value.between(1, 5)).alias("n_off_scale"),
+        F.count_if(is_finite("value") & ~F.col("value").between(1, 5)).alias("n_off_scale"),
     )
-    key_faults = per_key.withColumns(
-        {"n_null_key": F.when(~is_complete, n_rows), "n_repeats": F.when(is_complete, n_rows - 1)}
+    n_rows, is_complete = F.col("n_rows"), F.concat(*_KEY_PARTS).isNotNull()
+    return per_key.groupBy("table_no").agg(
+        total(n_rows).alias("n_rows"),
+        total(F.when(~is_complete, n_rows)).alias("n_null_key"),
+        total(F.when(is_complete, n_rows - 1)).alias("n_repeats"),
+        total(F.col("n_no_value")).alias("n_no_value"),
+        total(F.col("n_off_scale")).alias("n_off_scale"),
     )
 
-    mentions = by_entity(rows.select("table_name", *PAIR)).dropna()
-    listed = mentions.where(F.col("table_name").isin("user_profiles", "businesses"))
-    unknown = (
-        mentions.groupBy("table_name", "kind", "entity_id")
-        .count()
-        .join(listed.select("kind", "entity_id").distinct(), ["kind", "entity_id"], "left_anti")
-    )
-    id_faults = unknown.withColumns(
-        {
-            f"n_unknown_{kind}": F.when(F.col("kind") == kind, F.col("count"))
-            for kind in ("user", "business")
-        }
-    )
 
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(AUDITED))).alias("table_name"))
-    findings = names.unionByName(key_faults, True).unionByName(id_faults, True)
-    return findings.groupBy("table_name").agg(*(total(F.col(n)).alias(n) for n in _FINDINGS))
+def _id_faults(rows: DataFrame) -> DataFrame:
+    """Counting each id's rows in every table at once also tells whether it is listed."""
+    counts = (F.count_if(F.col("table_no") == no).alias(name) for no, name in enumerate(AUDITED))
+    per_id = by_entity(rows).where(F.isnotnull("entity_id")).groupBy(ENTITY).agg(*counts)
 
+    def unknown(table: str, kind: str) -> Column:
+        is_unlisted = (F.col("kind") == kind) & (F.col(_LISTED_IN[kind]) == 0)
+        return total(F.when(is_unlisted, F.col(table))).alias(f"n_unknown_{kind}")
 
-def _audited_columns(name: str, table: DataFrame) -> DataFrame:
-    keys, value = AUDITED[name]
-    ids = (F.col(key) if key in table.columns else F.lit(None).alias(key) for key in PAIR)
-    return table.select(
-        F.lit(name).alias("table_name"),
-        F.array(*keys).alias("key"),
-        F.col(value).alias("value"),
-        *ids,
+    lines = (
+        [F.lit(no).alias("table_no"), *(unknown(table, kind) for kind in _LISTED_IN)]
+        for no, table in enumerate(AUDITED)
     )
+    return summary_lines(per_id, lines)
 
 
 def matrix_size(tables: Mapping[str, DataFrame], together: str = "both") -> DataFrame:

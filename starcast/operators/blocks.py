@@ -33,17 +33,17 @@ class Blocks:
 
     @classmethod
     def pack(cls, rows: DataFrame, group: Sequence[str]) -> "Blocks":
-        """Find the large groups, then pack all other columns of ``rows`` as entries."""
+        """Pack all other columns of ``rows`` as entries, leaving out groups of a single row."""
         limit, observation = block_size(rows.sparkSession), Observation()
         sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
         sizes = sizes.observe(observation, *size_measures("_size", limit))
         large = materialize(sizes.where(F.col("_size") > limit), "large_groups")
         if observation.get["any_split"]:
-            packed = pack_sized(lookup(rows, large, group, "left"), group, "_size")
-            packed = materialize(packed, "blocks")
+            sized = lookup(rows, large, group, "left")
         else:
-            packed = pack_sized(rows.withColumn("_size", F.lit(1)), group, "_size")
-        return cls(packed, group, **observation.get)
+            sized = rows.withColumn("_size", F.lit(1))
+        shared = pack_sized(sized, group, "_size").where("size(entries) > 1 OR n_blocks > 1")
+        return cls(materialize(shared, "blocks"), group, **observation.get)
 
     def entries(self) -> DataFrame:
         """One row per entry, with the struct in ``entry``. The inverse of ``gather``."""

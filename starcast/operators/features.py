@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.attributes import business_feature_columns
-from starcast.functions.errors import weighted_mean
-from starcast.functions.numbers import finite_or, is_finite
+from starcast.functions.numbers import finite_or
 from starcast.operators.quantiles import weighted_quantiles
 from starcast.operators.ranking import latest_per_key
 from starcast.operators.ratings import distinct_pairs, usable, with_ids
@@ -92,9 +91,10 @@ class SideFeatures:
         """``request_table`` with gaps filled by the means over ``training_table``."""
 
         def side_means(side: DataFrame) -> dict:
-            values = side.unpivot("weight", None, "feature", "value").where(is_finite("value"))
-            mean = weighted_mean(F.col("value"), F.col("weight"))
-            return dict(values.groupBy("feature").agg(mean).collect())
+            names = side.drop("weight").columns
+            finite = side.select("weight", *(finite_or(name).alias(name) for name in names))
+            means = (f"sum({n} * weight) / sum(nvl2({n}, weight, NULL)) AS {n}" for n in names)
+            return finite.selectExpr(*means).first().asDict()
 
         steps = (partial(side_means, side) for side in self._weighted_sides(ratings))
         of_users, of_businesses = concurrently(ratings.sparkSession, *steps)
@@ -104,17 +104,18 @@ class SideFeatures:
     def training_quantiles(self, ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
         """Approximate quantiles and exact gap counts of each feature over ``training_table``."""
         # Weightless rows keep every feature in the report when there are no ratings.
-        values = ratings.sparkSession.range(1).select(
-            F.lit(0).alias("weight"),
-            F.explode(F.lit(list(FEATURES))).alias("feature"),
-            F.lit(None).alias("value"),
+        values = ratings.sparkSession.range(len(FEATURES), numPartitions=1).selectExpr(
+            "int(id) AS feature_no", "0L AS weight", "double(NULL) AS value"
         )
         for side in self._weighted_sides(ratings):
-            values = values.unionByName(side.unpivot("weight", None, "feature", "value"))
-        tallies = values.groupBy("feature", finite_or("value").alias("value")).agg(
-            F.sum("weight").alias("weight")
-        )
-        return weighted_quantiles(tallies, "feature", percents)
+            names = side.drop("weight").columns
+            places = side.select("weight", F.posexplode(F.array(*names)).alias("place", "value"))
+            feature_no = F.get(F.lit([FEATURES.index(name) for name in names]), "place")
+            values = values.union(places.select(feature_no, "weight", finite_or("value")))
+        tallies = values.groupBy("feature_no", "value").agg(F.sum("weight").alias("weight"))
+        quantiles = weighted_quantiles(tallies, "feature_no", percents)
+        name = F.get(F.lit(list(FEATURES)), "feature_no").alias("feature")
+        return quantiles.select(name, "*").drop("feature_no")
 
     def _weighted_sides(self, ratings: DataFrame) -> list[DataFrame]:
         """Each rated user's and business's features, with its number of ratings as ``weight``.

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ranking import number_rows
 from starcast.operators.ratings import by_entity
-from starcast.operators.skew import lookup, lookup_sides
-from starcast.schema import PAIR
-
-ENTITY = ["kind", "entity_id"]
+from starcast.operators.skew import lookup_each, lookup_sides
+from starcast.schema import ENTITY, PAIR
 
 
 def id_universe(ratings: DataFrame, requests: DataFrame) -> DataFrame:
@@ -51,10 +49,8 @@ def encode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def decode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add the ids that ``user_idx`` and ``business_idx`` stand for."""
-    decoded = rows
-    for kind in ("user", "business"):
-        decoded = lookup(decoded, _side(dictionary, kind), [f"{kind}_idx"], "left", skew_from=rows)
-    return decoded
+    sides = {f"{kind}_idx": _side(dictionary, kind) for kind in ("user", "business")}
+    return lookup_each(rows, sides)
 
 
 def _side(dictionary: DataFrame, kind: str) -> DataFrame:

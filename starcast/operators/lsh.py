@@ -5,7 +5,6 @@ With 32 bands of 2 values, a pair of similarity 0.5 shares a band with probabili
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from starcast.operators.copies import Copies
 from starcast.operators.evaluation import summary_lines, with_precision_recall
 from starcast.operators.jaccard import THRESHOLD, RaterSets
 from starcast.operators.ratings import with_ids
-from starcast.operators.skew import lookup, lookup_ends
+from starcast.operators.skew import bring_together, lookup, lookup_ends
 from starcast.sources.scratch import materialize
 
 BAND_ROWS = 2
@@ -110,6 +109,9 @@ def band_shape_quality(
 
 def _signed(rows: DataFrame, member: str, keys: list[str]) -> DataFrame:
     hashed = rows.select(*keys, F.xxhash64(member).alias("member"))
+    if not rows.isStreaming:
+        # A map task sees few rows of each business, so its partial signatures would outweigh them.
+        hashed = bring_together(hashed, keys)
     return hashed.groupBy(keys).agg(minhash.signature("member").alias("signature"))
 
 
@@ -122,8 +124,7 @@ def _buckets(signed: DataFrame, band_rows: int) -> Blocks:
 
 def _met(buckets: Blocks) -> DataFrame:
     """The entries ``a, b`` of different items in one bucket, the lower item first."""
-    shared = replace(buckets, rows=buckets.rows.where("size(entries) > 1 OR n_blocks > 1"))
-    return meet(shared.stripes()).where("a.item < b.item")
+    return meet(buckets.stripes()).where("a.item < b.item")
 
 
 def _band_matches(signed: DataFrame, band_rows: int) -> DataFrame:

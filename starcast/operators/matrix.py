@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.operators.blocks import Blocks, pack_sized, size_measures
 from starcast.operators.ranking import with_ordered_code
 from starcast.operators.ratings import DEFAULT_MEAN, rating_cells
-from starcast.operators.skew import lookup, lookup_sides
+from starcast.operators.skew import lookup_each, lookup_sides
 from starcast.schema import PAIR
 from starcast.session import block_size, concurrently
 from starcast.sources.scratch import materialize, materialize_measured
@@ -30,15 +30,22 @@ class RatingMatrix:
         businesses: ``business_id, item, n_raters, mean, in_focus``.
         n_cells: the number of ratings.
         mean: their mean.
+        largest_stars: their largest absolute value.
     """
 
     def __init__(self, cells: DataFrame, focus: DataFrame | None = None):
         self.spark = cells.sparkSession
+        self.has_focus = focus is not None
         self.ratings, seen = materialize_measured(
-            cells.select(*PAIR, "stars"), "cells", n_cells=F.count("*"), mean=F.avg("stars")
+            cells.select(*PAIR, "stars"),
+            "cells",
+            n_cells=F.count("*"),
+            mean=F.avg("stars"),
+            largest=F.max(F.abs("stars")),
         )
         self.n_cells = seen["n_cells"]
         self.mean = seen["mean"] if self.n_cells else DEFAULT_MEAN
+        self.largest_stars = seen["largest"] or 0.0
         (self.users, self._history_sizes), self.businesses = concurrently(
             self.spark, self._summarize_users, lambda: self._summarize_businesses(focus)
         )
@@ -77,18 +84,15 @@ class RatingMatrix:
         packed = materialize(pack_sized(entries, ["user"], "n_rated"), "histories")
         return Blocks(packed, ["user"], **self._history_sizes)
 
-    def name_items(self, rows: DataFrame, **names: str) -> DataFrame:
-        """Replace each given column of item codes by a column of business ids."""
-        named = rows
-        for code, name in names.items():
-            ids = self.businesses.select("item", "business_id").toDF(code, name)
-            named = lookup(named, ids, [code], "left", skew_from=rows)
-        return named.drop(*names)
-
-    def name_users(self, rows: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
-        """Replace the ``user`` code by ``user_id``."""
-        ids = self.users.select("user", "user_id")
-        return lookup(rows, ids, ["user"], "left", skew_from).drop("user")
+    def decode(self, rows: DataFrame, **names: str) -> DataFrame:
+        """Replace each given column of codes by a column of ids. All but ``user`` hold items."""
+        users = self.users.select("user", "user_id")
+        businesses = self.businesses.select("item", "business_id")
+        ids = {
+            code: (users if code == "user" else businesses).toDF(code, name)
+            for code, name in names.items()
+        }
+        return lookup_each(rows, ids).drop(*names)
 
 
 def mark_focus(businesses: DataFrame, focus: DataFrame | None) -> DataFrame:

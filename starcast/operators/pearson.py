@@ -47,7 +47,7 @@ def pearson_table(matrix: RatingMatrix, min_common: int = MIN_COMMON) -> DataFra
 def neighbor_index(matrix: RatingMatrix, k: int = 10, min_common: int = MIN_COMMON) -> DataFrame:
     """Each business's ``k`` most positively correlated businesses."""
     best = best_neighbors(both_directions(correlations(matrix, min_common)), k)
-    named = matrix.name_items(materialize(best, "index"), target="business_id", item="neighbor_id")
+    named = matrix.decode(materialize(best, "index"), target="business_id", item="neighbor_id")
     return named.select("business_id", "rank_no", "neighbor_id", "n_common", "pearson")
 
 
@@ -101,7 +101,6 @@ def _named_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     ordered = pairs.where("item_1 != item_2").withColumns(
         {"item_1": F.least("item_1", "item_2"), "item_2": F.greatest("item_1", "item_2")}
     )
-    named = matrix.name_items(
-        materialize(ordered, "pairs"), item_1="business_id_1", item_2="business_id_2"
-    )
+    written = materialize(ordered, "pairs")
+    named = matrix.decode(written, item_1="business_id_1", item_2="business_id_2")
     return named.select(*BUSINESS_PAIR, *values)

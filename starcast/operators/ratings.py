@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import is_finite
 from starcast.operators.ranking import number_rows
 from starcast.operators.skew import lookup, lookup_sides
-from starcast.schema import PAIR
+from starcast.schema import ENTITY, PAIR
 from starcast.sources.scratch import materialize
 
 # The mean of no ratings.
@@ -63,7 +63,7 @@ def means(ratings: DataFrame, key: str) -> DataFrame:
 
 def entity_means(ratings: DataFrame) -> DataFrame:
     """``means`` of users and businesses in one pass. Also works on a stream."""
-    return _mean_stars(by_entity(usable(ratings)), "kind", "entity_id")
+    return _mean_stars(by_entity(usable(ratings)), *ENTITY)
 
 
 def _mean_stars(rows: DataFrame, *keys: str) -> DataFrame:
@@ -79,7 +79,7 @@ def listed_means(
     listed = users.select(F.lit("user").alias("kind"), F.col("user_id").alias("entity_id")).union(
         businesses.select(F.lit("business"), "business_id")
     )
-    found = listed.dropna().distinct().join(entity_means(ratings), ["kind", "entity_id"], "left")
+    found = listed.dropna().distinct().join(entity_means(ratings), ENTITY, "left")
     return found.fillna({"n_ratings": 0, "mean_stars": default})
 
 

@@ -1,14 +1,17 @@
 """Joins and row expansion that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.session import block_size, hot_key_rows, shuffle_partitions
 
-MAX_HOT_KEYS = 1000
+MAX_HOT_KEYS = 10_000
+_SALTS_PER_HOT_KEY_ROWS = 8
 _SAMPLED_PER_HOT_KEY = 1000
 
 
@@ -26,41 +29,51 @@ def lookup(
     ``skew_from`` is a cheaper frame with the key distribution of ``rows``, to find hot keys in.
     """
     keys = list(keys)
-    probe = rows if skew_from is None else skew_from
-    hot = {} if is_small(table) or is_small(probe) else hot_keys(probe, keys)
+    hot = {} if is_small(table) else hot_keys(rows if skew_from is None else skew_from, keys)
     if not hot:
         return rows.join(table, keys, how)
-
-    spark = rows.sparkSession
-    width = min(4 * shuffle_partitions(spark), 16 * max(hot.values()) // hot_key_rows(spark))
-    n_salts = F.when(F.xxhash64(*keys).isin(list(hot)), width).otherwise(1)
+    n_salts = _salt_count(rows.sparkSession, keys, hot)
     salted = rows.withColumn("_salt", shard_of(n_salts, *rows.columns))
     copied = table.withColumn("_salt", each_shard(n_salts))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], skew_from: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of several tables, given by their key column, and keep every row."""
+    probe = rows if skew_from is None else skew_from
+    # A join that shuffles goes first, while the rows are still narrow.
+    for key in sorted(tables, key=lambda key: is_small(tables[key])):
+        rows = lookup(rows, tables[key], [key], "left", probe)
+    return rows
+
+
 def lookup_sides(
-    pairs: DataFrame,
-    users: DataFrame,
-    businesses: DataFrame,
-    how: str = "left",
-    skew_from: DataFrame | None = None,
+    pairs: DataFrame, users: DataFrame, businesses: DataFrame, skew_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the columns of a table keyed by ``user_id`` and of one keyed by ``business_id``."""
-    probe = pairs if skew_from is None else skew_from
-    with_business = lookup(pairs, businesses, ["business_id"], how, probe)
-    return lookup(with_business, users, ["user_id"], how, probe)
+    """``lookup_each`` for a table keyed by ``user_id`` and one keyed by ``business_id``."""
+    return lookup_each(pairs, {"user_id": users, "business_id": businesses}, skew_from)
 
 
 def lookup_ends(
     pairs: DataFrame, table: DataFrame, key: str, skew_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of ``table`` for both ``<key>_1`` and ``<key>_2``, suffixed likewise."""
-    probe = pairs if skew_from is None else skew_from
-    for side in (1, 2):
-        suffixed = table.toDF(*(f"{name}_{side}" for name in table.columns))
-        pairs = lookup(pairs, suffixed, [f"{key}_{side}"], "left", probe)
-    return pairs
+    suffixed = {
+        f"{key}_{side}": table.toDF(*(f"{name}_{side}" for name in table.columns))
+        for side in (1, 2)
+    }
+    return lookup_each(pairs, suffixed, skew_from)
+
+
+def bring_together(
+    rows: DataFrame, keys: Sequence[str], skew_from: DataFrame | None = None
+) -> DataFrame:
+    """Partition by ``keys``, except that the rows of a hot key go to several partitions."""
+    spark, hot = rows.sparkSession, hot_keys(rows if skew_from is None else skew_from, keys)
+    salt = [shard_of(_salt_count(spark, keys, hot), *rows.columns)] if hot else []
+    return rows.repartition(shuffle_partitions(spark), *keys, *salt)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -74,7 +87,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Hash and estimated row count of the hottest keys, ``MAX_HOT_KEYS`` at most.
 
     The estimate comes from a sample. It decides only how rows are spread, never which are kept.
+    Rows that are small enough to broadcast have no hot key.
     """
+    if is_small(rows):
+        return {}
     limit = hot_key_rows(rows.sparkSession)
     share = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
     counts = rows.select(F.xxhash64(*keys).alias("key")).sample(share, 0).groupBy("key").count()
@@ -90,3 +106,14 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     spread = chunks.repartition(shuffle_partitions(spark), *chunks.columns)
     length = F.least(F.col(count) - F.col("_chunk").cast("long") * limit, F.lit(limit))
     return spread.withColumn("_copy", each_shard(length)).drop(count, "_chunk", "_copy")
+
+
+def _salt_count(spark: SparkSession, keys: Sequence[str], hot: dict[int, int]) -> Column:
+    """A key's number of salts: in proportion to its rows, rounded to one of a few widths."""
+    limit, widest = hot_key_rows(spark), 4 * shuffle_partitions(spark)
+    by_width = defaultdict(list)
+    for key, n_rows in hot.items():
+        width = 4 ** ceil(log(_SALTS_PER_HOT_KEY_ROWS * n_rows / limit, 4))
+        by_width[min(width, widest)].append(key)
+    hashed = F.xxhash64(*keys)
+    return F.coalesce(*(F.when(hashed.isin(some), n) for n, some in by_width.items()), F.lit(1))

@@ -12,7 +12,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import latest_per_key
 from starcast.operators.ratings import distinct_pairs, rating_cells
 from starcast.operators.skew import lookup_ends
-from starcast.schema import BUSINESS_PAIR, PAIR, REVIEW_FEATURES, USER_FEATURES
+from starcast.schema import BUSINESS_PAIR, ENTITY, PAIR, REVIEW_FEATURES, USER_FEATURES
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.scratch import materialize
 
@@ -74,8 +74,8 @@ def extend_dictionary(table: KeyedTable, pairs: DataFrame) -> DataFrame:
     """Number the unknown ids in ``pairs``; return the table with each id's ``old_idx``."""
     stored = table.read()
     table.upsert(ids.new_entries(stored, pairs))
-    extended = table.read().join(stored.withColumnRenamed("idx", "old_idx"), ids.ENTITY, "left")
-    return extended.select(*ids.ENTITY, F.isnull("old_idx").alias("is_new"), "old_idx", "idx")
+    extended = table.read().join(stored.withColumnRenamed("idx", "old_idx"), ENTITY, "left")
+    return extended.select(*ENTITY, F.isnull("old_idx").alias("is_new"), "old_idx", "idx")
 
 
 def update_correlations(

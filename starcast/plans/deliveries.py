@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import features, ids, jaccard, pearson, upserts
+from starcast.operators import features, jaccard, pearson, upserts
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import distinct_pairs, rating_cells
 from starcast.plans import loading
 from starcast.plans.features import business_features
 from starcast.plans.profiles import id_dictionary
-from starcast.schema import BUSINESS_FEATURES, BUSINESS_PAIR, PAIR
+from starcast.schema import BUSINESS_FEATURES, BUSINESS_PAIR, ENTITY, PAIR
 from starcast.session import concurrently
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.parsers import accepted
@@ -73,11 +73,11 @@ def extend_id_dictionary(spark: SparkSession, data_dir: str, store: str | None =
     """Give the delivery's new users and businesses numbers, leaving the old numbers alone."""
 
     def stored() -> DataFrame:
-        return id_dictionary(spark, data_dir).select(*ids.ENTITY, "idx")
+        return id_dictionary(spark, data_dir).select(*ENTITY, "idx")
 
     table, ratings, requests = concurrently(
         spark,
-        lambda: _open(spark, store, "id_dictionary", ids.ENTITY, stored),
+        lambda: _open(spark, store, "id_dictionary", ENTITY, stored),
         lambda: accepted(loading.load_rating_csv(spark, data_dir)),
         lambda: accepted(loading.load_request_csv(spark, data_dir)),
     )

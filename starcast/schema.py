@@ -2,6 +2,8 @@
 
 PAIR = ["user_id", "business_id"]
 BUSINESS_PAIR = ["business_id_1", "business_id_2"]
+# Names a user or a business in a table that holds both; ``kind`` tells which.
+ENTITY = ["kind", "entity_id"]
 
 # Numeric fields of a user record, in feature order.
 USER_FIELDS = (

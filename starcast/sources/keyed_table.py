@@ -41,9 +41,11 @@ class KeyedTable:
             return base
         schema = schema.add("_removed", "boolean").add("_version", "long")
         changes = self._scan(schema, commit["changes"])
-        current = latest_per_key(changes, self.keys, order="_version").where(~F.col("_removed"))
         untouched = base.join(changes.select(self.keys), self.keys, "left_anti")
-        return untouched.unionByName(current.drop("_removed")).select(base.columns)
+        if len(commit["changes"]) > 1:
+            changes = latest_per_key(changes, self.keys, order="_version")
+        current = changes.where(~F.col("_removed"))
+        return untouched.select(base.columns).union(current.select(base.columns))
 
     def replace(self, rows: DataFrame, batch: int = -1) -> None:
         """Make ``rows`` the whole table."""

@@ -123,9 +123,12 @@ def _json_refusal(id_key: str) -> Column:
 
 def _with_status(typed: DataFrame, refusal: Column, columns: dict[str, Column]) -> DataFrame:
     is_ok = F.col("status") == OK
-    return typed.withColumn("status", refusal.otherwise(OK)).select(
-        "seq",
+    outcome = F.struct(
         "status",
         *(F.when(is_ok, value).alias(name) for name, value in columns.items()),
         F.when(~is_ok, F.col("raw_line")).alias("raw_line"),
     )
+    # No filter is pushed below a generator, where it would parse the line again for every field.
+    return typed.withColumn("status", refusal.otherwise(OK)).select(
+        "seq", F.inline(F.array(outcome))
+    )

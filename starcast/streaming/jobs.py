@@ -15,7 +15,7 @@ from starcast.operators.ratings import entity_means, last_ratings, with_ids
 from starcast.operators.skew import repeat_rows
 from starcast.operators.trees import QUICK, TreeModel, TreeSettings
 from starcast.plans.features import read_side_features
-from starcast.schema import PAIR
+from starcast.schema import ENTITY, PAIR
 from starcast.sources import parsers
 from starcast.sources.filesystem import Location
 from starcast.sources.keyed_table import KeyedTable
@@ -29,7 +29,7 @@ def stream_rating_means(
 ) -> DataFrame:
     """Keep every user's and every business's mean rating current."""
     means = entity_means(stream_table(spark, data_dir, "ratings"))
-    return _keep_current(means, ["kind", "entity_id"], output, interval)
+    return _keep_current(means, ENTITY, output, interval)
 
 
 def stream_last_review_features(
