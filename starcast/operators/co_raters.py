@@ -7,16 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.operators.blocks import Blocks, gather, meet
 from starcast.operators.ranking import top_per_group
 from starcast.operators.skew import hot_keys, lookup
-from starcast.session import block_size, concurrently, partitions_for, shuffle_partitions
+from starcast.session import partitions_for
 from starcast.sources.scratch import materialize
 
 # Small tasks keep the table of running sums within the processor cache.
 _PAIRS_PER_TASK = 600_000
-_END = "struct<n_raters: bigint, item: bigint>"
 
 
 def co_rater_sums(
@@ -103,42 +101,3 @@ def _deferred_meetings(
     other = 3 - side
     probes = lookup(pairs.select("item_1", "item_2"), as_side(deferred, side), [f"item_{side}"])
     return lookup(probes, as_side(others, other), ["user", f"item_{other}"]).select("a", "b")
-
-
-def count_co_raters(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add ``n_common`` to given pairs.
-
-    ``pairs`` has one row per ``item_1, item_2``, with ``n_raters_1`` and ``n_raters_2``; ``cells``
-    has ``user, item, n_raters``. The smaller business's raters travel as arrays. They are
-    intersected with the larger one's if those fit one array, and are looked up one by one if not,
-    so a pair with a hot business costs no more than any other.
-    """
-    spark = pairs.sparkSession
-    limit = block_size(spark)
-    sharded = cells.withColumn("shard", shard_of(shard_count("n_raters", limit), "user"))
-    sharded = sharded.repartition(shuffle_partitions(spark), "item", "shard")
-    packed = sharded.groupBy("item", "shard", "n_raters").agg(F.array_agg("user").alias("raters"))
-    ends = [F.struct(f"n_raters_{side}", f"item_{side}").cast(_END) for side in (1, 2)]
-    smaller, larger = F.least(*ends), F.greatest(*ends)
-    wanted = pairs.withColumns({"item": smaller["item"], "larger": larger["item"]})
-    wanted = wanted.withColumn("shard", each_shard(shard_count(smaller["n_raters"], limit)))
-    raters, wanted = concurrently(
-        spark,
-        lambda: materialize(packed, "raters"),
-        lambda: materialize(wanted, "wanted_pairs"),
-    )
-
-    def walks(condition: Column) -> DataFrame:
-        return lookup(wanted.where(condition), raters, ["item", "shard"], "left")
-
-    fits = larger["n_raters"] <= limit
-    others = raters.selectExpr("item AS larger", "raters AS others")
-    intersected = lookup(walks(fits), others, ["larger"], "left", wanted.where(fits)).select(
-        *pairs.columns, F.size(F.array_intersect("others", "raters")).cast("long").alias("n_common")
-    )
-    crowds = raters.where(F.col("n_raters") > limit).selectExpr(
-        "item AS larger", "explode(raters) AS user", "true AS shared"
-    )
-    probes = walks(~fits).withColumn("user", F.explode("raters"))
-    probed = probes.join(crowds, ["larger", "user"], "left").groupBy(pairs.columns)
-    return intersected.union(probed.agg(F.count("shared")))

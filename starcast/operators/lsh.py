@@ -13,10 +13,10 @@ from starcast.functions import minhash
 from starcast.functions.errors import total
 from starcast.operators import jaccard
 from starcast.operators.blocks import Blocks, meet
-from starcast.operators.co_raters import count_co_raters
 from starcast.operators.copies import Copies
 from starcast.operators.evaluation import summary_lines, with_precision_recall
 from starcast.operators.jaccard import THRESHOLD, RaterSets
+from starcast.operators.overlaps import count_co_raters
 from starcast.operators.ratings import with_ids
 from starcast.operators.skew import bring_together, lookup, lookup_ends
 from starcast.sources.scratch import materialize

@@ -1,21 +1,23 @@
 """The shared session and data folders."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from starcast.session import BLOCK_SIZE, HOT_KEY_ROWS, build_session, session_settings
+from starcast.session import build_session, session_settings
 from tests.messy_data import messy_tables
-from tests.support import write_tables
+from tests.support import AS_IF_HUGE, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             # The tests run thousands of tiny jobs, for which start-up costs are all that matters.
@@ -43,13 +45,34 @@ def medium_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def messy_dir(tmp_path_factory) -> str:
+def messy_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
 @pytest.fixture
 def as_if_huge(spark):
     """Make small data take the paths meant for hot keys and for tables too big to broadcast."""
-    limits = {BLOCK_SIZE: "6", HOT_KEY_ROWS: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_settings(spark, limits):
+    with session_settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture(scope="module")
+def for_every_job(spark, request):
+    """Call ``run(session, job)`` for the ``job`` of each selected test that uses ``fixture``.
+
+    Tiny Spark jobs mostly wait, so they run side by side, each in a session of its own. The
+    results come as futures, and a failure shows up in the test of the job that failed.
+    """
+    with ThreadPoolExecutor(5) as pool:
+
+        def start(fixture: str, run, settings=None) -> dict:
+            def in_own_session(job):
+                session = spark.newSession()
+                with session_settings(session, settings or {}):
+                    return run(session, job)
+
+            tests = (item for item in request.session.items if fixture in item.fixturenames)
+            jobs = (test.callspec.params["job"] for test in tests)
+            return {job: pool.submit(in_own_session, job) for job in jobs}
+
+        yield start

@@ -6,16 +6,24 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starcast.operators.trees import TreeSettings
 from starcast.schema import TABLE_SCHEMAS
+from starcast.session import BLOCK_SIZE, HOT_KEY_ROWS
 
+AS_IF_HUGE = {BLOCK_SIZE: "6", HOT_KEY_ROWS: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY = TreeSettings(n_rounds=2, learning_rate=0.3, max_depth=3)
 
 
+def each_job(jobs):
+    """Parametrize a test by ``job``."""
+    return pytest.mark.parametrize("job", list(jobs), ids=lambda job: job.__name__)
+
+
 def run_sql(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -16,7 +16,7 @@ from starcast.schema import PAIR
 from starcast.session import session_settings
 from starcast.sources.tables import read_table
 from starcast.streaming import jobs, jobs_sql
-from tests.support import TINY, assert_same, run_sql
+from tests.support import TINY, assert_same, each_job, run_sql
 
 # For each job: the tables that it streams, and SQL for its final result.
 EXACT = {
@@ -35,7 +35,7 @@ def run_with_a_crash(spark, job, source_dir, streamed, folder: Path, **options):
     That is what a crash leaves if it strikes after the sink has written: the batch is replayed.
     """
     data_dir, output = folder / "data", folder / "out"
-    data_dir.mkdir()
+    data_dir.mkdir(parents=True)
     halves = {}
     for source in Path(source_dir).glob("*.parquet"):
         table = pq.read_table(source)
@@ -59,11 +59,21 @@ def run_with_a_crash(spark, job, source_dir, streamed, folder: Path, **options):
     return deliver(1)
 
 
-@pytest.mark.parametrize("job", list(EXACT), ids=lambda job: job.__name__)
-def test_the_final_result_equals_the_batch_result(spark, messy_dir, tmp_path, job):
-    streamed, sql = EXACT[job]
-    result = run_with_a_crash(spark, job, messy_dir, streamed, tmp_path)
-    assert_same(result, run_sql(messy_dir, sql))
+@pytest.fixture(scope="module")
+def final_results(for_every_job, messy_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(session, job):
+        streamed, _ = EXACT[job]
+        return run_with_a_crash(session, job, messy_dir, streamed, folder / job.__name__).toArrow()
+
+    return for_every_job("final_results", run)
+
+
+@each_job(EXACT)
+def test_the_final_result_equals_the_batch_result(final_results, messy_dir, job):
+    _, sql = EXACT[job]
+    assert_same(final_results[job].result(), run_sql(messy_dir, sql))
 
 
 def test_refused_lines_are_set_aside(spark, messy_dir, tmp_path):
