@@ -9,8 +9,7 @@ in the form of Chronopoulos and Gear (1989), with one Spark action per step.
 solution than the highest ratio of a row's residual to its sum, which is the stopping test.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing
 from math import isfinite
 
 from pyspark.sql import DataFrame
@@ -18,10 +17,11 @@ from pyspark.sql import functions as F
 
 from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.operators.matrix import RatingMatrix
-from starcast.session import block_size, shuffle_partitions
+from starcast.session import block_size, partitions_for
 from starcast.sources.scratch import materialize, materialize_measured
 
 PENALTY = 5.0
+_RATINGS_PER_TASK = 4_000_000
 
 
 def fit_biases(
@@ -36,8 +36,8 @@ def fit_biases(
     deviations = size * (F.col("mean") - matrix.mean)
 
     with (
-        _links(matrix, "user", "n_rated", "item") as user_links,
-        _links(matrix, "item", "n_raters", "user") as business_links,
+        closing(_Links(matrix, "user", "n_rated", "item")) as from_users,
+        closing(_Links(matrix, "item", "n_raters", "user")) as from_businesses,
     ):
         shares = users.select(
             "node",
@@ -45,7 +45,7 @@ def fit_biases(
             (1 / (size + penalty)).alias("share"),
             (deviations / (size + penalty)).alias("explained"),
         )
-        received = _send(shares, user_links).join(businesses, "node")
+        received = from_users.send(shares).join(businesses, "node")
         start = received.select(
             "node",
             "size",
@@ -54,8 +54,8 @@ def fit_biases(
             (deviations - F.col("explained")).alias("residual"),
         )
         start = materialize(start, "biases")
-        solved = _solve(start, business_links, user_links, penalty, tolerance)
-        rated = _send(solved.select("node", "size", "bias"), business_links)
+        solved = _solve(start, from_businesses, from_users, penalty, tolerance)
+        rated = from_businesses.send(solved.select("node", "size", "bias"))
         user_biases = rated.join(users.drop("size"), "node").select(
             F.col("node").alias("user"),
             ((deviations - F.col("bias")) / (size + penalty)).alias("bias"),
@@ -74,12 +74,38 @@ def adjusted_means(matrix: RatingMatrix, penalty: float = PENALTY) -> DataFrame:
     return both.toDF("kind", "entity_id", "n_ratings", "adjusted_mean")
 
 
+class _Links:
+    """The ratings as seen from one side, cached in place so that only vectors get shuffled."""
+
+    def __init__(self, matrix: RatingMatrix, source: str, size: str, destination: str):
+        self._limit = block_size(matrix.spark)
+        self._n_partitions = partitions_for(matrix.spark, matrix.n_cells, _RATINGS_PER_TASK)
+        block = shard_of(shard_count(size, self._limit), destination)
+        edges = matrix.cells.select(source, block, destination).toDF("node", "block", "end")
+        blocks = self._placed(edges).groupBy("node", "block")
+        self._blocks = blocks.agg(F.collect_list("end").alias("ends")).persist()
+
+    def send(self, values: DataFrame) -> DataFrame:
+        """Sum each value column at the other end of every rating; ``size`` counts the ratings."""
+        names = values.drop("node", "size").columns
+        block = each_shard(shard_count("size", self._limit)).alias("block")
+        per_block = self._placed(values.select("node", block, *names))
+        return (
+            self._blocks.join(per_block.hint("shuffle_hash"), ["node", "block"])
+            .select(F.explode("ends").alias("node"), *names)
+            .groupBy("node")
+            .agg(F.count("*").alias("size"), *(F.sum(name).alias(name) for name in names))
+        )
+
+    def close(self) -> None:
+        self._blocks.unpersist()
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._n_partitions, "node", "block")
+
+
 def _solve(
-    start: DataFrame,
-    business_links: DataFrame,
-    user_links: DataFrame,
-    penalty: float,
-    tolerance: float,
+    start: DataFrame, from_businesses: _Links, from_users: _Links, penalty: float, tolerance: float
 ) -> DataFrame:
     """Step until ``bias`` is accurate. A column ``s_x`` holds ``S`` times the vector ``x``."""
     residual, size = F.col("residual"), F.col("size")
@@ -87,8 +113,8 @@ def _solve(
     state = start.withColumns(dict.fromkeys(("bias", "direction", "s_direction"), F.lit(0.0)))
     last_norm = step = None
     while True:
-        at_users = _send(state.select("node", "size", guess.alias("echo")), business_links)
-        echoes = _send(at_users.withColumn("echo", F.col("echo") / (size + penalty)), user_links)
+        at_users = from_businesses.send(state.select("node", "size", guess.alias("echo")))
+        echoes = from_users.send(at_users.withColumn("echo", F.col("echo") / (size + penalty)))
         multiplied = echoes.drop("size").join(state.hint("shuffle_hash"), "node")
         state, seen = materialize_measured(
             multiplied.withColumn("s_guess", (size + penalty) * guess - F.col("echo")).drop("echo"),
@@ -115,29 +141,3 @@ def _solve(
                 "residual": residual - step * s_direction,
             }
         )
-
-
-@contextmanager
-def _links(matrix: RatingMatrix, source: str, size: str, destination: str) -> Iterator[DataFrame]:
-    """Blocks of each source's destinations, cached in place so that only vectors get shuffled."""
-    block = shard_of(shard_count(size, block_size(matrix.spark)), destination)
-    edges = matrix.cells.select(source, block, destination).toDF("node", "block", "end")
-    placed = edges.repartition(shuffle_partitions(matrix.spark), "node", "block")
-    links = placed.groupBy("node", "block").agg(F.collect_list("end").alias("ends")).persist()
-    try:
-        yield links
-    finally:
-        links.unpersist()
-
-
-def _send(values: DataFrame, links: DataFrame) -> DataFrame:
-    """Sum each value column at the other end of every rating; ``size`` counts those ratings."""
-    names = values.drop("node", "size").columns
-    n_blocks = shard_count("size", block_size(values.sparkSession))
-    per_block = values.select("node", each_shard(n_blocks).alias("block"), *names)
-    sent = links.join(per_block.hint("shuffle_hash"), ["node", "block"])
-    return (
-        sent.select(F.explode("ends").alias("node"), *names)
-        .groupBy("node")
-        .agg(F.count("*").alias("size"), *(F.sum(name).alias(name) for name in names))
-    )

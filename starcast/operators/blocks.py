@@ -112,9 +112,8 @@ def size_measures(size: str, limit: int) -> list[Column]:
 
 
 def pack_sized(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
-    """The rows of ``Blocks``, partitioned by group and block, given each group's ``size``."""
-    spark = rows.sparkSession
-    n_blocks = shard_count(size, block_size(spark))
+    """The rows of ``Blocks``, from rows that carry their group's ``size``."""
+    n_blocks = shard_count(size, block_size(rows.sparkSession))
     entry = F.struct(*(name for name in rows.columns if name not in (*group, size)))
     placed = rows.select(
         *group,
@@ -122,7 +121,7 @@ def pack_sized(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
         shard_of(n_blocks, "item").alias("block"),
         entry.alias("entry"),
     )
-    return gather(placed.repartition(shuffle_partitions(spark), *group, "block"))
+    return gather(placed.repartition(*group, "block"))
 
 
 def gather(entries: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from starcast.session import concurrently, hot_key_rows, partitions_for
 from starcast.sources.scratch import enable_checkpoints, materialize
 
 _BIAS_TOLERANCE = 0.01
+_RATINGS_PER_BLOCK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,8 @@ class FactorModel:
         residuals = self._encode(matrix.ratings).select(
             "user_vector", "business_vector", (F.col("stars") - F.col("baseline")).alias("rating")
         )
-        n_blocks = partitions_for(spark, matrix.n_cells)
-        self._factors = ALS(
+        n_blocks = partitions_for(spark, matrix.n_cells, _RATINGS_PER_BLOCK)
+        learner = ALS(
             rank=settings.n_factors,
             maxIter=settings.n_rounds,
             regParam=settings.penalty,
@@ -61,7 +62,8 @@ class FactorModel:
             numItemBlocks=n_blocks,
             userCol="user_vector",
             itemCol="business_vector",
-        ).fit(residuals)
+        )
+        self._factors = learner.fit(residuals) if matrix.n_cells else None
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """A ``prediction`` per distinct pair. Unless ``is_known``, it is the known side's mean."""
@@ -71,9 +73,11 @@ class FactorModel:
         fallback = F.coalesce(
             "user_mean", "business_mean", F.lit(NeighborSettings.unseen_prediction)
         )
-        known = self._factors.transform(coded.where(is_known)).select(*PAIR, is_known, modelled)
-        cold = coded.where(~is_known).select(*PAIR, is_known, fallback)
-        return known.union(cold).toDF(*PAIR, "is_known", "prediction")
+        answers = coded.where(~is_known).select(*PAIR, is_known, fallback)
+        if self._factors:
+            known = self._factors.transform(coded.where(is_known))
+            answers = answers.union(known.select(*PAIR, is_known, modelled))
+        return answers.toDF(*PAIR, "is_known", "prediction")
 
     def _encode(self, pairs: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
         joined = lookup_sides(pairs, self._users, self._businesses, skew_from=skew_from)

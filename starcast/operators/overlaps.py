@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.operators.skew import lookup
-from starcast.session import block_size, concurrently, shuffle_partitions
+from starcast.session import block_size, concurrently
 from starcast.sources.scratch import materialize
 
 
@@ -45,7 +45,7 @@ def count_co_raters(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
 def _rater_shards(cells: DataFrame, limit: int) -> DataFrame:
     sharded = cells.withColumn("shard", shard_of(shard_count("n_raters", limit), "user"))
-    placed = sharded.repartition(shuffle_partitions(cells.sparkSession), "item", "shard")
+    placed = sharded.repartition("item", "shard")
     return placed.groupBy("item", "shard", "n_raters").agg(F.collect_list("user").alias("raters"))
 
 

@@ -73,7 +73,7 @@ def bring_together(
     """Partition by ``keys``, except that the rows of a hot key go to several partitions."""
     spark, hot = rows.sparkSession, hot_keys(rows if skew_from is None else skew_from, keys)
     salt = [shard_of(_salt_count(spark, keys, hot), *rows.columns)] if hot else []
-    return rows.repartition(shuffle_partitions(spark), *keys, *salt)
+    return rows.repartition(*keys, *salt)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -102,10 +102,12 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Emit each row ``count`` times. A large count is shared out over many tasks."""
     spark = rows.sparkSession
     limit = block_size(spark)
-    chunks = rows.withColumn("_chunk", each_shard(shard_count(count, limit)))
-    spread = chunks.repartition(shuffle_partitions(spark), *chunks.columns)
-    length = F.least(F.col(count) - F.col("_chunk").cast("long") * limit, F.lit(limit))
-    return spread.withColumn("_copy", each_shard(length)).drop(count, "_chunk", "_copy")
+    n_copies = F.col(count)
+    many = rows.where(n_copies > limit).withColumn("_chunk", each_shard(shard_count(count, limit)))
+    spread = many.repartition(shuffle_partitions(spark), *many.columns)
+    in_chunk = F.least(n_copies - F.col("_chunk").cast("long") * limit, F.lit(limit))
+    chunks = rows.where(n_copies <= limit).union(spread.withColumn(count, in_chunk).drop("_chunk"))
+    return chunks.withColumn("_copy", each_shard(n_copies)).drop(count, "_copy")
 
 
 def _salt_count(spark: SparkSession, keys: Sequence[str], hot: dict[int, int]) -> Column:

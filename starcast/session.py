@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 BLOCK_SIZE = "spark.starcast.blockSize"
 HOT_KEY_ROWS = "spark.starcast.hotKeyRows"
 
-ROWS_PER_TASK = 8_000_000
 MAX_PARTITIONS = 200_000
 
 
@@ -41,7 +40,7 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
-def partitions_for(spark: SparkSession, n_rows: float, rows_per_task: int = ROWS_PER_TASK) -> int:
+def partitions_for(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
     """A partition count that keeps every core busy and every task of modest size."""
     wanted = min(ceil(n_rows / rows_per_task), MAX_PARTITIONS)
     return max(wanted, spark.sparkContext.defaultParallelism)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.sources.filesystem import Location
 from starcast.sources.scratch import scratch_path
 
-_OUTPUT_NAMES = ("_", ".", "part-", "scorer=", "status=", "model.")
+# How the names in an output folder begin, less a leading dot: data, then Spark's bookkeeping.
+_OUTPUT_NAMES = ("part-", "scorer=", "status=", "model.", "_", "spark-staging")
 
 
 def publish(spark: SparkSession, path: str | None, write: Callable[[str], None]) -> str:
@@ -24,7 +25,8 @@ def publish(spark: SparkSession, path: str | None, write: Callable[[str], None])
         write(str(target))
         return str(target)
 
-    if target.is_file() or not all(name.startswith(_OUTPUT_NAMES) for name in target.names()):
+    names = (name.removeprefix(".") for name in target.names())
+    if target.is_file() or not all(name.startswith(_OUTPUT_NAMES) for name in names):
         raise FileExistsError(f"{target} exists and is not an earlier output")
     label = f"{target.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
     staged = target.parent / "_staged" / label
