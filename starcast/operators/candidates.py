@@ -62,7 +62,7 @@ class CandidateRouter:
             spread_out.append(_unbundle(bundles, ticket=F.col("user")))
 
         # Tickets in order of arrival leave a ranking only each request's own rows to sort.
-        bundles = self._bundle(requests.where(is_short & is_roomy))
+        bundles = self._bundle(requests.where(is_short & is_roomy), n_partitions)
         arrived = _unbundle(
             bundles.repartition(n_partitions, "target"), ticket=F.monotonically_increasing_id()
         )
@@ -91,14 +91,15 @@ class CandidateRouter:
             return n_partitions, []
         return n_partitions, [row.target for row in loads.where(F.col("load") > limit).collect()]
 
-    def _bundle(self, requests: DataFrame) -> DataFrame:
+    def _bundle(self, requests: DataFrame, n_partitions: int | None = None) -> DataFrame:
         """One row per request and block of its user's history, as three plain arrays."""
         n_blocks = shard_count("n_rated", block_size(self._spark))
         wanted = requests.withColumn("block", each_shard(n_blocks)).drop("n_rated")
         histories = self._histories.rows.select(
             "user", "block", "entries.item", "entries.stars", "entries.mean"
         )
-        return lookup(wanted, histories, ["user", "block"], "left").drop("block")
+        bundles = lookup(wanted, histories, ["user", "block"], "left", n_partitions=n_partitions)
+        return bundles.drop("block")
 
 
 def _unbundle(bundles: DataFrame, ticket: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """The 39 model features: 15 of the user, 20 of the business and 4 of the user's last review."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from math import isfinite
@@ -13,7 +14,7 @@ from starcast.operators.quantiles import weighted_quantiles
 from starcast.operators.ranking import latest_per_key
 from starcast.operators.ratings import distinct_pairs, usable, with_ids
 from starcast.operators.skew import lookup, lookup_sides
-from starcast.schema import FEATURES, PAIR, REVIEW_FIELDS, USER_FIELDS
+from starcast.schema import BUSINESS_FEATURES, FEATURES, PAIR, REVIEW_FIELDS, USER_FIELDS
 from starcast.session import concurrently
 from starcast.sources.scratch import materialize
 
@@ -43,11 +44,6 @@ def fill_value(mean: float | None) -> float:
     return mean if mean is not None and isfinite(mean) else 0.0
 
 
-def filled(fill_values: Mapping[str, float]) -> list[Column]:
-    """The named features, with the given value wherever one is null or not finite."""
-    return [finite_or(name, value).alias(name) for name, value in fill_values.items()]
-
-
 class SideFeatures:
     """The last record of every user and business, as two lookup tables.
 
@@ -97,9 +93,14 @@ class SideFeatures:
             return finite.selectExpr(*means).first().asDict()
 
         steps = (partial(side_means, side) for side in self._weighted_sides(ratings))
-        of_users, of_businesses = concurrently(ratings.sparkSession, *steps)
-        means = {name: fill_value((of_users | of_businesses).get(name)) for name in FEATURES}
-        return self.request_table(requests).select(*PAIR, *filled(means))
+        means = ChainMap(*concurrently(ratings.sparkSession, *steps))
+
+        def filled(name: str) -> Column:
+            mean = fill_value(means[name])
+            is_never_nan = name in BUSINESS_FEATURES
+            return F.coalesce(name, F.lit(mean)) if is_never_nan else finite_or(name, mean)
+
+        return self.request_table(requests).withColumns({name: filled(name) for name in FEATURES})
 
     def training_quantiles(self, ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
         """Approximate quantiles and exact gap counts of each feature over ``training_table``."""

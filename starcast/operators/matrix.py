@@ -4,73 +4,71 @@ Ids are replaced by long codes once, so the large intermediate results carry no
 codes (``item``) sort like the ids, which lets ties be broken without decoding.
 """
 
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.blocks import Blocks, pack_sized, size_measures
 from starcast.operators.ranking import with_ordered_code
-from starcast.operators.ratings import DEFAULT_MEAN, rating_cells
+from starcast.operators.ratings import DEFAULT_MEAN, mark_focus, rating_cells
 from starcast.operators.skew import lookup_each, lookup_sides
 from starcast.schema import PAIR
 from starcast.session import block_size, concurrently
 from starcast.sources.scratch import materialize, materialize_measured
 
 
+@dataclass(frozen=True)
 class RatingMatrix:
-    """Built from ``(user_id, business_id, stars)`` with one row per pair.
-
-    ``focus`` lists the ``business_id`` values of interest. Similarities are then computed only for
-    pairs with at least one such business, though still from all ratings.
+    """One rating per pair, with a summary of every user and business.
 
     Attributes:
-        ratings: the given rows.
+        ratings: ``user_id, business_id, stars``.
         users: ``user_id, user, n_rated, user_mean``.
-        businesses: ``business_id, item, n_raters, mean, in_focus``.
+        businesses: ``business_id, item, n_raters, mean, has_spread, in_focus``.
+        has_focus: whether only some businesses are in focus. Similarities are computed for the
+            pairs with at least one such business, though still from all ratings.
+        history_sizes: what ``Blocks`` needs to know of the numbers of ratings per user.
         n_cells: the number of ratings.
         mean: their mean.
         largest_stars: their largest absolute value.
     """
 
-    def __init__(self, cells: DataFrame, focus: DataFrame | None = None):
-        self.spark = cells.sparkSession
-        self.has_focus = focus is not None
-        self.ratings, seen = materialize_measured(
-            cells.select(*PAIR, "stars"),
-            "cells",
-            n_cells=F.count("*"),
-            mean=F.avg("stars"),
-            largest=F.max(F.abs("stars")),
-        )
-        self.n_cells = seen["n_cells"]
-        self.mean = seen["mean"] if self.n_cells else DEFAULT_MEAN
-        self.largest_stars = seen["largest"] or 0.0
-        (self.users, self._history_sizes), self.businesses = concurrently(
-            self.spark, self._summarize_users, lambda: self._summarize_businesses(focus)
-        )
+    ratings: DataFrame
+    users: DataFrame
+    businesses: DataFrame
+    has_focus: bool
+    history_sizes: dict
+    n_cells: int
+    mean: float
+    largest_stars: float
 
     @classmethod
     def from_ratings(cls, ratings: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
         """From raw ratings: unusable rows are skipped and a pair's highest ``seq`` wins."""
-        return cls(rating_cells(ratings), focus)
+        return cls.from_cells(rating_cells(ratings), focus)
 
-    def _summarize_users(self) -> tuple[DataFrame, dict]:
-        users = self.ratings.groupBy("user_id").agg(
-            F.count("*").alias("n_rated"), F.avg("stars").alias("user_mean")
+    @classmethod
+    def from_cells(cls, cells: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
+        """From one usable rating per pair. ``focus`` lists ``business_id`` values of interest."""
+        ratings, totals = materialize_measured(
+            cells.select(*PAIR, "stars"),
+            "cells",
+            n_cells=F.count("*"),
+            mean=F.coalesce(F.avg("stars"), F.lit(DEFAULT_MEAN)),
+            largest_stars=F.coalesce(F.max(F.abs("stars")), F.lit(0.0)),
         )
-        coded = users.withColumn("user", F.monotonically_increasing_id())
-        sizes = size_measures("n_rated", block_size(self.spark))
-        return materialize_measured(coded, "users", *sizes)
-
-    def _summarize_businesses(self, focus: DataFrame | None) -> DataFrame:
-        # Equal ratings must deviate from their mean by exactly 0, whatever summing them rounds to.
-        mean = F.when(F.min("stars") == F.max("stars"), F.min("stars")).otherwise(F.avg("stars"))
-        businesses = self.ratings.groupBy("business_id").agg(
-            F.count("*").alias("n_raters"), mean.alias("mean")
+        (users, history_sizes), businesses = concurrently(
+            cells.sparkSession,
+            lambda: _summarize_users(ratings),
+            lambda: _summarize_businesses(ratings, focus),
         )
-        coded = with_ordered_code(mark_focus(businesses, focus), "business_id", "item")
-        return materialize(coded, "businesses")
+        return cls(ratings, users, businesses, focus is not None, history_sizes, **totals)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.ratings.sparkSession
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -82,7 +80,7 @@ class RatingMatrix:
         """Each ``user``'s entries ``(item, stars, mean, in_focus)``."""
         entries = self.cells.select("user", "n_rated", "item", "stars", "mean", "in_focus")
         packed = materialize(pack_sized(entries, ["user"], "n_rated"), "histories")
-        return Blocks(packed, ["user"], **self._history_sizes)
+        return Blocks(packed, ["user"], **self.history_sizes)
 
     def decode(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace each given column of codes by a column of ids. All but ``user`` hold items."""
@@ -95,9 +93,21 @@ class RatingMatrix:
         return lookup_each(rows, ids).drop(*names)
 
 
-def mark_focus(businesses: DataFrame, focus: DataFrame | None) -> DataFrame:
-    """Add ``in_focus``: whether ``focus`` lists the business. Without a list, all are in focus."""
-    if focus is None:
-        return businesses.withColumn("in_focus", F.lit(True))
-    listed = focus.select("business_id").distinct().withColumn("in_focus", F.lit(True))
-    return businesses.join(listed, "business_id", "left").fillna({"in_focus": False})
+def _summarize_users(ratings: DataFrame) -> tuple[DataFrame, dict]:
+    users = ratings.groupBy("user_id").agg(
+        F.count("*").alias("n_rated"), F.avg("stars").alias("user_mean")
+    )
+    coded = users.withColumn("user", F.monotonically_increasing_id())
+    sizes = size_measures("n_rated", block_size(ratings.sparkSession))
+    return materialize_measured(coded, "users", *sizes)
+
+
+def _summarize_businesses(ratings: DataFrame, focus: DataFrame | None) -> DataFrame:
+    has_spread = F.min("stars") < F.max("stars")
+    # Equal ratings must deviate from their mean by exactly 0, even if their sum is inexact.
+    mean = F.when(has_spread, F.avg("stars")).otherwise(F.min("stars"))
+    businesses = ratings.groupBy("business_id").agg(
+        F.count("*").alias("n_raters"), mean.alias("mean"), has_spread.alias("has_spread")
+    )
+    coded = with_ordered_code(mark_focus(businesses, focus), "business_id", "item")
+    return materialize(coded, "businesses")

@@ -12,6 +12,7 @@ from starcast.operators.blocks import Blocks
 from starcast.operators.co_raters import co_rater_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_per_group
+from starcast.operators.skew import lookup_ends
 from starcast.schema import BUSINESS_PAIR, PAIR
 from starcast.sources.scratch import materialize
 
@@ -44,6 +45,14 @@ def pearson_table(matrix: RatingMatrix, min_common: int = MIN_COMMON) -> DataFra
     return _named_pairs(matrix, correlations(matrix, min_common))
 
 
+def recall_correlations(matrix: RatingMatrix, table: DataFrame, min_common: int) -> DataFrame:
+    """``correlations`` from a ``pearson_table`` of the same ratings, without pairing them up."""
+    coded = lookup_ends(table, matrix.businesses.select("business_id", "item"), "business_id")
+    with_itself = matrix.businesses.selectExpr("item", "item", "n_raters", "double(has_spread)")
+    pairs = coded.select("item_1", "item_2", "n_common", "pearson").union(with_itself)
+    return pairs.where(F.col("n_common") >= min_common)
+
+
 def neighbor_index(matrix: RatingMatrix, k: int = 10, min_common: int = MIN_COMMON) -> DataFrame:
     """Each business's ``k`` most positively correlated businesses."""
     best = best_neighbors(both_directions(correlations(matrix, min_common)), k)

@@ -61,6 +61,9 @@ def number_runs(
 
     Only one summary row per run passes through a window, to learn how many rows come before it.
     """
+    if not group:
+        as_one_group = rows.withColumn("_all", F.lit(True))
+        return number_runs(as_one_group, ["_all"], run, name, size_name).drop("_all")
     placed = materialize(
         rows.withColumns({**run, "_slot": F.monotonically_increasing_id()}), "placed"
     )

@@ -21,21 +21,30 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     skew_from: DataFrame | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has a bounded number of rows per key.
 
     A table under the session's broadcast threshold is left for Spark to broadcast. Otherwise the
     rows of hot keys are salted and the table's rows for those keys are copied to every salt.
     ``skew_from`` is a cheaper frame with the key distribution of ``rows``, to find hot keys in.
+    ``n_partitions`` fixes the width of a shuffled join whose output far outweighs its input.
+
+    The salt comes from a row's content, so wholly equal rows share one. Callers count such rows
+    first where they can; Spark's adaptive skew join splits any that remain.
     """
     keys = list(keys)
-    hot = {} if is_small(table) else hot_keys(rows if skew_from is None else skew_from, keys)
-    if not hot:
+    if is_small(table):
         return rows.join(table, keys, how)
-    n_salts = _salt_count(rows.sparkSession, keys, hot)
-    salted = rows.withColumn("_salt", shard_of(n_salts, *rows.columns))
-    copied = table.withColumn("_salt", each_shard(n_salts))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows if skew_from is None else skew_from, keys)
+    if hot:
+        n_salts = _salt_count(rows.sparkSession, keys, hot)
+        rows = rows.withColumn("_salt", shard_of(n_salts, *rows.columns))
+        table = table.withColumn("_salt", each_shard(n_salts))
+        keys.append("_salt")
+    if n_partitions:
+        rows, table = (side.repartition(n_partitions, *keys) for side in (rows, table))
+    return rows.join(table, keys, how).drop("_salt")
 
 
 def lookup_each(

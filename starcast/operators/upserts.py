@@ -88,7 +88,7 @@ def update_correlations(
     """
     cells = materialize(rating_cells(delivered), "delivered")
     ratings.upsert(cells)
-    fresh = pearson.pearson_table(RatingMatrix(ratings.read(), focus=cells))
+    fresh = pearson.pearson_table(RatingMatrix.from_cells(ratings.read(), focus=cells))
     stored = similarities.read().select(*BUSINESS_PAIR, F.col("pearson").alias("old_pearson"))
     changed = materialize(fresh.join(stored, BUSINESS_PAIR, "left"), "changes")
     similarities.upsert(changed)

@@ -94,7 +94,7 @@ def update_item_pearson(spark: SparkSession, data_dir: str, store: str | None =
     )
 
     def stored() -> DataFrame:
-        return pearson.pearson_table(RatingMatrix(ratings.read()))
+        return pearson.pearson_table(RatingMatrix.from_cells(ratings.read()))
 
     similarities = _open(spark, store, "pearson/pairs", BUSINESS_PAIR, stored)
     return upserts.update_correlations(ratings, similarities, delivered)

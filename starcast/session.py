@@ -23,6 +23,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

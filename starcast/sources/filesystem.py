@@ -40,6 +40,13 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def matches(self) -> list[str]:
+        """The paths that this pattern stands for. Fails if there are none."""
+        found = [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
+        if not found:
+            raise FileNotFoundError(f"Nothing found at {self}")
+        return found
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():

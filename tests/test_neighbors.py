@@ -54,6 +54,11 @@ def test_every_branch_of_the_rule(spark, matrix, n_neighbors, column):
     assert predictions(spark, model) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_stored_similarity_table_gives_the_same_model(matrix):
+    recalled = NeighborModel(matrix, similarities=pearson.pearson_table(matrix))
+    assert_same(recalled.correlations, NeighborModel(matrix).correlations, tolerance=0)
+
+
 def test_clamping_limits_only_what_is_out_of_range(spark, matrix):
     clamped = predictions(spark, NeighborModel(matrix, NeighborSettings(clamp=(1.0, 5.0))))
     assert clamped["u6", "A"] == 1.0
