@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast import cli
 from starcast.operators import trees
+from starcast.operators.blending import ALPHA
 from starcast.plans import hybrid, loading_sql
 from starcast.plans.collaborative_sql import (
     BASELINE_ERRORS,
@@ -115,22 +116,24 @@ def test_the_learned_weight_is_no_worse_than_either_predictor(spark, small_dir):
     assert 0 <= row.alpha <= 1 and row.blend_mse == pytest.approx(min(blends), abs=1e-5)
 
 
-def test_blended_recommendations_are_the_best_of_all_candidates(spark, messy_dir):
+@pytest.mark.parametrize("alpha", [0.5, 0.97, ALPHA])
+def test_blended_recommendations_are_the_best_of_all_candidates(spark, messy_dir, alpha):
     sides = read_side_features(spark, messy_dir)
     model = trees.train(read_table(spark, messy_dir, "ratings"), sides, TINY)
     candidates = run_sql(
         messy_dir, f"SELECT user_id, business_id, prediction AS cf_score FROM ({SCORED_CANDIDATES})"
     )
     scored = model.predict(sides.attach(spark.createDataFrame(candidates)), "model_score")
-    sql = """
+    blend = f"'{alpha}'::DOUBLE * model_score + '{1 - alpha}'::DOUBLE * cf_score"
+    sql = f"""
         SELECT user_id, business_id,
                row_number() OVER (PARTITION BY user_id
                                   ORDER BY score DESC, business_id)::INTEGER AS rank_no,
                cf_score, model_score, score
-        FROM (SELECT *, 0.5 * model_score + 0.5 * cf_score AS score FROM scored)
+        FROM (SELECT *, {blend} AS score FROM scored)
         QUALIFY rank_no <= 10
     """
-    best = hybrid.blended_top_n(spark, messy_dir, settings=TINY, alpha=0.5)
+    best = hybrid.blended_top_n(spark, messy_dir, settings=TINY, alpha=alpha)
     assert_same(best, run_sql(messy_dir, sql, scored=scored.toArrow()))
 
 
