@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.sources.filesystem import Location
 from starcast.sources.scratch import scratch_path
 
-# How the names in an output folder begin, less a leading dot: data, then Spark's bookkeeping.
-_OUTPUT_NAMES = ("part-", "scorer=", "status=", "model.", "_", "spark-staging")
+# How the names in an output folder begin, less a leading dot.
+_DATA_NAMES = ("part-", "scorer=", "status=", "model.json", "model.trees")
+_BOOKKEEPING_NAMES = ("_SUCCESS", "_temporary", "_draft-", "__magic", "spark-staging")
 
 
 def publish(spark: SparkSession, path: str | None, write: Callable[[str], None]) -> str:
@@ -25,17 +26,30 @@ def publish(spark: SparkSession, path: str | None, write: Callable[[str], None])
         write(str(target))
         return str(target)
 
-    names = (name.removeprefix(".") for name in target.names())
-    if target.is_file() or not all(name.startswith(_OUTPUT_NAMES) for name in names):
-        raise FileExistsError(f"{target} exists and is not an earlier output")
-    label = f"{target.name}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    staged = target.parent / "_staged" / label
+    check_replaceable(spark, str(target))
+    staged = _beside(target, "_staged")
     write(str(staged))
-    target.move_to(target.parent / "_replaced" / label)
+    withdraw(spark, str(target))
     staged.move_to(target)
     return str(target)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds an earlier output. Long jobs ask before they start."""
+    target, known = Location(spark, path), _DATA_NAMES + _BOOKKEEPING_NAMES
+    names = (name.removeprefix(".") for name in target.names())
+    if target.is_file() or not all(name.startswith(known) for name in names):
+        raise FileExistsError(f"{target} exists and is not an earlier output")
+
+
+def withdraw(spark: SparkSession, path: str) -> None:
+    """Keep the output at ``path``, if there is one, under ``_replaced`` from now on."""
+    target = Location(spark, path)
+    if target.exists():
+        check_replaceable(spark, path)
+        target.move_to(_beside(target, "_replaced"))
+
+
 def publish_table(rows: DataFrame, path: str | None) -> DataFrame:
     """Publish ``rows`` as Parquet and return the written table."""
     spark = rows.sparkSession
@@ -45,3 +59,8 @@ def publish_table(rows: DataFrame, path: str | None) -> DataFrame:
 def details_folder(output: str) -> str:
     """Where a file job keeps its typed tables, refused lines and report: beside its output."""
     return f"{str(output).rstrip('/')}.run"
+
+
+def _beside(target: Location, folder: str) -> Location:
+    moment = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
+    return target.parent / folder / f"{target.name}-{moment}-{uuid4().hex[:8]}"

@@ -63,11 +63,18 @@ def test_from_raw_files_to_predictions_and_a_report(spark, messy_dir, tmp_path):
     lines = requests.read_text().splitlines()
     unlabelled.write_text("".join(",".join(line.split(",")[:2]) + "\n" for line in lines))
     rerun = hybrid.predict_from_files(spark, str(folder), str(unlabelled), str(output), TINY, 0.8)
-    assert rerun.report is None
+    assert rerun.report is None and not (tmp_path / "out.run" / "report").exists()
     assert_same(rerun.predictions, run.predictions)
     assert published(output) == rows_of(rerun.predictions, *PAIR, "prediction")
 
 
+@pytest.mark.parametrize("job", [hybrid.predict_from_files, hybrid.refresh_and_rescore])
+def test_an_occupied_output_path_is_refused_before_any_work(spark, tmp_path, job):
+    (tmp_path / "model.py").write_text("")
+    with pytest.raises(FileExistsError):
+        job(spark, f"{tmp_path}/unread", f"{tmp_path}/unread", str(tmp_path))
+
+
 def test_a_refresh_resumes_and_takes_each_delivery_once(spark, messy_dir, tmp_path, monkeypatch):
     store, output = str(tmp_path / "store"), tmp_path / "out"
 
