@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import lookup
-from starcast.sources.scratch import materialize, materialize_measured
+from starcast.sources.scratch import materialize, materialize_measured, release
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -24,11 +24,13 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     edges = materialize(downward.where("node != root"), "edges")
     steps, steps_at_rest = cycle((_large_star, _small_star)), 0
     while steps_at_rest < 2:
-        merged = next(steps)(edges).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
+        stepped = next(steps)(edges.drop("moved"))
+        merged = stepped.groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
         merged, seen = materialize_measured(merged, "edges", moved=F.bool_or("moved"))
-        edges = merged.drop("moved")
+        release(edges)
+        edges = merged
         steps_at_rest = 0 if seen["moved"] else steps_at_rest + 1
-    return edges
+    return edges.drop("moved")
 
 
 def _lowest_neighbors(edges: DataFrame) -> DataFrame:

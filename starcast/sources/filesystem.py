@@ -63,11 +63,14 @@ class Location:
             stream.close()
 
     def create_json(self, content: dict) -> None:
+        self.create(json.dumps(content, indent=1).encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file, which appears complete or not at all. Fails if it exists."""
         draft = self.parent / f"_draft-{uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -81,6 +84,10 @@ class TemporaryFolder(Location):
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def discard(self, name: str) -> None:
+        """Remove one entry of this folder ahead of the rest."""
+        self._fs.delete((self / name)._path, True)
+
     def close(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -10,13 +10,15 @@ from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starcast.sources.filesystem import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
-_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,14 +45,19 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path that lasts as long as the application or the enclosing ``scratch_scope``."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid4().hex[:12]}"
+    return f"{_current_folder(spark)}/{name}-{uuid4().hex[:12]}"
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope_folder.get() or application_folder(spark)
+
+
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """The scratch folder that lasts until the application ends."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
-        _application_folders[key] = str(TemporaryFolder(spark, parent))
+        _application_folders[key] = TemporaryFolder(spark, parent)
     return _application_folders[key]
 
 
@@ -58,19 +65,29 @@ def _application_folder(spark: SparkSession) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the intermediate tables made inside the block when it ends."""
     with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
-        token = _scope_folder.set(str(folder))
+        token = _scope_folder.set(folder)
         try:
             yield
         finally:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _tables[table] = (_current_folder(spark), path.rpartition("/")[2])
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Drop tables that ``materialize`` returned and nothing will read again. Others are left."""
+    for table in tables:
+        if table in _tables:
+            folder, name = _tables.pop(table)
+            folder.discard(name)
 
 
 def materialize_measured(
