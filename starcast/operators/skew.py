@@ -22,6 +22,7 @@ def lookup(
     how: str = "inner",
     skew_from: DataFrame | None = None,
     n_partitions: int | None = None,
+    salt_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has a bounded number of rows per key.
 
@@ -30,8 +31,8 @@ def lookup(
     ``skew_from`` is a cheaper frame with the key distribution of ``rows``, to find hot keys in.
     ``n_partitions`` fixes the width of a shuffled join whose output far outweighs its input.
 
-    The salt comes from a row's content, so wholly equal rows share one. Callers count such rows
-    first where they can; Spark's adaptive skew join splits any that remain.
+    The salt comes from ``salt_by`` or else the whole row, so equal rows share one. Callers count
+    such rows first where they can; Spark's adaptive skew join splits any that remain.
     """
     keys = list(keys)
     if is_small(table):
@@ -39,7 +40,7 @@ def lookup(
     hot = hot_keys(rows if skew_from is None else skew_from, keys)
     if hot:
         n_salts = _salt_count(rows.sparkSession, keys, hot)
-        rows = rows.withColumn("_salt", shard_of(n_salts, *rows.columns))
+        rows = rows.withColumn("_salt", shard_of(n_salts, *(salt_by or rows.columns)))
         table = table.withColumn("_salt", each_shard(n_salts))
         keys.append("_salt")
     if n_partitions:

@@ -114,9 +114,9 @@ def written(monkeypatch):
     """The physical plans of the tables that get written, by name."""
     plans, write = {}, DataFrameWriter.parquet
 
-    def recording(writer, path):
+    def recording(writer, path, **options):
         plans[path.rpartition("/")[2].rpartition("-")[0]] = plan_of(writer._df)
-        write(writer, path)
+        write(writer, path, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
