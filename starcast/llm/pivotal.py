@@ -41,13 +41,14 @@ def _play_level(entrants: DataFrame, seed: int, level: int, fan_in: int) -> Data
     """One row per node, with the units that it ``filled`` and the one still ``open``."""
     n_nodes = F.ceil(F.col("n_units") / fan_in)
     node = F.floor(uniform("unit", F.lit(f"node {seed} {level}")) * n_nodes)
-    # Large units duel first, while there are many others to settle them against.
+    # Large units duel first, while there are many others to settle them against. The draw must
+    # have no say in the order, or the duels would be biased.
     entrant = F.struct(
         (-F.col("size")).alias("order"),
-        uniform("unit", F.lit(f"duel {seed} {level}")).alias("draw"),
         "unit",
         "size",
         "mass",
+        uniform("unit", F.lit(f"duel {seed} {level}")).alias("draw"),
     )
     nodes = entrants.groupBy("group", n_nodes.alias("n_units"), node.alias("node")).agg(
         F.sort_array(F.collect_list(entrant)).alias("queue")
