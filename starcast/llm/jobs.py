@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import decontamination, line_dedup, simhash
+from starcast.llm import decontamination, line_dedup, simhash, suffix_dedup, url_filter
 from starcast.llm.corpus import held_out, read_corpus_table
+from starcast.llm.html_extraction import extract_main_text
 from starcast.llm.language_id import LanguageProfiles
 from starcast.llm.mixing import Mixture, cyclic_weights
+from starcast.llm.search import SearchIndex
+from starcast.llm.toxicity import ToxicityModel
 
 MIXTURE = Mixture(cyclic_weights([1, 2, 3]))
+URL_RULES = {
+    "com/": url_filter.ALLOW,
+    "example.com/en/": url_filter.BLOCK,
+    "www.example.com/en/": url_filter.ALLOW,
+    "net/es/": url_filter.BLOCK,
+    "net/fr/": url_filter.BLOCK,
+}
+QUERY_EVERY = 50
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +29,35 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "text", "n_lines", "n_removed", n_runs)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page. No table has URL labels, so the trees learn from weak ones."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    classifier = url_filter.UrlClassifier.fit(url_filter.weak_labels(pages))
+    judged = url_filter.judge_urls(pages, URL_RULES, classifier)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from the labels that are not held out."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = ToxicityModel.fit(docs, labels.where(~held_out())).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches in the corpus for the whole text of every fiftieth ``doc_id``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    asking = docs.where(F.col("doc_id") % QUERY_EVERY == 0)
+    return SearchIndex.build(docs).search(asking.select(F.col("doc_id").alias("query_id"), "text"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the same total size takes from each document."""
     plan = MIXTURE.plan(read_corpus_table(spark, data_dir, "documents"))
@@ -25,6 +65,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte repeats, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_runs").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and a digest of those items."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))

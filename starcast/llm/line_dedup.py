@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.corpus import KEY, attach, document_key, let, text_or_empty
 from starcast.llm.prefix_doubling import lcp_intervals, suffix_array
+from starcast.llm.ranges import between_runs, merge_ranges, total_length
 from starcast.operators.skew import lookup
 from starcast.sources.scratch import materialize, release
 
@@ -32,11 +33,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> Dat
 
     def columns(found: Column) -> dict[str, Column]:
         runs, text = F.coalesce(found["runs"], F.array()), text_or_empty()
-        zero = F.lit(0).cast("long")
         return {
             "text": _without(found["runs"]),
-            "n_lines": F.when(text == "", zero).otherwise(F.size(F.split(text, "\n"))),
-            "n_removed": F.aggregate(runs, zero, lambda n, run: n + run["end"] - run["start"]),
+            "n_lines": F.when(text == "", 0).otherwise(F.size(F.split(text, "\n"))).cast("long"),
+            "n_removed": total_length(runs),
             "removed_runs": runs,
         }
 
@@ -61,7 +61,7 @@ def _removed_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         (F.col("length") >= min_lines) | (n_chars >= min_chars)
     )
     ranges = copies.select(*KEY, first["line_no"].alias("start"), (last["line_no"] + 1).alias("end"))
-    runs = materialize(_merged(ranges), "removed_runs")
+    runs = materialize(merge_ranges(ranges), "removed_runs")
     release(stretches, array)
     return runs
 
@@ -110,24 +110,11 @@ def _stretches(docs: DataFrame) -> DataFrame:
     return stretches
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Each document's ranges, with those that overlap or touch made one."""
-    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = ranges.withColumn("opens", F.col("start") > reach)
-    numbered = marked.withColumn("run_no", F.count_if("opens").over(in_order))
-    runs = numbered.groupBy(*KEY, "run_no").agg(
-        F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("run")
-    )
-    return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list("run")).alias("runs"))
-
-
 def _without(runs: Column) -> Column:
     """``text`` less the lines in ``runs``."""
 
-    def between(lines: Column) -> Column:
-        starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.size(lines))
-        kept = F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+    def cut(lines: Column) -> Column:
+        kept = between_runs(runs, F.size(lines), lambda first, n: F.slice(lines, first, n))
         return F.array_join(F.flatten(kept), "\n")
 
-    return F.when(runs.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), between))
+    return F.when(runs.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), cut))
