@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.operators.matrix import RatingMatrix
 from starcast.session import block_size, partitions_for
-from starcast.sources.scratch import materialize, materialize_measured
+from starcast.sources.scratch import materialize, materialize_measured, release
 
 PENALTY = 5.0
 _RATINGS_PER_TASK = 4_000_000
@@ -112,6 +112,7 @@ def _solve(
     guess = residual / F.col("diagonal")
     state = start.withColumns(dict.fromkeys(("bias", "direction", "s_direction"), F.lit(0.0)))
     last_norm = step = None
+    stored = start
     while True:
         at_users = from_businesses.send(state.select("node", "size", guess.alias("echo")))
         echoes = from_users.send(at_users.withColumn("echo", F.col("echo") / (size + penalty)))
@@ -123,6 +124,8 @@ def _solve(
             norm=F.sum(residual * guess),
             curvature=F.sum(F.col("s_guess") * guess),
         )
+        release(stored)
+        stored = state
         if (seen["error"] or 0.0) <= tolerance:
             return state
         if not isfinite(seen["norm"]):

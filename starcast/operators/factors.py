@@ -1,29 +1,33 @@
-"""Latent factors: biases, plus MLlib's alternating least squares on what the biases leave over."""
+"""Latent factors: biases, plus alternating least squares on what the biases leave over.
+
+With one side's vectors fixed, a vector of the other side solves a small linear system whose terms
+are sums over its ratings (Zhou et al. 2008). Spark adds those up by partial aggregation, so a user
+or business with any number of ratings has one vector, learned from all of them.
+"""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.shards import each_shard, shard_count, shard_of
+from starcast.functions.shards import uniform
 from starcast.operators.biases import fit_biases
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborSettings
-from starcast.operators.ranking import number_rows
 from starcast.operators.ratings import distinct_pairs, with_ids
-from starcast.operators.skew import lookup_sides
+from starcast.operators.skew import lookup, lookup_sides
 from starcast.schema import PAIR
-from starcast.session import concurrently, hot_key_rows, partitions_for
-from starcast.sources.scratch import enable_checkpoints, materialize
+from starcast.sources.scratch import materialize, release
 
 _BIAS_TOLERANCE = 0.01
-_RATINGS_PER_BLOCK = 8_000_000
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """``penalty`` is scaled by each vector's number of ratings, as MLlib does."""
+    """``penalty`` is positive, and is scaled by each vector's number of ratings."""
 
     n_factors: int = 8
     n_rounds: int = 5
@@ -34,69 +38,74 @@ class FactorSettings:
 class FactorModel:
     """Predicts the overall mean plus two biases plus the inner product of two vectors.
 
-    ALS solves each vector in one task. So a hot user or business gets several vectors, each
-    learned from, and used for, its own hash share of the other side. MLlib numbers vectors with
-    32-bit integers, which limits each side to about two billion.
+    ``users`` and ``businesses`` have one row per id, with its mean, its bias and its vector.
     """
 
     def __init__(self, matrix: RatingMatrix, settings: FactorSettings = FactorSettings()):
-        spark = matrix.spark
-        enable_checkpoints(spark)
-        self._mean = matrix.mean
+        if settings.n_rounds < 1 or settings.penalty <= 0:
+            raise ValueError("Factors need at least one round and a positive penalty")
         users, businesses = fit_biases(matrix, tolerance=_BIAS_TOLERANCE)
-        self._users, self._businesses = concurrently(
-            spark,
-            lambda: _number_vectors(users, "user", "n_rated", "user_mean"),
-            lambda: _number_vectors(businesses, "business", "n_raters", "mean"),
-        )
-        residuals = self._encode(matrix.ratings).select(
-            "user_vector", "business_vector", (F.col("stars") - F.col("baseline")).alias("rating")
+        users = users.selectExpr("user_id", "user", "user_mean", "bias AS user_bias")
+        businesses = businesses.selectExpr(
+            "business_id", "item", "mean AS business_mean", "bias AS business_bias"
         )
-        n_blocks = partitions_for(spark, matrix.n_cells, _RATINGS_PER_BLOCK)
-        learner = ALS(
-            rank=settings.n_factors,
-            maxIter=settings.n_rounds,
-            regParam=settings.penalty,
-            seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol="user_vector",
-            itemCol="business_vector",
+        self._baseline = matrix.mean + F.col("user_bias") + F.col("business_bias")
+        residuals = lookup_sides(matrix.ratings, users, businesses).select(
+            "user", "item", (F.col("stars") - self._baseline).alias("residual")
         )
-        self._factors = learner.fit(residuals) if matrix.n_cells else None
+        residuals = materialize(residuals, "residuals")
+
+        draws = (F.lit(f"{settings.seed} {no}") for no in range(settings.n_factors))
+        start = F.array(*(uniform("business_id", draw) - 0.5 for draw in draws))
+        vectors = {"item": businesses.select("item", start.alias("vector"))}
+        for side, other in [("user", "item"), ("item", "user")] * settings.n_rounds:
+            solved = _best_vectors(lookup(residuals, vectors[other], [other]), side, settings)
+            if side in vectors:
+                release(vectors[side])
+            vectors[side] = materialize(solved, "vectors")
+
+        def with_vectors(entities: DataFrame, side: str, name: str) -> DataFrame:
+            return materialize(entities.join(vectors[side].toDF(side, name), side).drop(side), name)
+
+        self.users = with_vectors(users, "user", "user_vector")
+        self.businesses = with_vectors(businesses, "item", "business_vector")
+        release(residuals, *vectors.values())
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """A ``prediction`` per distinct pair. Unless ``is_known``, it is the known side's mean."""
-        coded = materialize(self._encode(distinct_pairs(requests), with_ids(requests)), "requests")
-        is_known = F.isnotnull("baseline")
-        modelled = F.col("baseline") + F.nanvl("prediction", F.lit(0.0))
-        fallback = F.coalesce(
-            "user_mean", "business_mean", F.lit(NeighborSettings.unseen_prediction)
+        pairs = lookup_sides(
+            distinct_pairs(requests), self.users, self.businesses, skew_from=with_ids(requests)
+        )
+        products = F.zip_with("user_vector", "business_vector", lambda a, b: a * b)
+        modelled = F.aggregate(products, self._baseline, lambda total, term: total + term)
+        unseen = F.lit(NeighborSettings.unseen_prediction)
+        return pairs.select(
+            *PAIR,
+            self._baseline.isNotNull().alias("is_known"),
+            F.coalesce(modelled, "user_mean", "business_mean", unseen).alias("prediction"),
         )
-        answers = coded.where(~is_known).select(*PAIR, is_known, fallback)
-        if self._factors:
-            known = self._factors.transform(coded.where(is_known))
-            answers = answers.union(known.select(*PAIR, is_known, modelled))
-        return answers.toDF(*PAIR, "is_known", "prediction")
-
-    def _encode(self, pairs: DataFrame, skew_from: DataFrame | None = None) -> DataFrame:
-        joined = lookup_sides(pairs, self._users, self._businesses, skew_from=skew_from)
-        vectors = {
-            f"{side}_vector": F.col(f"{side}_first") + shard_of(f"{side}_shards", f"{other}_id")
-            for side, other in (("user", "business"), ("business", "user"))
-        }
-        baseline = self._mean + F.col("user_bias") + F.col("business_bias")
-        return joined.withColumns({**vectors, "baseline": baseline})
-
-
-def _number_vectors(entities: DataFrame, side: str, size: str, mean: str) -> DataFrame:
-    """Give each entity a run of consecutive vector numbers, described by its start and length."""
-    sized = entities.select(
-        f"{side}_id",
-        F.col(mean).alias(f"{side}_mean"),
-        F.col("bias").alias(f"{side}_bias"),
-        shard_count(size, hot_key_rows(entities.sparkSession)).alias(f"{side}_shards"),
-    )
-    shards = sized.withColumn("shard", each_shard(F.col(f"{side}_shards")))
-    numbered = number_rows(shards, [], [f"{side}_id", "shard"], f"{side}_first")
-    return materialize(numbered.where("shard = 0").drop("shard"), f"{side}_vectors")
+
+
+def _best_vectors(rated: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
+    """Each ``side``'s ridge regression of its ``residual`` values on its partners' ``vector``."""
+    values = [F.col("vector")[no] for no in range(settings.n_factors)]
+    squares = (F.sum(a * b) for a, b in combinations_with_replacement(values, 2))
+    moments = (F.sum(value * F.col("residual")) for value in values)
+    sums = rated.groupBy(side).agg(F.array(F.count("*"), *moments, *squares).alias("sums"))
+    return sums.select(side, _solve(settings.n_factors, settings.penalty).alias("vector"))
+
+
+def _solve(size: int, penalty: float) -> Column:
+    """The solution for ``sums``: the count, the right side, and the matrix's upper triangle."""
+
+    def solve(column: pa.Array) -> pa.Array:
+        rows, columns = np.triu_indices(size)
+        sums = column.flatten().to_numpy().reshape(-1, 1 + size + len(rows))
+        count, moments, squares = np.split(sums, [1, 1 + size], axis=1)
+        matrices = np.empty((len(sums), size, size))
+        matrices[:, rows, columns] = matrices[:, columns, rows] = squares
+        matrices += penalty * count[:, :, None] * np.eye(size)
+        solved = np.linalg.solve(matrices, moments[:, :, None]).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, solved.size + 1, size), solved)
+
+    return F.arrow_udf(solve, "array<double>")("sums")
