@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from starcast.functions.shards import each_shard, shard_count, shard_of
 from starcast.operators.skew import lookup
-from starcast.session import block_size, shuffle_partitions
+from starcast.session import block_size, partitions_for, shuffle_partitions
 from starcast.sources.scratch import materialize
 
+_STRIPED_PAIRS_PER_TASK = 10_000_000
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -22,8 +24,7 @@ class Blocks:
 
     An entry is a struct with at least ``item``, which is unique within the group, and ``in_focus``.
     A block lists its entries in focus first, each part by rising item. ``any_split`` tells whether
-    some group needed more than one block, and ``n_pairs`` about how many pairs the groups of one
-    block hold.
+    some group needed more than one block, and ``n_pairs`` about how many pairs all groups hold.
     """
 
     rows: DataFrame
@@ -35,8 +36,10 @@ class Blocks:
     def pack(cls, rows: DataFrame, group: Sequence[str]) -> "Blocks":
         """Pack all other columns of ``rows`` as entries, leaving out groups of a single row."""
         limit, observation = block_size(rows.sparkSession), Observation()
-        sizes = rows.groupBy(*group).agg(F.count("*").alias("_size"))
-        sizes = sizes.observe(observation, *size_measures("_size", limit))
+        sizes = rows.groupBy(*group).agg(
+            F.count("*").alias("_size"), F.count_if("in_focus").alias("_leads")
+        )
+        sizes = sizes.observe(observation, *size_measures("_size", limit, "_leads")).drop("_leads")
         large = materialize(sizes.where(F.col("_size") > limit), "large_groups")
         if observation.get["any_split"]:
             sized = lookup(rows, large, group, "left")
@@ -45,6 +48,15 @@ class Blocks:
         shared = pack_sized(sized, group, "_size").where("size(entries) > 1 OR n_blocks > 1")
         return cls(materialize(shared, "blocks"), group, **observation.get)
 
+    def with_large(self, entries: DataFrame) -> "Blocks":
+        """These blocks with the large groups made up of ``entries`` instead, measured anew."""
+        changed = replace(self, rows=self.small().rows.unionByName(gather(entries)))
+        counts = F.count("*").alias("_size"), F.count_if("in_focus").alias("_leads")
+        sizes = changed.flat().groupBy(*self.group).agg(*counts)
+        limit = block_size(entries.sparkSession)
+        measures = sizes.agg(*size_measures("_size", limit, "_leads")).first()
+        return replace(changed, n_pairs=measures.n_pairs)
+
     def entries(self) -> DataFrame:
         """One row per entry, with the struct in ``entry``. The inverse of ``gather``."""
         return self.rows.withColumn("entry", F.explode_outer("entries")).drop("entries")
@@ -85,9 +97,12 @@ class Blocks:
         own, other = F.col("block"), each_shard(F.col("n_blocks"))
         tile = [*self.group, "_row", "_column"]
         leads = F.filter("entries", lambda entry: entry["in_focus"]).alias("leads")
-        lefts = split.select(*self.group, own.alias("_row"), other.alias("_column"), leads)
+        leading = split.where(F.col("entries")[0]["in_focus"])
+        lefts = leading.select(*self.group, own.alias("_row"), other.alias("_column"), leads)
         rights = split.select(*self.group, other.alias("_row"), own.alias("_column"), *arrays)
-        spread = lefts.repartition(shuffle_partitions(split.sparkSession), *tile)
+        spark = split.sparkSession
+        n_tasks = partitions_for(spark, self.n_pairs, _STRIPED_PAIRS_PER_TASK)
+        spread = lefts.repartition(max(n_tasks, shuffle_partitions(spark)), *tile)
         tiles = spread.join(rights.hint("merge"), tile)
         return stripes.union(tiles.select(F.explode("leads").alias("a"), *fields))
 
@@ -103,11 +118,12 @@ def meet(stripes: DataFrame) -> DataFrame:
     return partners.select("a", b.alias("b")).where("a.item <= b.item OR NOT b.in_focus")
 
 
-def size_measures(size: str, limit: int) -> list[Column]:
+def size_measures(size: str, limit: int, n_in_focus: str | None = None) -> list[Column]:
     """Aggregates over group sizes that give ``any_split`` and ``n_pairs``."""
+    leads = n_in_focus or size
     return [
         F.expr(f"count_if({size} > {limit}) > 0 AS any_split"),
-        F.expr(f"coalesce(sum({size} * least({size}, {limit}) / 2), 0) AS n_pairs"),
+        F.expr(f"coalesce(sum({leads} * ({size} - {leads} / 2)), 0) AS n_pairs"),
     ]
 
 

@@ -1,13 +1,12 @@
 """Exact sums over the users that two businesses have in common."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.blocks import Blocks, gather, meet
+from starcast.operators.blocks import Blocks, meet
 from starcast.operators.ranking import top_per_group
 from starcast.operators.skew import hot_keys, lookup
 from starcast.session import partitions_for
@@ -21,14 +20,13 @@ def co_rater_sums(
     histories: Blocks,
     min_common: int,
     terms: Callable[[Column, Column], dict[str, Column]] | None = None,
-    keep: Callable[[Column, Column], Column] | None = None,
     traits: Sequence[str] = (),
 ) -> DataFrame:
     """``item_1, item_2, n_common`` and the sum of each term over the pair's co-raters.
 
     ``histories`` holds each ``user``'s entries, with at least ``item`` and ``in_focus``. ``terms``
-    and the symmetric filter ``keep`` get one user's entries for the two items. ``traits`` are entry
-    fields that describe the item; they come back with the suffixes ``_1`` and ``_2``.
+    gets one user's entries for the two items. ``traits`` are entry fields that describe the item;
+    they come back with the suffixes ``_1`` and ``_2``.
 
     Every pair that has an item in focus and ``min_common`` co-raters is returned once, in either
     order, an item with itself included. Some pairs with fewer co-raters come too; all sums are
@@ -49,8 +47,7 @@ def co_rater_sums(
     }
 
     def contributions(meetings: DataFrame) -> DataFrame:
-        kept = meetings.where(keep(a, b)) if keep else meetings
-        return kept.select(*(value.alias(name) for name, value in (keys | summed).items()))
+        return meetings.select(*(value.alias(name) for name, value in (keys | summed).items()))
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
@@ -65,8 +62,7 @@ def co_rater_sums(
     busiest = top_per_group(busy, ["item"], [F.desc("n_blocks"), "user"], min_common - 1)
     deferred = materialize(busiest.drop("rank_no"), "deferred")
     prompt = materialize(busy.join(deferred, ["user", "item"], "left_anti"), "prompt")
-    remaining = histories.small().rows.unionByName(gather(prompt.drop("item")))
-    found = materialize(pair_up(replace(histories, rows=remaining)), "found_pairs")
+    found = materialize(pair_up(histories.with_large(prompt.drop("item"))), "found_pairs")
 
     late = _deferred_meetings(found, deferred, 1, busy).unionByName(
         _deferred_meetings(found, deferred, 2, prompt)

@@ -44,8 +44,8 @@ def similar_pairs(
 ) -> DataFrame:
     """The candidate pairs whose exact Jaccard similarity reaches ``threshold``.
 
-    A crowded bucket is not paired up. Its businesses go to the exact search, which loses none of
-    their pairs.
+    A crowded bucket is not paired up. The similar pairs among its businesses are found first and
+    their bands compared afterwards, which gives the same rows.
     """
     signed = materialize(_signed(sets.cells, "user", ["item", "n_raters"]), "signatures")
     buckets = _buckets(signed, band_rows)
@@ -56,7 +56,11 @@ def similar_pairs(
     if buckets.any_split:
         crowd = buckets.large().flat().select("item").distinct()
         crowd_cells = materialize(lookup(sets.cells, crowd, ["item"]), "crowd")
-        similar = similar.union(jaccard.similar_classes(crowd_cells, threshold)).distinct()
+        alike = materialize(jaccard.similar_classes(crowd_cells, threshold), "crowd_pairs")
+        banded = signed.select("item", minhash.bands(F.col("signature"), band_rows).alias("bands"))
+        n_bands = minhash.agreements(F.col("bands_1"), F.col("bands_2"))
+        in_one_bucket = lookup_ends(alike, banded, "item").where(n_bands > 0)
+        similar = similar.union(in_one_bucket.select(similar.columns)).distinct()
     return sets.copies.expand(similar.unionByName(sets.equal_pairs()).drop("n_common"))
 
 
