@@ -110,11 +110,9 @@ def _parse_user_numbers(lines: DataFrame, keys: Sequence[str], prefix: str) -> D
 
 
 def _json_records(lines: DataFrame, id_key: str, keys: Sequence[str]) -> DataFrame:
-    return (
-        lines.withColumn("parsed", json_fields.parse_line(F.col("raw_line"), [id_key, *keys]))
-        .withColumn("record", json_fields.sole_object(F.col("parsed")))
-        .withColumn(id_key, json_fields.json_string(F.col(f"record.{id_key}")))
-    )
+    record = json_fields.sole_object(F.col("raw_line"), [id_key, *keys])
+    records = lines.withColumn("record", record)
+    return records.withColumn(id_key, json_fields.json_string(F.col(f"record.{id_key}")))
 
 
 def _json_refusal(id_key: str) -> Column:

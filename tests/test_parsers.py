@@ -46,10 +46,12 @@ def test_review_lines(spark):
         *("", "null", "5", '"text"', f"[{good}]", good[:-1], good[:-1] + ',"text":"cut'),
         *(good + "x", good + "}", good + "]", good + good, f"{good},{good}", good[:-1] + ",}"),
         *(good.replace('"', "'"), good.replace("4.5", "NaN"), good.replace("4.5", "many")),
+        *(good + '],"x":[1', good + '],"objects":[' + good, good + "]}"),
     ]
     missing_id = ["{}", good.replace('"u"', "7"), good.replace("user_id", "USER_ID")]
     bad_field = [good.replace("cool", "Cool")]
     bad_field += [good.replace("4.5", value) for value in ('"4"', "true", "[4]", "{}")]
+    bad_field += [good.replace("4.5", v) for v in ('{"a":1,"a":2}', '{"b":{"a":1,"a":2},"stars":3}')]
     cases = {
         good: ("ok", "u", 4.5, None, 100.0),
         f" {good.replace(':', ' : ')}\r": ("ok", "u", 4.5, None, 100.0),
@@ -83,6 +85,7 @@ def test_business_attributes(spark):
         '{"RestaurantsPriceRange2":3000000000,"HasTV":"True "}': (0, 0),
         '{"RestaurantsPriceRange2":true,"Other":{"x":1},"HasTV":"True"}': (0, 1),
         '{"HasTV":"False","Other":{"x":1,"x":2},"HasTV":"True"}': (0, 1),
+        '{"Caters":[{"x":1,"x":2}],"RestaurantsPriceRange2":4,"HasTV":"True"}': (4, 1),
     }
     lines = [f'{{"business_id":"b","stars":"4","attributes":{text}}}' for text in cases]
     result = parsed(spark, parsers.parse_businesses, lines, "b_stars", "b_price_range", "b_has_tv")
