@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions.shards import each_shard, shard_count
 from starcast.operators.blocks import Blocks
-from starcast.operators.long_histories import LongHistories
+from starcast.operators.long_histories import LongHistories, count_partners
 from starcast.operators.skew import lookup
 from starcast.session import block_size, hot_key_rows, partitions_for, session_settings
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, materialize_measured
 
 _CORRELATION = ["target", "item"]
 # Lets a join on (target, item) run on inputs that are partitioned by target alone.
@@ -39,57 +39,85 @@ class CandidateRouter:
         self._histories = histories
         self._correlations = correlations
         self._long = LongHistories(histories, correlations) if histories.any_split else None
+        self._partner_counts = (
+            self._long.partner_counts if self._long else count_partners(correlations)
+        )
 
     def reduce(
-        self, requests: DataFrame, k: int, finish: Callable[[DataFrame], DataFrame]
+        self,
+        requests: DataFrame,
+        k: int,
+        finish: Callable[[DataFrame], DataFrame],
+        finish_few: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Apply ``finish`` to candidates that include each request's best ``k``; keep the result.
 
         A candidate has ``user, target, target_mean``, the rated ``item`` with its ``stars`` and
         ``mean``, and ``n_common`` and ``pearson`` if it is correlated with the target. ``finish``
         sees one route at a time, on which ``ticket`` and ``target`` together name a request.
+        ``finish_few`` is a cheaper way to the same result for requests with at most ``k`` candidates.
+        Only the correlations of the requested targets are shuffled.
         """
         spread_out = []
+        is_short = F.col("n_rated") <= block_size(self._spark)
+        n_partitions, targets, crowded = self._plan_targets(requests, is_short)
+        wanted = self._correlations.join(targets, "target", "left_semi")
         if self._long:
             requests, shortlisted = self._long.split(requests, k)
             spread_out.append(shortlisted.withColumn("ticket", F.col("user")))
 
-        is_short = F.col("n_rated") <= block_size(self._spark)
-        n_partitions, crowded = self._plan_targets(requests.where(is_short))
-        is_roomy = ~F.col("target").isin(crowded)
-        if crowded or self._long:
-            bundles = self._bundle(requests.where(~(is_short & is_roomy)))
-            spread_out.append(_unbundle(bundles, ticket=F.col("user")))
+        def flagged(rows: DataFrame) -> DataFrame:
+            if crowded is None:
+                return rows.withColumn("crowded", F.lit(None).cast("boolean"))
+            return rows.join(F.broadcast(crowded), "target", "left")
 
-        # Tickets in order of arrival leave a ranking only each request's own rows to sort.
-        bundles = self._bundle(requests.where(is_short & is_roomy), n_partitions)
-        arrived = _unbundle(
-            bundles.repartition(n_partitions, "target"), ticket=F.monotonically_increasing_id()
-        )
-        partners = self._correlations.where(is_roomy).repartition(n_partitions, "target")
-        routes = [arrived.join(partners.hint("shuffle_hash"), _CORRELATION, "left")]
+        travels = is_short & F.isnull("crowded")
+        if crowded is not None or self._long:
+            bundles = self._bundle(flagged(requests).where(~travels).drop("crowded"))
+            spread_out.append(_unbundle(bundles, ticket=F.col("user")))
+        travelling = flagged(requests).where(travels).drop("crowded")
+        partners = flagged(wanted).where(F.isnull("crowded")).drop("crowded")
+        partners = partners.repartition(n_partitions, "target").hint("shuffle_hash")
+
+        def in_place(some: DataFrame) -> DataFrame:
+            # Tickets in order of arrival leave a ranking only each request's own rows to sort.
+            bundles = self._bundle(some, n_partitions).repartition(n_partitions, "target")
+            arrived = _unbundle(bundles, ticket=F.monotonically_increasing_id())
+            return arrived.join(partners, _CORRELATION, "left")
+
+        if finish_few:
+            few = F.col("n_rated") <= k
+            results = [finish(in_place(travelling.where(~few)))]
+            results.append(finish_few(in_place(travelling.where(few))))
+        else:
+            results = [finish(in_place(travelling))]
         if spread_out:
             candidates = reduce(DataFrame.unionByName, spread_out)
-            routes.append(lookup(candidates, self._correlations, _CORRELATION, "left"))
+            results.append(finish(lookup(candidates, wanted, _CORRELATION, "left")))
 
         with session_settings(self._spark, _JOIN_IN_PLACE):
-            return materialize(reduce(DataFrame.unionByName, map(finish, routes)), "scores")
+            return materialize(reduce(DataFrame.unionByName, results), "scores")
 
-    def _plan_targets(self, requests: DataFrame) -> tuple[int, list[int]]:
-        """A partition count, and the targets that would fill over half a partition alone.
+    def _plan_targets(
+        self, requests: DataFrame, is_short: Column
+    ) -> tuple[int, DataFrame, DataFrame | None]:
+        """A partition count, the requested targets, and any that would fill half a partition alone.
 
-        There are fewer than two such targets per partition, so the list is bounded.
+        There are fewer than two such targets per partition, so they can be broadcast.
         """
-        work = requests.select("target", F.col("n_rated").alias("load")).union(
-            self._correlations.select("target", F.lit(_LOAD_PER_CORRELATION))
+        n_candidates = F.sum(F.when(is_short, F.col("n_rated"))).alias("n_candidates")
+        asked = requests.groupBy("target").agg(n_candidates)
+        load = F.col("n_candidates") + _LOAD_PER_CORRELATION * F.zeroifnull("n_partners")
+        loads, seen = materialize_measured(
+            asked.join(self._partner_counts, "target", "left").select("target", load.alias("load")),
+            "targets",
+            total=F.zeroifnull(F.sum("load")),
+            highest=F.zeroifnull(F.max("load")),
         )
-        loads = work.groupBy("target").agg(F.sum("load").alias("load"))
-        total, highest = loads.agg(F.sum("load"), F.max("load")).fillna(0).first()
-        n_partitions = partitions_for(self._spark, total, _LOAD_PER_TASK)
-        limit = max(total / n_partitions / 2, hot_key_rows(self._spark))
-        if highest <= limit:
-            return n_partitions, []
-        return n_partitions, [row.target for row in loads.where(F.col("load") > limit).collect()]
+        n_partitions = partitions_for(self._spark, seen["total"], _LOAD_PER_TASK)
+        limit = max(seen["total"] / n_partitions / 2, hot_key_rows(self._spark))
+        crowded = loads.where(F.col("load") > limit).select("target", F.lit(True).alias("crowded"))
+        return n_partitions, loads.select("target"), crowded if seen["highest"] > limit else None
 
     def _bundle(self, requests: DataFrame, n_partitions: int | None = None) -> DataFrame:
         """One row per request and block of its user's history, as three plain arrays."""

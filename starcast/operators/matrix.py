@@ -16,8 +16,12 @@ from starcast.operators.ratings import DEFAULT_MEAN, mark_focus, rating_cells
 from starcast.operators.skew import lookup_each, lookup_sides
 from starcast.schema import PAIR
 from starcast.session import block_size, concurrently
+from starcast.sources.filesystem import Location
 from starcast.sources.scratch import materialize, materialize_measured
 
+_TABLES = ("ratings", "users", "businesses")
+_FIGURES = ("has_focus", "history_sizes", "n_cells", "mean", "largest_stars")
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -33,6 +37,7 @@ class RatingMatrix:
         n_cells: the number of ratings.
         mean: their mean.
         largest_stars: their largest absolute value.
+        packed: the rows of ``histories``, if they have been stored before.
     """
 
     ratings: DataFrame
@@ -43,6 +48,7 @@ class RatingMatrix:
     n_cells: int
     mean: float
     largest_stars: float
+    packed: DataFrame | None = None
 
     @classmethod
     def from_ratings(cls, ratings: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
@@ -66,6 +72,25 @@ class RatingMatrix:
         )
         return cls(ratings, users, businesses, focus is not None, history_sizes, **totals)
 
+    def save(self, folder: str) -> None:
+        """Write the matrix with its codes and histories into a new folder."""
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
+        self.histories.rows.write.parquet(f"{folder}/histories-{block_size(self.spark)}")
+        figures = {name: getattr(self, name) for name in _FIGURES}
+        Location(self.spark, f"{folder}/matrix.json").create_json(figures)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RatingMatrix":
+        """Read what ``save`` wrote. Under another block size, the histories are packed anew."""
+        saved = Location(spark, f"{folder}/matrix.json").read_json()
+        saved |= {name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES}
+        histories = Location(spark, f"{folder}/histories-{block_size(spark)}")
+        if histories.exists():
+            return cls(**saved, packed=spark.read.parquet(str(histories)))
+        sizes = saved["users"].agg(*size_measures("n_rated", block_size(spark))).first()
+        return cls(**saved | {"history_sizes": sizes.asDict()})
+
     @property
     def spark(self) -> SparkSession:
         return self.ratings.sparkSession
@@ -78,8 +103,10 @@ class RatingMatrix:
     @cached_property
     def histories(self) -> Blocks:
         """Each ``user``'s entries ``(item, stars, mean, in_focus)``."""
-        entries = self.cells.select("user", "n_rated", "item", "stars", "mean", "in_focus")
-        packed = materialize(pack_sized(entries, ["user"], "n_rated"), "histories")
+        packed = self.packed
+        if packed is None:
+            entries = self.cells.select("user", "n_rated", "item", "stars", "mean", "in_focus")
+            packed = materialize(pack_sized(entries, ["user"], "n_rated"), "histories")
         return Blocks(packed, ["user"], **self.history_sizes)
 
     def decode(self, rows: DataFrame, **names: str) -> DataFrame:

@@ -10,27 +10,34 @@ from starcast.sources.filesystem import Location
 from starcast.sources.scratch import scratch_path
 
 # How the names in an output folder begin, less a leading dot.
-_DATA_NAMES = ("part-", "scorer=", "status=", "model.json", "model.trees")
+_DATA_NAMES = ("part-", "scorer=", "status=", "model.json", "model.trees", "model.tables")
 _BOOKKEEPING_NAMES = ("_SUCCESS", "_temporary", "_draft-", "__magic", "spark-staging")
 
 
 def publish(spark: SparkSession, path: str | None, write: Callable[[str], None]) -> str:
     """Have ``write`` fill a folder that takes the place of any earlier output at ``path``.
 
-    The earlier output stays until the new one is complete. It is then kept under ``_replaced``
-    beside ``path``, where Spark's readers don't look. Without a path, scratch space is used.
-    Returns the path written.
+    Nothing appears at ``path`` before it is complete. The earlier output is then kept under
+    ``_replaced`` beside ``path``, where Spark's readers don't look, and is put back if the new one
+    cannot be moved in. Without a path, scratch space is used. Returns the path written.
     """
-    target = Location(spark, path or scratch_path(spark, "output"))
-    if not target.exists():
-        write(str(target))
-        return str(target)
+    if not path:
+        folder = scratch_path(spark, "output")
+        write(folder)
+        return folder
 
-    check_replaceable(spark, str(target))
-    staged = _beside(target, "_staged")
+    check_replaceable(spark, path)
+    target = Location(spark, path)
+    staged, replaced = _beside(target, "_staged"), _beside(target, "_replaced")
     write(str(staged))
-    withdraw(spark, str(target))
-    staged.move_to(target)
+    try:
+        if target.exists():
+            check_replaceable(spark, path)
+            target.move_to(replaced)
+        staged.move_to(target)
+    finally:
+        if replaced.exists() and not target.exists():
+            replaced.move_to(target)
     return str(target)
 
 

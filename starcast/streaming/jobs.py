@@ -13,13 +13,14 @@ from starcast.operators import lsh, trees
 from starcast.operators.neighbors import NeighborModel
 from starcast.operators.ratings import entity_means, last_ratings, with_ids
 from starcast.operators.skew import repeat_rows
-from starcast.operators.trees import QUICK, TreeModel, TreeSettings
+from starcast.operators.trees import TreeModel, TreeSettings
 from starcast.plans.features import read_side_features
 from starcast.schema import ENTITY, PAIR
 from starcast.sources import parsers
 from starcast.sources.filesystem import Location
 from starcast.sources.keyed_table import KeyedTable
-from starcast.sources.scratch import scratch_path
+from starcast.sources.outputs import publish_table
+from starcast.sources.scratch import scratch_path, scratch_scope
 from starcast.sources.tables import read_table, stream_table
 from starcast.streaming import aggregates, sinks
 
@@ -51,9 +52,18 @@ def stream_monthly_review_stars(
 def stream_similar_businesses(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the MinHash signatures current, and estimate the similar pairs from them alone."""
+    """Keep the MinHash signatures current, and the similar pairs estimated from them alone.
+
+    The pairs are published in the folder ``pairs`` of the output after every batch.
+    """
+    table = KeyedTable(spark, output or scratch_path(spark, "stream"), ["business_id"])
+
+    def publish_pairs() -> None:
+        publish_table(lsh.estimated_pairs(table.read()), f"{table.path}/pairs")
+
     signatures = lsh.signatures(stream_table(spark, data_dir, "ratings"))
-    return lsh.estimated_pairs(_keep_current(signatures, ["business_id"], output, interval))
+    sinks.finish(sinks.upsert_updates(signatures, table, interval, publish_pairs))
+    return spark.read.parquet(f"{table.path}/pairs")
 
 
 def stream_rating_file_upsert(
@@ -86,8 +96,13 @@ def stream_error_monitor(
 def stream_cf_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Answer every arriving request from a collaborative model of the fixed ratings."""
-    model = NeighborModel.fit(read_table(spark, data_dir, "ratings"))
+    """Answer every arriving request from a collaborative model that the first run fits and saves."""
+    output = output or scratch_path(spark, "stream")
+    saved = Location(spark, f"{output}/_model")
+    if not saved.exists():
+        with scratch_scope(spark):
+            NeighborModel.fit(read_table(spark, data_dir, "ratings")).save(str(saved))
+    model = NeighborModel.load(spark, str(saved))
 
     def answer(requests: DataFrame) -> DataFrame:
         counted = model.predict(requests).join(requests.groupBy(PAIR).count(), PAIR)
@@ -101,13 +116,13 @@ def stream_model_scoring(
     data_dir: str,
     output: str | None = None,
     interval: str | None = None,
-    settings: TreeSettings = QUICK,
+    settings: TreeSettings = TreeSettings(),
 ) -> DataFrame:
     """Answer every arriving request from a tree model that the first run fits and saves."""
     output = output or scratch_path(spark, "stream")
     sides = read_side_features(spark, data_dir)
     saved = Location(spark, f"{output}/_model")
-    if not (saved / "model.json").exists():
+    if not saved.exists():
         trees.train(read_table(spark, data_dir, "ratings"), sides, settings).save(spark, str(saved))
     model = TreeModel.load(spark, str(saved))
 

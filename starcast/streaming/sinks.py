@@ -17,11 +17,21 @@ from starcast.sources.scratch import scratch_path, scratch_scope
 
 
 def upsert_updates(
-    aggregates: DataFrame, table: KeyedTable, interval: str | None = None
+    aggregates: DataFrame,
+    table: KeyedTable,
+    interval: str | None = None,
+    then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregation that each batch changed."""
+    """Upsert the rows of a streaming aggregation that each batch changed, and ``then`` run a job."""
+
+    def upsert(rows: DataFrame, _: int) -> None:
+        table.upsert(rows)
+        if then:
+            with scratch_scope(table.spark):
+                then()
+
     writer = aggregates.writeStream.outputMode("update")
-    return _start(writer.foreachBatch(lambda rows, _: table.upsert(rows)), table.path, interval)
+    return _start(writer.foreachBatch(upsert), table.path, interval)
 
 
 def add_to_totals(
