@@ -12,11 +12,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starcast.operators.trees import TreeSettings
+from starcast.plans.profiles_sql import LABELLED_REQUESTS, USABLE_RATINGS
 from starcast.schema import TABLE_SCHEMAS
 from starcast.session import BLOCK_SIZE, HOT_KEY_ROWS
 
 AS_IF_HUGE = {BLOCK_SIZE: "6", HOT_KEY_ROWS: "25", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-TINY = TreeSettings(n_rounds=2, learning_rate=0.3, max_depth=3)
+TINY = TreeSettings(n_rounds=2, learning_rate=0.3, max_depth=3, from_mean=False)
 
 
 def each_job(jobs):
@@ -43,6 +44,16 @@ def sql_row(data_dir: str | Path, sql: str, **extra_tables: pa.Table) -> tuple:
     return tuple(row.values())
 
 
+def held_out_errors(data_dir: str, predictions: DataFrame) -> tuple[float, float]:
+    """The RMSE of the predictions and that of predicting the training mean."""
+    sql = f"""
+        SELECT sqrt(avg((stars - prediction) ** 2)) AS rmse,
+               sqrt(avg((stars - (SELECT avg(stars) FROM ({USABLE_RATINGS}))) ** 2)) AS baseline
+        FROM ({LABELLED_REQUESTS}) JOIN predictions USING (user_id, business_id)
+    """
+    return sql_row(data_dir, sql, predictions=predictions.toArrow())
+
+
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance=5e-9):
     """Equal names, types and rows in any order; doubles may differ by ``tolerance``."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -1,12 +1,14 @@
 """Trees, biases and factors: held-out accuracy, round trips and direct solutions."""
 
 from dataclasses import fields, replace
+from inspect import signature
 from math import sqrt
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.cli import table_jobs
 from starcast.operators import trees, tuning
 from starcast.operators.factors import FactorModel, FactorSettings
 from starcast.operators.matrix import RatingMatrix
@@ -15,35 +17,43 @@ from starcast.plans import collaborative, models, profiles
 from starcast.plans.collaborative_sql import NEIGHBOR_PREDICTIONS
 from starcast.plans.features import read_side_features
 from starcast.plans.profiles_sql import (
-    LABELLED_REQUESTS,
     LAST_RATINGS,
     REQUEST_CASES,
     REQUESTED_PAIRS,
     USABLE_RATINGS,
 )
 from starcast.schema import FEATURES, PAIR
+from starcast.session import session_settings
+from starcast.sources.csv_files import read_scores
 from starcast.sources.tables import read_table
-from tests.support import TINY, assert_same, frame, rows_of, run_sql, sql_row
+from tests.support import (
+    AS_IF_HUGE,
+    TINY,
+    assert_same,
+    frame,
+    held_out_errors,
+    rows_of,
+    run_sql,
+    sql_row,
+)
 
 
-def held_out_errors(data_dir, predictions) -> tuple[float, float]:
-    """The RMSE of the predictions and that of predicting the training mean."""
-    sql = f"""
-        SELECT sqrt(avg((stars - prediction) ** 2)) AS rmse,
-               sqrt(avg((stars - (SELECT avg(stars) FROM ({USABLE_RATINGS}))) ** 2)) AS baseline
-        FROM ({LABELLED_REQUESTS}) JOIN predictions USING (user_id, business_id)
-    """
-    return sql_row(data_dir, sql, predictions=predictions.toArrow())
+def test_every_job_defaults_to_the_full_settings():
+    full = TreeSettings(867, 0.02, max_depth=9, min_leaf_rows=9, row_share=0.73, feature_share=0.66)
+    expected = {"settings": full, "search": tuning.Search(n_trials=100, n_folds=10)}
+    parameters = (p for job in table_jobs().values() for p in signature(job).parameters.values())
+    checked = [p.default == expected[p.name] for p in parameters if p.name in expected]
+    assert len(checked) == 10 and all(checked)
 
 
 def test_trees_beat_the_mean_and_a_saved_model_repeats_them(spark, medium_dir, tmp_path):
-    predicted = models.boosted_trees_predict(spark, medium_dir)
+    predicted = models.boosted_trees_predict(spark, medium_dir, settings=QUICK)
     assert_same(predicted.select(PAIR), run_sql(medium_dir, REQUESTED_PAIRS))
     rmse, baseline = held_out_errors(medium_dir, predicted)
     assert rmse < 0.92 * baseline
 
     path = str(tmp_path / "model")
-    curve = models.boosted_trees_fit(spark, medium_dir, path).orderBy("round_no").collect()
+    curve = models.boosted_trees_fit(spark, medium_dir, path, QUICK).orderBy("round_no").collect()
     assert [row.round_no for row in curve] == list(range(1, QUICK.n_rounds + 1))
     assert curve[-1].train_rmse < curve[0].train_rmse
     assert curve[-1].holdout_rmse == pytest.approx(rmse)
@@ -55,17 +65,36 @@ def test_trees_beat_the_mean_and_a_saved_model_repeats_them(spark, medium_dir, t
     assert_same(saved.predict(table), predicted.drop("n_rounds"))
 
 
-def test_the_learning_rate_is_the_share_of_the_residual_taken(spark):
+@pytest.mark.parametrize(
+    ("from_mean", "rate", "mses"), [(False, 0.25, [1.0, 0.75**2]), (True, 0.75, [1.25, 0.3125])]
+)
+def test_the_learning_rate_is_the_share_of_the_residual_taken(spark, from_mean, rate, mses):
     rows = spark.range(400).selectExpr("id % 2 AS b_stars", "id DIV 2 % 2 AS r_stars")
     table = rows.withColumn("label", 4.0 * F.col("b_stars") + 2.0 * F.col("r_stars"))
-    stumps = TreeSettings(2, learning_rate=0.25, max_depth=1, row_share=1, feature_share=1)
+    stumps = TreeSettings(2, rate, max_depth=1, row_share=1, feature_share=1, from_mean=from_mean)
     model = trees.fit(table, stumps, ["b_stars", "r_stars"])
-    assert model.mse_by_round(table) == pytest.approx([1.0, 0.75**2])
-    fall = 1 - 0.75**2
-    shares = {"b_stars": 4 / (4 + fall), "r_stars": fall / (4 + fall)}
+    assert model.n_rounds == 2 and model.mse_by_round(table) == pytest.approx(mses)
+    falls = {"b_stars": 5 - mses[0], "r_stars": mses[0] - mses[1]}
+    shares = {name: fall / (5 - mses[1]) for name, fall in falls.items()}
     assert model.importances(table) == pytest.approx(shares)
 
 
+def test_boosting_stops_after_its_best_round_and_publishes_that(spark, small_dir, tmp_path):
+    eager = TreeSettings(n_rounds=40, learning_rate=0.4, max_depth=6)
+    curve = models.boosted_trees_early_stop(spark, small_dir, str(tmp_path), eager, 6).collect()
+    (best,) = (row for row in curve if row.is_best)
+    assert best == min(curve, key=lambda row: row.validation_rmse)
+    assert [row.round_no for row in curve] == list(range(best.round_no + 7))
+    assert 0.07 < best.n_validation / best.n_rows < 0.13
+    assert best.holdout_rmse < 0.97 * curve[0].holdout_rmse
+    assert all(later.train_rmse < row.train_rmse for row, later in zip(curve, curve[1:]))
+
+    assert TreeModel.load(spark, f"{tmp_path}/model").n_rounds == best.round_no
+    published = read_scores(spark, f"{tmp_path}/predictions", header=True)
+    assert_same(published.select(PAIR), run_sql(small_dir, REQUESTED_PAIRS))
+    assert held_out_errors(small_dir, published)[0] == pytest.approx(best.holdout_rmse)
+
+
 def test_lifetime_averages_matter_most(spark, medium_dir):
     ranked = models.feature_importance(spark, medium_dir, TINY).orderBy("rank_no").collect()
     assert [FEATURES[row.feature_no] for row in ranked] == [row.feature for row in ranked]
@@ -106,6 +135,13 @@ def test_cross_validation_takes_the_root_of_the_mean(spark, messy_dir):
     assert rows[0].cv_rmse == pytest.approx(sqrt(sum(row.mse for row in rows) / 3))
 
 
+def test_validation_and_search_beat_the_spread_of_the_stars(spark, medium_dir):
+    (spread,) = sql_row(medium_dir, f"SELECT stddev_pop(stars) FROM ({USABLE_RATINGS})")
+    assert models.cross_validate(spark, medium_dir, QUICK, 2).first().cv_rmse < 0.95 * spread
+    trials = models.tune_hyperparameters(spark, medium_dir, search=tuning.QUICK_SEARCH)
+    assert trials.where("is_best").first().cv_rmse < 0.95 * spread
+
+
 def test_drawn_settings_cover_their_ranges():
     space = tuning.SearchSpace()
     trials = space.draw(100, seed=42)
@@ -162,3 +198,14 @@ def test_factors_learn_tastes_that_biases_cannot(spark, as_if_huge):
     predicted = rows_of(model.predict(frame(spark, "rating_requests", unseen)))
     errors = [row[3] - stars for row, (_, _, stars) in zip(predicted, sorted(unseen), strict=True)]
     assert sqrt(np.mean(np.square(errors))) < 0.5
+
+
+def test_each_id_has_one_vector_however_hot_keys_are_spread(spark, messy_dir):
+    matrix = RatingMatrix.from_ratings(read_table(spark, messy_dir, "ratings"))
+    predictions = []
+    for settings in ({}, AS_IF_HUGE):
+        with session_settings(spark, settings):
+            model = FactorModel(matrix, FactorSettings(n_factors=3, n_rounds=2, penalty=0.05))
+            predictions.append(model.predict(matrix.ratings).toArrow())
+        assert_same(model.businesses.select("business_id"), matrix.businesses.select("business_id"))
+    assert_same(*predictions)

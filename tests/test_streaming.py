@@ -1,6 +1,8 @@
 """Streams must end at the batch result, whatever the arrival order, and across crashes."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 
 from starcast.operators import lsh
 from starcast.operators.ratings import with_ids
-from starcast.operators.trees import TreeModel
+from starcast.operators.trees import QUICK, TreeModel
 from starcast.plans.features import read_side_features
 from starcast.plans.loading_sql import RATING_LINES
 from starcast.plans.profiles_sql import ENTITY_MEANS
@@ -16,7 +18,7 @@ from starcast.schema import PAIR
 from starcast.session import session_settings
 from starcast.sources.tables import read_table
 from starcast.streaming import jobs, jobs_sql
-from tests.support import TINY, assert_same, each_job, run_sql
+from tests.support import TINY, assert_same, each_job, held_out_errors, run_sql
 
 # For each job: the tables that it streams, and SQL for its final result.
 EXACT = {
@@ -101,3 +103,30 @@ def test_streamed_scores_equal_the_saved_model_in_batch(spark, messy_dir, tmp_pa
     model = TreeModel.load(spark, f"{tmp_path}/out/_model")
     expected = model.predict(read_side_features(spark, messy_dir).attach(requests))
     assert_same(result.drop("n_rounds"), expected)
+
+
+def test_streamed_scores_beat_the_mean(spark, medium_dir):
+    answers = jobs.stream_model_scoring(spark, medium_dir, settings=QUICK)
+    rmse, baseline = held_out_errors(medium_dir, answers.distinct())
+    assert rmse < 0.95 * baseline
+
+
+def test_a_restart_does_not_refit_the_neighbour_model(spark, messy_dir, tmp_path, monkeypatch):
+    first = jobs.stream_cf_scoring(spark, messy_dir, str(tmp_path)).toArrow()
+    monkeypatch.delattr(jobs.NeighborModel, "fit")
+    monkeypatch.delattr("starcast.operators.pearson.correlations")
+    assert_same(jobs.stream_cf_scoring(spark, messy_dir, str(tmp_path)), first)
+
+
+def test_a_running_stream_publishes_similar_pairs(spark, messy_dir, tmp_path):
+    session, pairs = spark.newSession(), tmp_path / "pairs"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.stream_similar_businesses, session, messy_dir, tmp_path, "1 second")
+        deadline = time.monotonic() + 300
+        while not (pairs.exists() or job.done() or time.monotonic() > deadline):
+            time.sleep(0.2)
+        published_while_running = pairs.exists() and not job.done()
+        for query in session.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert published_while_running and job.result().count() > 0
