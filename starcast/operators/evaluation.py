@@ -42,9 +42,14 @@ def error_list(scores: DataFrame, requests: DataFrame) -> DataFrame:
     return repeat_rows(matches, "n_requests").select(columns)
 
 
-def error_report(scores: DataFrame, requests: DataFrame) -> DataFrame:
-    """Five rows per scorer: its count in each error bucket, with its match count and RMSE."""
+def error_report(scores: DataFrame, requests: DataFrame, rounded: bool = False) -> DataFrame:
+    """Five rows per scorer: its count in each error bucket, with its match count and RMSE.
+
+    Errors that are ``rounded`` to nine decimals don't change bucket through float noise.
+    """
     error, weight = F.col("abs_error"), F.col("n_requests")
+    if rounded:
+        error = round9(error)
     measured = (
         match_scores(scores, requests)
         .groupBy("scorer")

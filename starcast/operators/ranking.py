@@ -1,12 +1,16 @@
 """Picking, ranking and numbering rows within groups of any size."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.sources.scratch import materialize
 
+# The room in ``seq`` that each appended table gets.
+SEQ_STRIDE = 1 << 44
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """For each complete key, the row with the highest ``order``, taken whole, nulls included.
@@ -75,3 +79,37 @@ def number_runs(
     shifts = runs.select(*keys, (before + 1 - F.col("_first")).alias("_shift"), *sizes)
     numbered = placed.join(materialize(shifts, "shifts"), keys)
     return numbered.withColumn(name, F.col("_slot") + F.col("_shift")).drop("_slot", "_shift", *run)
+
+
+def totals_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **values: Column
+) -> DataFrame:
+    """Add the sum of each value over the group's earlier rows, without gathering a group.
+
+    A range sort cuts a large group into runs. Each run is summed by itself, and one row per run
+    tells the later runs what came before. ``order`` is unique within a group, and no key is null.
+    """
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    placed, keys = materialize(ranged.withColumns(values), "placed"), [*group, "_range"]
+
+    def before(name: str, partition: Sequence[str], by: Sequence[str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*by)
+        return F.zeroifnull(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    runs = placed.groupBy(keys).agg(*(F.sum(name).alias(name) for name in values))
+    carried = runs.select(*keys, *(before(n, group, ["_range"]).alias(f"_{n}") for n in values))
+    totals = ((F.col(f"_{name}") + before(name, keys, order)).alias(name) for name in values)
+    return placed.join(carried, keys).select(*rows.columns, *totals)
+
+
+def one_after_another(stored: DataFrame, appended: Sequence[DataFrame]) -> DataFrame:
+    """One table whose ``seq`` orders by table first: up to 0, then from each ``SEQ_STRIDE`` on.
+
+    The ``seq`` of an appended table is a line number. It stays a long, which keeps the choice of a
+    key's last row in a hash aggregation.
+    """
+    (last,) = stored.agg(F.max("seq")).first()
+    shifts = [-max(last or 0, 0), *(no * SEQ_STRIDE for no in range(1, len(appended) + 1))]
+    tables = zip([stored, *appended], shifts)
+    shifted = (rows.withColumn("seq", F.col("seq") + shift) for rows, shift in tables)
+    return reduce(DataFrame.unionByName, shifted)

@@ -9,11 +9,15 @@ from starcast.sources.tables import read_table, read_tables
 
 
 def evaluate_files(
-    spark: SparkSession, truth_csv: str, predictions_csv: str, multi_line: bool = False
+    spark: SparkSession, truth_csv: str, predictions_csv: str, quoted: bool = False
 ) -> DataFrame:
-    """RMSE and the five error buckets of a predictions CSV, or of one folder per scorer."""
-    scores = csv_files.read_scores(spark, predictions_csv, multi_line=multi_line)
-    return evaluation.error_report(scores, csv_files.read_truth(spark, truth_csv, multi_line))
+    """RMSE and the five error buckets of a predictions CSV, or of one folder per scorer.
+
+    The truth is read as prediction reads a request file. ``quoted`` is for files exported from
+    tables instead, whose ids may hold commas, outer blanks and line breaks.
+    """
+    scores = csv_files.read_scores(spark, predictions_csv, multi_line=quoted)
+    return evaluation.error_report(scores, csv_files.read_truth(spark, truth_csv, quoted))
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:

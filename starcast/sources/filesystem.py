@@ -40,6 +40,14 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def files(self) -> list[tuple[str, int, int]]:
+        """The path, size and modification time of every file at or below this path, sorted."""
+        found, statuses = [], self._fs.listFiles(self._path, True)
+        while statuses.hasNext():
+            file = statuses.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return sorted(found)
+
     def matches(self) -> list[str]:
         """The paths that this pattern stands for. Fails if there are none."""
         found = [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starcast.plans import loading, scores
 from starcast.session import session_settings
 from starcast.sources import csv_files, scratch
+from starcast.sources.filesystem import Location
 from starcast.sources.keyed_table import KeyedTable
 from starcast.sources.outputs import publish_table
 from starcast.sources.text import read_lines
@@ -78,6 +79,48 @@ def test_files_are_evaluated_by_position_without_their_headers(spark, tmp_path):
     ]
 
 
+def test_evaluation_loses_neither_padded_lines_nor_parts_without_a_header(spark, tmp_path):
+    files = {
+        "truth/a": "who,what,stars\nu1,b,5\n  u2,b,5\t\n",
+        "truth/b": "u3,b,5\n",
+        "scores/a": "who,what,guess\nu1,b,5\n",
+        "scores/b": "u2,b,5\nu3,b,2\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    row = scores.evaluate_files(spark, f"{tmp_path}/truth", f"{tmp_path}/scores").first()
+    assert (row.n_matched, row.rmse) == (3, pytest.approx(3**0.5))
+
+
+def test_a_failed_first_run_publishes_nothing(spark, tmp_path):
+    with pytest.raises(Exception, match="stopped on purpose"):
+        publish_table(failing(spark.range(9)), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_stop_between_the_two_moves_puts_the_old_output_back(spark, tmp_path, monkeypatch):
+    path, move = str(tmp_path / "out"), Location.move_to
+    publish_table(spark.range(3), path)
+
+    def stop_before_moving_in(source, target):
+        if source.parent.name == "_staged":
+            raise SystemExit
+        move(source, target)
+
+    monkeypatch.setattr(Location, "move_to", stop_before_moving_in)
+    with pytest.raises(SystemExit):
+        publish_table(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    tables = scratch.materialize(spark.range(4), "own"), publish_table(spark.range(4), tmp_path / "t")
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
+    scratch.release(*tables)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_failed_run_keeps_the_published_output(spark, tmp_path):
     path = str(tmp_path / "out")
     publish_table(spark.range(3), path)

@@ -8,15 +8,17 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from starcast.operators import ids
 from starcast.operators.blocks import Blocks, meet
 from starcast.operators.components import lowest_connected
-from starcast.operators.ranking import number_rows
+from starcast.operators.neighbors import NeighborModel
+from starcast.operators.ranking import number_rows, totals_before
 from starcast.operators.skew import lookup, repeat_rows
 from starcast.plans import collaborative, features, profiles, similarity
 from starcast.session import session_settings
 from starcast.sources.scratch import materialize
-from starcast.sources.tables import small_table
-from tests.support import assert_same, rows_of
+from starcast.sources.tables import read_table, small_table
+from tests.support import assert_same, frame, rows_of
 
 
 @pytest.fixture
@@ -51,6 +53,19 @@ def test_numbering_spreads_a_hot_group_and_equals_a_window(skewed):
     assert largest_share(materialize(numbered, "numbered"), F.input_file_name()) < 0.5
 
 
+def test_running_totals_spread_a_hot_group_and_equal_a_window(skewed):
+    summed = totals_before(skewed, ["key"], ["id"], so_far=F.col("id"))
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    assert_same(summed, skewed.withColumn("so_far", F.zeroifnull(F.sum("id").over(earlier))))
+
+
+def test_decoding_undoes_encoding(spark, messy_dir, as_if_huge):
+    dictionary = materialize(profiles.id_dictionary(spark, messy_dir), "dictionary")
+    ratings = read_table(spark, messy_dir, "ratings").dropna(subset=["user_id", "business_id"])
+    numeric = ids.encode(ratings, dictionary).drop("user_id", "business_id")
+    assert_same(ids.decode(numeric, dictionary).select(ratings.columns), ratings)
+
+
 def test_repeats_are_exact_and_shared_out(spark, as_if_huge):
     counts = {"once": 1, "block": 6, "more": 7, "hot": 500}
     repeated = repeat_rows(small_table(spark, "name string, n bigint", counts.items()), "n")
@@ -109,6 +124,13 @@ def test_candidates_and_pairs_are_never_shuffled(spark, small_dir, written):
         assert found and "Exchange" not in above_expansion
 
 
+def test_only_the_requested_targets_correlations_are_shuffled(spark, messy_dir, written):
+    model = NeighborModel.fit(read_table(spark, messy_dir, "ratings"))
+    model.predict(frame(spark, "rating_requests", [("u1", "b1")]))
+    above_scan, found, _ = written["scores"].partition("FileScan parquet [n_common")
+    assert found and "LeftSemi" in above_scan.rpartition("Exchange hashpartitioning")[2]
+
+
 @pytest.fixture
 def written(monkeypatch):
     """The physical plans of the tables that get written, by name."""

@@ -1,6 +1,7 @@
 """The jobs that combine both predictors, and the command line."""
 
 import csv
+import shutil
 from math import isfinite
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast import cli
 from starcast.operators import trees
 from starcast.operators.blending import ALPHA
+from starcast.operators.trees import QUICK
 from starcast.plans import hybrid, loading_sql
 from starcast.plans.collaborative_sql import (
     BASELINE_ERRORS,
@@ -16,12 +18,22 @@ from starcast.plans.collaborative_sql import (
     SCORED_CANDIDATES,
 )
 from starcast.plans.features import read_side_features
+from starcast.plans.scores import evaluate_files
 from starcast.plans.scores_sql import ERROR_REPORT
 from starcast.schema import PAIR
 from starcast.sources.delivery import Delivery
 from starcast.sources.ledger import Ledger
 from starcast.sources.tables import read_table
-from tests.support import TINY, assert_same, rows_of, run_sql, sql_row, write_delivery
+from tests.support import (
+    TINY,
+    assert_same,
+    held_out_errors,
+    rows_of,
+    run_sql,
+    sql_row,
+    write_delivery,
+    write_tables,
+)
 
 
 def published(folder) -> list[tuple]:
@@ -58,6 +70,7 @@ def test_from_raw_files_to_predictions_and_a_report(spark, messy_dir, tmp_path):
     assert published(output) == rows_of(run.predictions, *PAIR, "prediction")
     scores = run.predictions.withColumn("scorer", F.lit("predictions")).toArrow()
     assert_same(run.report, run_sql(tmp_path, ERROR_REPORT, past_scores=scores, **inputs))
+    assert_same(evaluate_files(spark, str(requests), str(output)), run.report)
 
     unlabelled = tmp_path / "pairs.csv"
     lines = requests.read_text().splitlines()
@@ -112,6 +125,38 @@ def test_a_refresh_resumes_and_takes_each_delivery_once(spark, messy_dir, tmp_pa
     assert len(published(output)) == result.count() + 1
 
 
+def test_a_refresh_rescores_when_a_stored_table_has_changed(spark, messy_dir, tmp_path):
+    store = shutil.copytree(messy_dir, tmp_path / "store")
+    paths = [str(path) for path in (store, write_delivery(store, tmp_path / "in"), tmp_path / "out")]
+    hybrid.refresh_and_rescore(spark, *paths, TINY)
+    write_tables(store, rating_requests=[("asked", "later", None)])
+    result = hybrid.refresh_and_rescore(spark, *paths, TINY)
+    assert rows_of(result.where("NOT is_new"), *PAIR) == [("asked", "later")]
+
+
+def test_a_reordered_delivery_is_new_and_an_identical_one_is_not(spark, messy_dir, tmp_path):
+    folder, ledger = write_delivery(messy_dir, tmp_path / "in"), Ledger(spark, f"{tmp_path}/store")
+    numbers = []
+    for lines in ("u,b,1\nu,b,5\n", "u,b,5\nu,b,1\n", "u,b,1\nu,b,5\n"):
+        (folder / "train.csv").write_text(f"header\n{lines}")
+        numbers.append(ledger.add(Delivery.in_folder(str(folder))))
+    assert numbers == [1, 2, 1]
+
+
+def test_the_whole_jobs_beat_the_mean(spark, medium_dir, tmp_path):
+    folder, output = str(write_delivery(medium_dir, tmp_path / "in")), f"{tmp_path}/out"
+    run = hybrid.predict_from_files(spark, folder, f"{folder}/requests.csv", output, QUICK)
+    mean = f"(SELECT avg(stars) FROM ({loading_sql.RATING_LINES}))"
+    sql = f"SELECT sqrt(avg((stars - {mean}) ** 2)) FROM ({loading_sql.REQUEST_LINES})"
+    assert run.report.first().rmse < 0.95 * sql_row(medium_dir, sql)[0]
+
+    store = f"{tmp_path}/store"
+    refreshed = hybrid.refresh_and_rescore(spark, store, folder, output, QUICK, data_dir=medium_dir)
+    rmse, baseline = held_out_errors(medium_dir, refreshed)
+    assert rmse < 0.95 * baseline
+    assert hybrid.fit_blend_weight(spark, medium_dir, QUICK).first().model_mse < 0.9 * baseline**2
+
+
 def test_the_learned_weight_is_no_worse_than_either_predictor(spark, small_dir):
     (row,) = hybrid.fit_blend_weight(spark, small_dir, TINY).collect()
     sql = f"SELECT n_labelled, rmse * rmse FROM ({BASELINE_ERRORS}) WHERE predictor = 'item_cf'"
