@@ -12,6 +12,7 @@ from starcast.operators.neighbors import NeighborSettings
 from starcast.operators.trees import QUICK, TreeSettings
 from starcast.operators.tuning import QUICK_SEARCH, Search
 from starcast.plans import (
+    backtests,
     collaborative,
     deliveries,
     features,
@@ -38,6 +39,7 @@ _JOB_MODULES = (
     models,
     hybrid,
     scores,
+    backtests,
     deliveries,
     streams,
 )

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.attributes import business_feature_columns
+from starcast.functions.errors import total
 from starcast.functions.numbers import finite_or
 from starcast.operators.quantiles import weighted_quantiles
-from starcast.operators.ranking import latest_per_key
+from starcast.operators.ranking import latest_per_key, totals_before
 from starcast.operators.ratings import distinct_pairs, usable, with_ids
 from starcast.operators.skew import lookup, lookup_sides
 from starcast.schema import BUSINESS_FEATURES, FEATURES, PAIR, REVIEW_FIELDS, USER_FIELDS
@@ -104,6 +105,12 @@ class SideFeatures:
 
     def training_quantiles(self, ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
         """Approximate quantiles and exact gap counts of each feature over ``training_table``."""
+        return _with_feature_names(
+            weighted_quantiles(self.value_counts(ratings), "feature_no", percents)
+        )
+
+    def value_counts(self, ratings: DataFrame) -> DataFrame:
+        """``feature_no, value, weight``: the rows of ``training_table`` by value, gaps as null."""
         # Weightless rows keep every feature in the report when there are no ratings.
         values = ratings.sparkSession.range(len(FEATURES), numPartitions=1).selectExpr(
             "int(id) AS feature_no", "0L AS weight", "double(NULL) AS value"
@@ -113,10 +120,7 @@ class SideFeatures:
             places = side.select("weight", F.posexplode(F.array(*names)).alias("place", "value"))
             feature_no = F.get(F.lit([FEATURES.index(name) for name in names]), "place")
             values = values.union(places.select(feature_no, "weight", finite_or("value")))
-        tallies = values.groupBy("feature_no", "value").agg(F.sum("weight").alias("weight"))
-        quantiles = weighted_quantiles(tallies, "feature_no", percents)
-        name = F.get(F.lit(list(FEATURES)), "feature_no").alias("feature")
-        return quantiles.select(name, "*").drop("feature_no")
+        return values.groupBy("feature_no", "value").agg(F.sum("weight").alias("weight"))
 
     def _weighted_sides(self, ratings: DataFrame) -> list[DataFrame]:
         """Each rated user's and business's features, with its number of ratings as ``weight``.
@@ -133,6 +137,34 @@ class SideFeatures:
         ]
 
 
+def drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Compare two ``value_counts``: each side's size, and the exact Kolmogorov-Smirnov distance."""
+    sides = {"stored": stored, "delivered": delivered}
+    named = (rows.withColumnRenamed("weight", side) for side, rows in sides.items())
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    tallies = stacked.groupBy("feature_no", "value").agg(*(total(F.col(s)).alias(s) for s in sides))
+    tallies = materialize(tallies, "value_counts")
+    sizes = tallies.groupBy("feature_no").agg(
+        *(
+            total(F.when(counted, F.col(side))).alias(f"n_{side}{suffix}")
+            for side in sides
+            for suffix, counted in (("", F.isnotnull("value")), ("_missing", F.isnull("value")))
+        )
+    )
+    below = {f"{side}_below": F.col(side) for side in sides}
+    steps = totals_before(tallies.dropna(), ["feature_no"], ["value"], **below)
+    one, other = (F.try_divide(F.col(f"{s}_below") + F.col(s), F.col(f"n_{s}")) for s in sides)
+    # There is one row of sizes per feature.
+    gaps = steps.join(F.broadcast(sizes), "feature_no").groupBy("feature_no")
+    widest = gaps.agg(F.max(F.abs(one - other)).alias("max_gap"))
+    return _with_feature_names(sizes.join(widest, "feature_no", "left"))
+
+
+def _with_feature_names(report: DataFrame) -> DataFrame:
+    name = F.get(F.lit(list(FEATURES)), "feature_no").alias("feature")
+    return report.select(name, "*").drop("feature_no")
+
+
 def coverage_gaps(
     sources: Mapping[str, DataFrame], users: DataFrame, businesses: DataFrame, reviews: DataFrame
 ) -> DataFrame:

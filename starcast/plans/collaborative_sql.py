@@ -54,7 +54,7 @@ FROM weighed QUALIFY rank_no <= {k}
 """
 
 
-def _predictions(pairs: str, k: int = 10, min_common: int = 3) -> str:
+def neighbor_predictions(pairs: str, k: int = 10, min_common: int = 3) -> str:
     return f"""
 WITH asked AS ({pairs}), rated AS ({LAST_RATINGS})
 SELECT user_id, business_id, coalesce(average, user_mean, business_mean, 3.75) AS prediction,
@@ -90,7 +90,7 @@ QUALIFY rank_no <= 10
 REQUEST_NEIGHBORS = _neighbors(REQUESTED_PAIRS)
 
 NEIGHBOR_PREDICTIONS = f"""
-SELECT user_id, business_id, prediction FROM ({_predictions(REQUESTED_PAIRS)})
+SELECT user_id, business_id, prediction FROM ({neighbor_predictions(REQUESTED_PAIRS)})
 """
 
 _UNRATED_NEIGHBORS = f"""
@@ -99,7 +99,7 @@ FROM ({LAST_RATINGS}) JOIN ({NEIGHBOR_INDEX}) USING (business_id)
 EXCEPT SELECT user_id, business_id FROM ({LAST_RATINGS})
 """
 
-SCORED_CANDIDATES = _predictions(_UNRATED_NEIGHBORS)
+SCORED_CANDIDATES = neighbor_predictions(_UNRATED_NEIGHBORS)
 
 RECOMMENDATIONS = f"""
 SELECT user_id,
@@ -150,7 +150,7 @@ _BASELINES = {
 }
 BASELINE_ERRORS = f"""
 WITH labelled AS (
-    FROM ({LABELLED_REQUESTS}) JOIN ({_predictions(REQUESTED_PAIRS)}) USING (user_id, business_id)
+    FROM ({LABELLED_REQUESTS}) JOIN ({neighbor_predictions(REQUESTED_PAIRS)}) USING (user_id, business_id)
 )
 """ + "UNION ALL".join(
     f"""
@@ -165,7 +165,7 @@ PARAMETER_ERRORS = "UNION ALL".join(
 SELECT {k} AS n_neighbors, {min_common} AS min_common, count(*) AS n_labelled,
        sqrt(avg((stars - prediction) ** 2)) AS rmse
 FROM ({LABELLED_REQUESTS})
-JOIN ({_predictions(REQUESTED_PAIRS, k, min_common)}) USING (user_id, business_id)
+JOIN ({neighbor_predictions(REQUESTED_PAIRS, k, min_common)}) USING (user_id, business_id)
 """
     for k in (5, 10, 20)
     for min_common in (3, 10, 30)

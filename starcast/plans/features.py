@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import features
+from starcast.operators import features, history_features
 from starcast.operators.features import SideFeatures
 from starcast.operators.ranking import latest_per_key
+from starcast.sources import parsers
+from starcast.sources.scratch import materialize
 from starcast.sources.tables import read_table, read_tables
 
 _SIDE_TABLES = ("user_profiles", "businesses", "reviews")
+_DELIVERED_TABLES = {
+    "rating_lines": parsers.parse_ratings,
+    "user_lines": parsers.parse_users,
+    "business_lines": parsers.parse_businesses,
+    "review_lines": parsers.parse_reviews,
+}
 
 
 def read_side_features(spark: SparkSession, data_dir: str) -> SideFeatures:
@@ -63,5 +71,28 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.training_quantiles(read_table(spark, data_dir, "ratings"), (1, 25, 50, 75, 99))
 
 
+def leak_free_review_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review features for every rated and requested pair that never come from that very pair."""
+    tables = read_tables(spark, data_dir, "ratings", "rating_requests", "reviews")
+    return history_features.leak_free_reviews(*tables)
+
+
+def prior_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating and request with its user's and its business's mean as known just before it."""
+    return history_features.prior_means(*read_tables(spark, data_dir, "ratings", "rating_requests"))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in the delivery is from the stored training rows'."""
+    ratings, *records = (
+        parsers.accepted(parse(read_table(spark, data_dir, name)))
+        for name, parse in _DELIVERED_TABLES.items()
+    )
+    return features.drift(
+        read_side_features(spark, data_dir).value_counts(read_table(spark, data_dir, "ratings")),
+        SideFeatures(*records).value_counts(materialize(ratings, "delivered")),
+    )
+
+
 def _pair_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in ("ratings", "rating_requests")}

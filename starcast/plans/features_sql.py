@@ -1,6 +1,12 @@
 """DuckDB SQL for what the feature jobs return."""
 
-from starcast.plans.loading_sql import price_range
+from starcast.plans.loading_sql import (
+    BUSINESS_LINES,
+    RATING_LINES,
+    REVIEW_LINES,
+    USER_LINES,
+    price_range,
+)
 from starcast.plans.profiles_sql import HAS_IDS, LABELLED_REQUESTS, REQUESTED_PAIRS, USABLE_RATINGS
 from starcast.schema import (
     BUSINESS_FIELDS,
@@ -81,3 +87,62 @@ FROM (SELECT 'ratings' AS source_table, user_id, business_id, stars FROM ({USABL
 LEFT JOIN ({last_rows("reviews", "user_id")}) r USING (user_id)
 GROUP BY 1, 2
 """
+
+LEAK_FREE_REVIEWS = f"""
+SELECT dataset, p.user_id, p.business_id, coalesce(l.business_id = p.business_id, false) AS is_leaked,
+       r.seq AS review_seq, {", ".join(f"r.{name}::DOUBLE AS r_{name}" for name in REVIEW_FIELDS)}
+FROM (SELECT 'train' AS dataset, user_id, business_id FROM ({USABLE_RATINGS})
+      UNION SELECT 'request', * FROM ({REQUESTED_PAIRS})) p
+LEFT JOIN ({last_rows("reviews", "user_id")}) l ON l.user_id = p.user_id
+LEFT JOIN reviews r ON r.user_id = p.user_id AND r.business_id IS DISTINCT FROM p.business_id
+QUALIFY row_number() OVER (PARTITION BY dataset, p.user_id, p.business_id ORDER BY r.seq DESC) = 1
+"""
+
+PRIOR_MEANS = f"""
+SELECT dataset, seq, user_id, business_id,
+       count(stars) OVER u AS user_count, coalesce(avg(stars) OVER u, 3.5) AS user_mean,
+       count(stars) OVER b AS business_count, coalesce(avg(stars) OVER b, 3.5) AS business_mean
+FROM (SELECT 'train' AS dataset, seq, user_id, business_id, stars FROM ({USABLE_RATINGS})
+      UNION ALL SELECT 'request', -1, *, NULL FROM ({REQUESTED_PAIRS}))
+WINDOW u AS (PARTITION BY user_id ORDER BY dataset DESC, seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       b AS (PARTITION BY business_id ORDER BY dataset DESC, seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
+def _last_accepted(lines: str, key: str) -> str:
+    return last_rows(f"(FROM ({lines}) WHERE status = 'ok')", key)
+
+
+_DELIVERED_TABLE = f"""
+SELECT {", ".join(FEATURES)} FROM (FROM ({RATING_LINES}) WHERE status = 'ok')
+LEFT JOIN ({_last_accepted(USER_LINES, "user_id")}) USING (user_id)
+LEFT JOIN ({_last_accepted(BUSINESS_LINES, "business_id")}) USING (business_id)
+LEFT JOIN ({_last_accepted(REVIEW_LINES, "user_id")}) USING (user_id)
+"""
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT is_new, unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]) AS x
+    FROM (SELECT false AS is_new, {", ".join(FEATURES)} FROM ({TRAINING_TABLE})
+          UNION ALL SELECT true, * FROM ({_DELIVERED_TABLE}))
+), tallies AS (
+    SELECT feature, if(isfinite(x), x, NULL) AS x, count(*) FILTER (NOT is_new) AS n_old,
+           count(*) FILTER (is_new) AS n_new
+    FROM cells GROUP BY 1, 2
+), gaps AS (
+    SELECT feature, abs(sum(n_old) OVER so_far / nullif(sum(n_old) OVER whole, 0)
+                        - sum(n_new) OVER so_far / nullif(sum(n_new) OVER whole, 0)) AS gap
+    FROM tallies WHERE x IS NOT NULL
+    WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature,
+       coalesce(sum(n_old) FILTER (x IS NOT NULL), 0)::BIGINT AS n_stored,
+       coalesce(sum(n_old) FILTER (x IS NULL), 0)::BIGINT AS n_stored_missing,
+       coalesce(sum(n_new) FILTER (x IS NOT NULL), 0)::BIGINT AS n_delivered,
+       coalesce(sum(n_new) FILTER (x IS NULL), 0)::BIGINT AS n_delivered_missing,
+       (SELECT max(gap) FROM gaps WHERE gaps.feature = listed.feature) AS max_gap
+FROM (SELECT unnest({list(FEATURES)}) AS feature) listed LEFT JOIN tallies USING (feature)
+GROUP BY feature
+"""
