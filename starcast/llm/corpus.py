@@ -63,13 +63,3 @@ def attach(
     same_key = [value == found[field] for field, value in zip(KEY, document_key(content))]
     joined = docs.join(results.select(F.struct("*").alias(name)), same_key, how)
     return joined.withColumns(columns(found)).drop(name)
-
-
-def uniform(*values: Column | str) -> Column:
-    """A number in [0, 1) drawn from a hash, so that reruns and retried tasks agree."""
-    return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

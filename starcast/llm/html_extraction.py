@@ -98,7 +98,8 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
         F.count("*").alias("n_styles"),
         (F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)).alias("style_entropy"),
     )
-    blocks = one_copy.select(F.inline("page.features")).groupBy("node", "feature", "n_chars").count()
+    features = one_copy.select(F.inline("page.features"))
+    blocks = features.groupBy("node", "feature", "n_chars").count()
     n_chars = n * F.col("n_chars")
     content = blocks.groupBy("node").agg(
         F.sum(n_chars).alias("n_chars"),

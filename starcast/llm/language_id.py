@@ -56,7 +56,8 @@ class LanguageProfiles:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
         grams = np.append(np.unique(found["gram"].to_numpy()), np.iinfo(np.int64).max)
         ranks = np.full((len(grams), len(languages)), size, np.min_scalar_type(size))
-        ranks[grams.searchsorted(found["gram"].to_numpy()), column] = found["rank_no"].to_numpy() - 1
+        row = grams.searchsorted(found["gram"].to_numpy())
+        ranks[row, column] = found["rank_no"].to_numpy() - 1
         return cls(languages.tolist(), grams, ranks, size)
 
     def identify(self, docs: DataFrame, document_size: int = 300) -> DataFrame:
@@ -111,7 +112,7 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _count_grams(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text in ascending order, each packed in a long, and their counts."""
+    """A text's distinct n-grams in ascending order, each packed in a long, and their counts."""
     letters = np.full(len(points) + 3, SPACE, np.uint32)
     letters[1:-2] = folded(points, MARK)
     parts = []

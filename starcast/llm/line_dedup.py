@@ -7,7 +7,8 @@ of its LCP intervals is one repeated run; the earliest member stays and the othe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.corpus import KEY, attach, document_key, let, text_or_empty
+from starcast.functions.binding import let
+from starcast.llm.corpus import KEY, attach, document_key, text_or_empty
 from starcast.llm.prefix_doubling import lcp_intervals, suffix_array
 from starcast.llm.ranges import between_runs, merge_ranges, total_length
 from starcast.operators.skew import lookup
@@ -53,14 +54,14 @@ def _removed_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """``KEY`` and ``runs`` of the documents that lose lines."""
     stretches = _stretches(docs)
     array = materialize(suffix_array(stretches), "suffix_array")
-    # A longer run is covered by the runs of min_lines lines within it, so no deeper interval counts.
+    # A longer run is covered by the runs of min_lines within it, so no deeper interval counts.
     later = lcp_intervals(array, min_lines).where("suffix != first").select("suffix.*", "length")
     first, last = F.col("lines")[F.col("pos")], F.col("lines")[F.col("pos") + F.col("length") - 1]
     n_chars = last["chars_so_far"] - first["chars_so_far"] + first["n_chars"]
     copies = later.join(stretches.drop("symbols"), "seq").where(
         (F.col("length") >= min_lines) | (n_chars >= min_chars)
     )
-    ranges = copies.select(*KEY, first["line_no"].alias("start"), (last["line_no"] + 1).alias("end"))
+    ranges = copies.select(*KEY, first["line_no"], last["line_no"] + 1).toDF(*KEY, "start", "end")
     runs = materialize(merge_ranges(ranges), "removed_runs")
     release(stretches, array)
     return runs
@@ -101,9 +102,13 @@ def _stretches(docs: DataFrame) -> DataFrame:
         }
     )
     line = F.struct("line_no", "id", "n_chars", "chars_so_far")
-    gathered = marked.groupBy(*KEY, "stretch").agg(F.sort_array(F.collect_list(line)).alias("lines"))
+    in_place = F.sort_array(F.collect_list(line)).alias("lines")
+    gathered = marked.groupBy(*KEY, "stretch").agg(in_place)
     numbered = gathered.orderBy(*KEY, "stretch").select(
-        *KEY, "lines", F.col("lines.id").alias("symbols"), F.monotonically_increasing_id().alias("seq")
+        *KEY,
+        "lines",
+        F.col("lines.id").alias("symbols"),
+        F.monotonically_increasing_id().alias("seq"),
     )
     stretches = materialize(numbered, "stretches")
     release(lines, ids)

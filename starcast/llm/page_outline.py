@@ -25,9 +25,9 @@ _CLOSED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu nav navbar "
-    "navigation newsletter notice pagination popup promo related replies search share sidebar "
-    "social sponsor sponsored subscribe".split()
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu nav "
+    "navbar navigation newsletter notice pagination popup promo related replies search share "
+    "sidebar social sponsor sponsored subscribe".split()
 )
 _INVISIBLE = re.compile(r"display\s*:\s*none")
 

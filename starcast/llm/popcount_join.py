@@ -6,8 +6,8 @@ Segments are this short because the bound has to be sharp: at distance 4, eight-
 let one random pair in 250 through, and these let through one in 300 million.
 
 The coordinates are shared out over a few grids. Two points within distance ``d`` lie within
-``d // n_grids`` of each other in at least one grid, so in each grid a point visits the cells in that
-range of its own. Those who meet in a cell are tested by the whole bound, then by their bits.
+``d // n_grids`` of each other in at least one grid, so in each grid a point visits the cells in
+that range of its own. Those who meet in a cell are tested by the whole bound, then by their bits.
 """
 
 from collections.abc import Iterator

@@ -44,7 +44,8 @@ def lcp_intervals(array: DataFrame, max_depth: int) -> DataFrame:
     lowest of them. Depths run from 1 to ``max_depth``, and a member may be listed more than once.
     """
     depths = F.explode(F.sequence(F.lit(1), F.least("lcp", F.lit(max_depth))))
-    links = number_rows(array.where("lcp > 0").withColumn("depth", depths), ["depth"], ["index"], "n")
+    neighbors = array.where("lcp > 0").withColumn("depth", depths)
+    links = number_rows(neighbors, ["depth"], ["index"], "n")
     links = links.withColumn("interval", F.col("index") - F.col("n")).drop("index", "n")
     repeats = links.groupBy("depth", "interval").agg(
         F.min("lcp").alias("length"), F.min(F.least("suffix", "previous")).alias("first")
@@ -57,8 +58,8 @@ def lcp_intervals(array: DataFrame, max_depth: int) -> DataFrame:
 def _double_prefixes(sequences: DataFrame) -> list[DataFrame]:
     """The suffixes after each round, where ``ranks[k]`` orders their first ``2 ** k`` symbols.
 
-    A sequence takes part until the prefixes cover it, so one long sequence costs the others nothing.
-    Only distinct pairs of ranks are sorted, which makes a very frequent prefix one row.
+    A sequence takes part until the prefixes cover it, so one long sequence costs the others
+    nothing. Only distinct pairs of ranks are sorted, which makes a very frequent prefix one row.
     """
     symbols, length, end = F.col("symbols"), F.size("symbols"), F.lit(_END).cast("long")
     around = F.arrays_zip(

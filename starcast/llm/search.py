@@ -81,10 +81,11 @@ class SearchIndex:
     ) -> DataFrame:
         """``query_id, rank_no, doc_id, score`` of the ``k`` best documents that share a word.
 
-        ``queries`` has an integer ``query_id`` and a ``text``, whose distinct words count once, with
-        the weight ``ln(1 + (N - df + 0.5) / (df + 0.5))``. Rows that share an id, or lack one, are
-        one query. A query without a known word finds nothing. Ties go to the lower ``doc_id``, nulls
-        last. Queries meet the shards in blocks of about ``block_terms`` words, read from storage.
+        ``queries`` has an integer ``query_id`` and a ``text``, whose distinct words count once,
+        with the weight ``ln(1 + (N - df + 0.5) / (df + 0.5))``. Rows that share an id, or lack one,
+        are one query. A query without a known word finds nothing. Ties go to the lower ``doc_id``,
+        nulls last. Queries meet the shards in blocks of about ``block_terms`` words, read from
+        storage.
         """
         n_docs, n_words = self.shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
         blocks = self._query_blocks(queries, n_docs or 0, block_terms)
@@ -96,7 +97,7 @@ class SearchIndex:
 
     def _query_blocks(self, queries: DataFrame, n_docs: int, block_terms: int) -> DataFrame:
         """One row per block, whose ``asked`` lists each query's words with their global weights."""
-        rows = queries.select(F.col("query_id").cast("long").alias("id"), text_bytes().alias("text"))
+        rows = queries.select(F.col("query_id").cast("long"), text_bytes()).toDF("id", "text")
         asked = map_batches(rows, _query_terms, "query_id long, term string").distinct()
         asked, seen = materialize_measured(asked, "query_terms", n_terms=F.count("*"))
         sizes = self.shards.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")

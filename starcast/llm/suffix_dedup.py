@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.corpus import KEY, attach, let, text_bytes
+from starcast.functions.binding import let
+from starcast.llm.corpus import KEY, attach, text_bytes
 from starcast.llm.ranges import between_runs, merge_ranges, total_length
 from starcast.llm.suffix_index import SuffixIndex
 from starcast.llm.tasks import map_batches, whole_groups
@@ -33,8 +34,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, n_batches: int = 4) ->
 
     A byte of the UTF-8 text goes if it lies in a string of ``min_bytes`` that also starts anywhere
     else, in the same text or another. All occurrences go, and overlapping ones count.
-    ``removed_runs`` are the maximal ranges ``start, end``. ``kept`` is the rest as bytes, since a cut
-    may split a character. A null text is empty, and a repeated row is a copy like any other.
+    ``removed_runs`` are the maximal ranges ``start, end``. ``kept`` is the rest as bytes, since a
+    cut may split a character. A null text is empty, and a repeated row is a copy like any other.
 
     The corpus enters the index in ``n_batches`` shares, which has no bearing on the result.
     """
@@ -50,7 +51,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, n_batches: int = 4) ->
 
 def cut_matches(docs: DataFrame, matches: Sequence[DataFrame], min_bytes: int) -> DataFrame:
     """``remove_repeats`` from all that ``SuffixIndex.add`` returned for the batches of ``docs``."""
-    entries = materialize(reduce(DataFrame.union, matches).distinct().drop("row", "batch"), "entries")
+    entries = reduce(DataFrame.union, matches).distinct()
+    entries = materialize(entries.drop("row", "batch"), "entries")
     runs = _repeated_runs(docs.select("doc_id", "text"), entries, min_bytes)
     release(entries)
 
@@ -84,7 +86,8 @@ def _repeated_runs(docs: DataFrame, entries: DataFrame, min_bytes: int) -> DataF
     by_seed = edges.where(~crowded).repartition("seed").sortWithinPartitions("seed")
     step = partial(_shared_windows, min_bytes)
     in_part = map_batches(by_seed, step, "doc long, version long, start int, end int")
-    ranges = whole.select(*_RANGE).union(in_part).union(_shared_widely(edges.where(crowded), min_bytes))
+    in_part = in_part.union(_shared_widely(edges.where(crowded), min_bytes))
+    ranges = whole.select(*_RANGE).union(in_part)
     runs = materialize(merge_ranges(ranges), "removed_runs")
     release(contexts, edges)
     return runs
@@ -97,7 +100,8 @@ def _edge_texts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     )
     unsettled = seeds.where("n_contexts > 1 AND fewest = 1").drop("fewest")
     edge = F.struct("seed", "n_contexts", "n_copies", *_RANGE)
-    wanted = lookup(contexts, unsettled, ["seed"]).groupBy(*KEY).agg(F.collect_list(edge).alias("all"))
+    by_document = lookup(contexts, unsettled, ["seed"]).groupBy(*KEY)
+    wanted = by_document.agg(F.collect_list(edge).alias("all"))
 
     def cut_out(edges: Column, text: Column) -> Column:
         return F.transform(

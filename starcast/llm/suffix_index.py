@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starcast.llm.corpus import KEY, document_key, text_bytes
+from starcast.llm.corpus import document_key, text_bytes
 from starcast.llm.tasks import map_batches, pieces, run_starts
 from starcast.sources.filesystem import Location
 from starcast.sources.scratch import materialize, release
 
-_ENTRY = "prefix binary, context long, start int, end int, doc long, version long, row long, batch int"
+_ENTRY = """
+    prefix binary, context long, start int, end int, doc long, version long, row long, batch int
+"""
 # A level counts as equal in size to a smaller one up to this ratio.
 _EQUAL_SIZE = 1.5
 _WINDOWS_AT_ONCE = 1 << 20
@@ -46,7 +48,7 @@ class Level:
 
 @dataclass
 class SuffixIndex:
-    """Levels of geometrically falling size, so an entry is rewritten a logarithmic number of times."""
+    """Levels of geometrically falling size, so that an entry is merged only log n times."""
 
     min_bytes: int = 200
     n_batches: int = 0
@@ -104,7 +106,8 @@ class SuffixIndex:
             merged = _in_order(*(level.entries for level in self.levels))
             stream = merged.withColumn("place", F.monotonically_increasing_id())
         matches = map_batches(stream, partial(_new_matches, self.n_batches), _ENTRY)
-        return materialize(matches.withColumn("seed", F.xxhash64("prefix")).drop("prefix"), "matches")
+        seeded = matches.withColumn("seed", F.xxhash64("prefix")).drop("prefix")
+        return materialize(seeded, "matches")
 
 
 def _in_order(*tables: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.shards import uniform
 from starcast.llm.boosting import Boosting, Forest, bounded_sample
-from starcast.llm.corpus import private_name, text_bytes, uniform
+from starcast.llm.corpus import private_name, text_bytes
 from starcast.llm.tasks import text_function
 from starcast.llm.toxicity_features import Lexicon
 from starcast.sources.scratch import materialize, release
@@ -40,8 +41,8 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the texts of at most ``max_labelled`` ids of ``labels``: ``doc_id, toxic``.
 
-        Labels with a null are left out, and an id with both labels counts as toxic. A quarter of the
-        examples is kept from the trees to calibrate them. If it lacks a class, the trees' own
+        Labels with a null are left out, and an id with both labels counts as toxic. A quarter of
+        the examples is kept from the trees to calibrate them. If it lacks a class, the trees' own
         probabilities stand. Without labels, every score is 0.
         """
         complete = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
@@ -68,7 +69,8 @@ class ToxicityModel:
         Null and empty texts have all features at zero and are scored like any other.
         """
         features, raw, calibrated = (private_name() for _ in range(3))
-        described = docs.withColumn(features, _features(docs, self.lexicon, F.lit(None).cast("int")))
+        unlabelled = F.lit(None).cast("int")
+        described = docs.withColumn(features, _features(docs, self.lexicon, unlabelled))
         scored = described.withColumn(raw, self.forest.probability(features))
         if self.calibration is None:
             return scored.withColumn("score", F.col(raw)).drop(features, raw)

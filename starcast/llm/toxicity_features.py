@@ -58,7 +58,8 @@ class Lexicon:
         found = totals.where((toxic > 1) & (best >= _WEAK)).orderBy(best.desc(), "term").limit(size)
         terms, toxic, n_texts = (column.combine_chunks() for column in found.toArrow().columns)
         toxic, n_texts = toxic.to_numpy(), n_texts.to_numpy()
-        views = ((toxic, np.maximum(n_texts - 1, toxic)), (toxic - 1, n_texts - 1), (toxic, n_texts))
+        less_clean, less_toxic = (toxic, np.maximum(n_texts - 1, toxic)), (toxic - 1, n_texts - 1)
+        views = (less_clean, less_toxic, (toxic, n_texts))
         strengths = np.column_stack([_strength(*view, toxic_share) for view in views])
         return cls(terms, np.vstack([strengths, np.zeros(len(views))]))
 
@@ -68,7 +69,8 @@ class Lexicon:
         words = split_words(plain)
         own_view = own_labels.fill_null(2).to_numpy()[words.text_no]
         strength = self._term_strengths(words.vocabulary)[words.term_no, own_view]
-        return np.column_stack([*_word_features(words, strength, len(texts)), by_character]).tolist()
+        by_word = _word_features(words, strength, len(texts))
+        return np.column_stack([*by_word, by_character]).tolist()
 
     def _term_strengths(self, vocabulary: pa.Array) -> np.ndarray:
         rows = [pc.index_in(form, self.terms).fill_null(-1) for form in _forms(vocabulary)]
@@ -111,7 +113,8 @@ def _character_features(text: bytes) -> tuple[np.ndarray, list[float]]:
     points = code_points(b" %b " % text).copy()
     kind = kinds(points)
     letter = kind <= CAPITAL
-    inside = 1 + np.flatnonzero(letter[:-2] & (points[1:-1] != ord(" ")) & ~letter[1:-1] & letter[2:])
+    is_sign = ~letter & (points != ord(" "))
+    inside = 1 + np.flatnonzero(letter[:-2] & is_sign[1:-1] & letter[2:])
     meant = _PLAIN.take(points[inside], mode="clip")
     points[inside] = np.where(meant, meant, points[inside])
     again = points[1:] == points[:-1]

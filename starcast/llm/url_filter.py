@@ -75,11 +75,13 @@ class SuffixStatistics:
         """Count over all distinct ``url, label``."""
         url = F.col("url")
         keyed = labelled.select(
-            F.explode(F.array(*_suffix_keys(url))).alias("suffix"), _fold(url).alias("fold"), "label"
+            F.explode(F.array(*_suffix_keys(url))).alias("suffix"),
+            _fold(url).alias("fold"),
+            (F.col("label") == 1).alias("bad"),
         )
         elsewhere = [F.col("fold") != fold for fold in range(_N_FOLDS)]
         counts = [
-            F.struct(F.count_if(other).alias("n"), F.count_if(other & (keyed.label == 1)).alias("bad"))
+            F.struct(F.count_if(other).alias("n"), F.count_if(other & F.col("bad")).alias("bad"))
             for other in elsewhere
         ]
         table = keyed.groupBy("suffix").agg(F.array(*counts).alias("counts"))
@@ -94,7 +96,8 @@ class SuffixStatistics:
             table = self.table.toDF(key, counts)
             rows = lookup(rows.withColumn(key, suffix), table, [key], "left", salt_by=["url"])
             n_urls, n_bad = (F.zeroifnull(F.col(counts)[_fold(url)][n]) for n in ("n", "bad"))
-            features += [n_urls, (n_bad + _PRIOR_URLS * self.blocked_share) / (n_urls + _PRIOR_URLS)]
+            smoothed = (n_bad + _PRIOR_URLS * self.blocked_share) / (n_urls + _PRIOR_URLS)
+            features += [n_urls, smoothed]
             working += [key, counts]
         return rows.withColumn(name, F.array(*features).cast("array<double>")).drop(*working)
 

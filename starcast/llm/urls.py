@@ -59,5 +59,5 @@ def _share(text: Column, pattern: str) -> Column:
 def _entropy(text: Column) -> Column:
     """Bits per character, by the text's own character frequencies."""
     characters = F.array_remove(F.array_distinct(F.split(text, "")), "")
-    shares = F.transform(characters, lambda one: 1 - F.length(F.replace(text, one)) / F.length(text))
+    shares = F.transform(characters, lambda c: 1 - F.length(F.replace(text, c)) / F.length(text))
     return F.aggregate(shares, F.lit(0.0), lambda bits, share: bits - share * F.log2(share))

@@ -60,7 +60,7 @@ class PostingLists:
         """The ``k`` documents with the highest sum over the distinct ``terms``, best first."""
         rows = self._row_of[terms]
         at, rows = self._postings_of(terms[rows < 0]), np.sort(rows[rows >= 0])
-        lead = np.bincount(self._docs[at], self._scores[at], self._n_slots).astype(float, copy=False)
+        lead = np.asarray(np.bincount(self._docs[at], self._scores[at], self._n_slots), float)
 
         # Any k documents give a first threshold, and those ahead on the rare terms a high one.
         promising = np.argpartition(-lead, min(k, self._n_slots) - 1)[:k]
@@ -83,7 +83,8 @@ class PostingLists:
             docs, scores = docs[best], scores[best]
             if len(docs) == k:
                 threshold = max(threshold, scores[-1])
-            pivots, reach, n_scored, stride = pivots[later], reach[later], n_scored + len(now), 2 * stride
+            pivots, reach = pivots[later], reach[later]
+            n_scored, stride = n_scored + len(now), 2 * stride
         return Hits(docs, scores, n_scored)
 
     def _postings_of(self, terms: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ def case():
     items += [(1, "short One", "É 42"), (2, None, "..."), (3, items[0][1], None), (None, "x y", "")]
     texts = [None, "", "short", "SHORT_one short ones", "é 42 X-Y", "É\n42", "x y x y z x y"]
     for _, text, _ in items[:5]:
-        texts += [f"{prose(rng, 20)} {text.replace(' ', ', ')}", " ".join(text.split()[1:]), f"a{text}"]
+        texts += [prose(rng, 20) + " " + text.replace(" ", ", "), text.split(" ", 1)[1], f"a{text}"]
     texts.append(f"{items[1][1]} {prose(rng, 50_000)} {items[2][1]}")
     return [*enumerate(texts), (7, texts[7]), (None, texts[10])], [*items, items[1]]
 

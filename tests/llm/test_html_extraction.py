@@ -79,7 +79,7 @@ def test_what_the_markup_alone_leaves(html, expected):
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("< </ <! <![ > &# 9 ; -- = ' p div li nav svg h1 x".split() + [" "])))
+@given(st.lists(st.sampled_from("<|</|<!|<![|>|&#|9|;|--|=|'|p|div|li|nav|svg|h1|x| ".split("|"))))
 def test_broken_markup_still_gives_a_tree(parts):
     nodes, blocks = outline("".join(parts))
     assert all(node.parent < no for no, node in enumerate(nodes))

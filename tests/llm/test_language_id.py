@@ -12,7 +12,7 @@ from tests.llm.corpora import SYLLABLES, assert_extras_kept, documents, prose, w
 
 def profile(text: str, size: int) -> dict[str, int]:
     padded = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = Counter(w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(w[i : i + n] for w in padded for n in (1, 2, 3) for i in range(len(w) - n + 1))
     ranked = sorted(grams.keys() - {" "}, key=lambda gram: (-grams[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
 
@@ -40,7 +40,8 @@ def test_distances_equal_a_plain_computation(spark, training, model):
     for row in result:
         own, ranks = profile(row.text, 100), known[row.lang]
         distance = sum(abs(ranks[g] - rank) if g in ranks else 200 for g, rank in own.items())
-        assert (row.lang_pred, row.score) == (row.lang, pytest.approx(1 - distance / 200 / len(own)))
+        assert row.lang_pred == row.lang
+        assert row.score == pytest.approx(1 - distance / 200 / len(own))
     assert_extras_kept(result)
 
 
@@ -51,9 +52,11 @@ def test_the_whole_text_decides(spark, model):
 
 
 def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model):
-    docs = documents(spark, [(1, None), (2, ""), (3, "12 + \u0301 🙂"), (4, "привет"), (None, "thing")])
-    verdicts = {row.doc_id: (row.lang_pred, row.score > 0) for row in model.identify(docs).collect()}
-    assert verdicts == {**dict.fromkeys([1, 2, 3], ("und", False)), 4: ("de", False), None: ("en", True)}
+    rows = [(1, None), (2, ""), (3, "12 + \u0301 🙂"), (4, "привет"), (None, "thing")]
+    docs = documents(spark, rows)
+    verdicts = {r.doc_id: (r.lang_pred, r.score > 0) for r in model.identify(docs).collect()}
+    undetermined = dict.fromkeys([1, 2, 3], ("und", False))
+    assert verdicts == {**undetermined, 4: ("de", False), None: ("en", True)}
     assert model.keep_identified(docs).collect() == [(None, "thing", None, None)]
 
 

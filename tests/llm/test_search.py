@@ -61,7 +61,8 @@ def test_any_sharding_gives_the_best_of_all_documents(spark, tmp_path, shard_pos
 @given(st.integers(0, 10**6), st.integers(1, 200), st.integers(1, 40), st.integers(1, 60))
 def test_pruning_never_loses_a_hit_or_a_tie(seed, n_docs, k, highest):
     rng = np.random.default_rng(seed)
-    table = rng.integers(1, highest + 1, (30, n_docs)) * (rng.random((30, n_docs)) < rng.random((30, 1)) ** 3)
+    has_term = rng.random((30, n_docs)) < rng.random((30, 1)) ** 3
+    table = rng.integers(1, highest + 1, (30, n_docs)) * has_term
     table[:, 0] += 1
     terms = rng.choice(30, rng.integers(1, 30), replace=False)
     totals = table[terms].sum(axis=0)

@@ -20,7 +20,8 @@ def plain_simhash(text) -> int:
     words = (text or "").encode().lower().split()
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1))] if words else []
     hashes = [xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
+    ones = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+    return signed(sum(1 << bit for bit in ones))
 
 
 def close_pairs(prints, distance):
@@ -40,7 +41,8 @@ def clustered_fingerprints(rng) -> list[int]:
     prints = set()
     for start in [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(25))]:
         for _ in range(8):
-            prints.add(start := start ^ sum(1 << b for b in rng.sample(range(64), rng.randint(3, 7))))
+            start ^= sum(1 << bit for bit in rng.sample(range(64), rng.randint(3, 7)))
+            prints.add(start)
     prints.update(start ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for _ in range(40))
     return sorted(map(signed, prints))
 

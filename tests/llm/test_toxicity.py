@@ -29,7 +29,8 @@ def labelled_texts(rng, ids):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = list(labelled_texts(random.Random(1), range(1500)))
-    labels = [(doc_id, toxic) for doc_id, _, toxic in rows] + [(0, 0), (2, None), (None, 1), (-1, 1)]
+    labels = [(doc_id, toxic) for doc_id, _, toxic in rows]
+    labels += [(0, 0), (2, None), (None, 1), (-1, 1)]
     docs = documents(spark, [row[:2] for row in rows] + [(3, None), (None, "x")])
     return ToxicityModel.fit(docs, small_table(spark, LABELS, labels), 1400, boosting=Boosting(4))
 

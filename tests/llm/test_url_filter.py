@@ -18,7 +18,8 @@ from tests.llm.corpora import assert_extras_kept, in_order, prose, with_extras
 def made_up_urls(rng, n_urls):
     """Blocked URLs have a random host, or many parameters, or just a bad top-level domain."""
     for _ in range(n_urls):
-        host, suffix, rest = prose(rng, 1), rng.choice(["org", "edu"]), prose(rng, 2).replace(" ", "/")
+        host, suffix = prose(rng, 1), rng.choice(["org", "edu"])
+        rest = prose(rng, 2).replace(" ", "/")
         flaw = rng.randrange(6)
         host = f"{rng.getrandbits(48):x}" if flaw == 0 else host
         rest += "?a=1&b=2&c=3&d=4" if flaw == 1 else rng.choice(["", "?page=2"])
