@@ -55,8 +55,8 @@ class CandidateRouter:
         A candidate has ``user, target, target_mean``, the rated ``item`` with its ``stars`` and
         ``mean``, and ``n_common`` and ``pearson`` if it is correlated with the target. ``finish``
         sees one route at a time, on which ``ticket`` and ``target`` together name a request.
-        ``finish_few`` is a cheaper way to the same result for requests with at most ``k`` candidates.
-        Only the correlations of the requested targets are shuffled.
+        ``finish_few`` is a cheaper way to the same result for requests with at most ``k``
+        candidates. Only the correlations of the requested targets are shuffled.
         """
         spread_out = []
         is_short = F.col("n_rated") <= block_size(self._spark)

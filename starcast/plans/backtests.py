@@ -44,7 +44,10 @@ def prepare_holdout_job(
     spark: SparkSession, data_dir: str, output: str | None = None, share: float = 0.2
 ) -> DataFrame:
     """Split the history into training ratings, held-out requests and reviews that leak neither."""
-    ratings, reviews = (spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("ratings", "reviews"))
+    # The tables are read undeclared, to pass on the columns that no job of this library needs.
+    ratings, reviews = (
+        spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("ratings", "reviews")
+    )
     return publish_holdout(ratings, reviews, output or scratch_path(spark, "holdout"), share)
 
 

@@ -150,7 +150,8 @@ _BASELINES = {
 }
 BASELINE_ERRORS = f"""
 WITH labelled AS (
-    FROM ({LABELLED_REQUESTS}) JOIN ({neighbor_predictions(REQUESTED_PAIRS)}) USING (user_id, business_id)
+    FROM ({LABELLED_REQUESTS})
+    JOIN ({neighbor_predictions(REQUESTED_PAIRS)}) USING (user_id, business_id)
 )
 """ + "UNION ALL".join(
     f"""

@@ -89,7 +89,8 @@ GROUP BY 1, 2
 """
 
 LEAK_FREE_REVIEWS = f"""
-SELECT dataset, p.user_id, p.business_id, coalesce(l.business_id = p.business_id, false) AS is_leaked,
+SELECT dataset, p.user_id, p.business_id,
+       coalesce(l.business_id = p.business_id, false) AS is_leaked,
        r.seq AS review_seq, {", ".join(f"r.{name}::DOUBLE AS r_{name}" for name in REVIEW_FIELDS)}
 FROM (SELECT 'train' AS dataset, user_id, business_id FROM ({USABLE_RATINGS})
       UNION SELECT 'request', * FROM ({REQUESTED_PAIRS})) p

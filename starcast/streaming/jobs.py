@@ -96,7 +96,7 @@ def stream_error_monitor(
 def stream_cf_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Answer every arriving request from a collaborative model that the first run fits and saves."""
+    """Answer every arriving request from a neighbour model that the first run fits and saves."""
     output = output or scratch_path(spark, "stream")
     saved = Location(spark, f"{output}/_model")
     if not saved.exists():

@@ -22,7 +22,7 @@ def upsert_updates(
     interval: str | None = None,
     then: Callable[[], object] | None = None,
 ) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregation that each batch changed, and ``then`` run a job."""
+    """Upsert the rows of a streaming aggregation that each batch changed, ``then`` run a job."""
 
     def upsert(rows: DataFrame, _: int) -> None:
         table.upsert(rows)

@@ -115,7 +115,8 @@ def test_a_stop_between_the_two_moves_puts_the_old_output_back(spark, tmp_path,
 
 
 def test_only_scratch_tables_can_be_released(spark, tmp_path):
-    tables = scratch.materialize(spark.range(4), "own"), publish_table(spark.range(4), tmp_path / "t")
+    rows = spark.range(4)
+    tables = scratch.materialize(rows, "own"), publish_table(rows, tmp_path / "theirs")
     files = [Path(urlparse(table.inputFiles()[0]).path) for table in tables]
     scratch.release(*tables)
     assert [file.exists() for file in files] == [False, True]

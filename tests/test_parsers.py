@@ -51,7 +51,8 @@ def test_review_lines(spark):
     missing_id = ["{}", good.replace('"u"', "7"), good.replace("user_id", "USER_ID")]
     bad_field = [good.replace("cool", "Cool")]
     bad_field += [good.replace("4.5", value) for value in ('"4"', "true", "[4]", "{}")]
-    bad_field += [good.replace("4.5", v) for v in ('{"a":1,"a":2}', '{"b":{"a":1,"a":2},"stars":3}')]
+    repeating_keys = ['{"a":1,"a":2}', '{"b":{"a":1,"a":2},"stars":3}']
+    bad_field += [good.replace("4.5", value) for value in repeating_keys]
     cases = {
         good: ("ok", "u", 4.5, None, 100.0),
         f" {good.replace(':', ' : ')}\r": ("ok", "u", 4.5, None, 100.0),

@@ -127,7 +127,7 @@ def test_a_refresh_resumes_and_takes_each_delivery_once(spark, messy_dir, tmp_pa
 
 def test_a_refresh_rescores_when_a_stored_table_has_changed(spark, messy_dir, tmp_path):
     store = shutil.copytree(messy_dir, tmp_path / "store")
-    paths = [str(path) for path in (store, write_delivery(store, tmp_path / "in"), tmp_path / "out")]
+    paths = str(store), str(write_delivery(store, tmp_path / "in")), f"{tmp_path}/out"
     hybrid.refresh_and_rescore(spark, *paths, TINY)
     write_tables(store, rating_requests=[("asked", "later", None)])
     result = hybrid.refresh_and_rescore(spark, *paths, TINY)
