@@ -91,7 +91,9 @@ def _stretches(docs: DataFrame) -> DataFrame:
     A line that occurs once is in no repeat. It ends a sequence and needs no place in the array.
     """
     lines, hashes = materialize(_lines(docs), "lines"), ["hash_1", "hash_2"]
-    repeated = lines.groupBy(hashes).count().where("count > 1")
+    place = F.xxhash64(*KEY, "place")
+    in_two_places = F.min(place) < F.max(place)
+    repeated = lines.groupBy(hashes).agg(in_two_places.alias("repeats")).where("repeats")
     ids = materialize(repeated.select(*hashes, F.monotonically_increasing_id().alias("id")), "ids")
     known = lookup(lines, ids, hashes).drop(*hashes).distinct()
     in_order = Window.partitionBy(*KEY).orderBy("place")
@@ -119,7 +121,10 @@ def _without(runs: Column) -> Column:
     """``text`` less the lines in ``runs``."""
 
     def cut(lines: Column) -> Column:
-        kept = between_runs(runs, F.size(lines), lambda first, n: F.slice(lines, first, n))
-        return F.array_join(F.flatten(kept), "\n")
+        def take(first: Column, n_lines: Column) -> Column:
+            # Inside a lambda, slice would copy all lines for every gap.
+            return F.transform(F.array_repeat(first, n_lines), lambda at, no: lines[at + no - 1])
+
+        return F.array_join(F.flatten(between_runs(runs, F.size(lines), take)), "\n")
 
     return F.when(runs.isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), cut))

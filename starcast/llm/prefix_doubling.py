@@ -106,14 +106,16 @@ def _with_common_prefixes(ordered: DataFrame, sequences: DataFrame) -> DataFrame
         (at_most - at_least).cast("int").alias("n_open"),
     )
 
-    def open_symbols(pos: str) -> Column:
-        return F.slice("symbols", F.col(pos) + F.col("known") + 1, F.col("n_open"))
-
-    theirs = sequences.withColumnRenamed("seq", "their_seq")
-    fetched = bounded.join(theirs, F.col("previous.seq") == F.col("their_seq"), "left")
-    fetched = fetched.select(*bounded.columns, open_symbols("previous.pos").alias("theirs"))
-    measured = F.col("known") + _common_length(open_symbols("pos"), F.col("theirs"))
-    reaches = fetched.join(sequences, "seq").select(
+    def with_open_symbols(rows: DataFrame, seq: str, pos: str, name: str) -> DataFrame:
+        whole = sequences.toDF("owner", "symbols")
+        piece = F.slice("symbols", F.col(pos) + F.col("known") + 1, F.col("n_open"))
+        # The generator keeps the cut next to the join, so no row is ever built with all symbols.
+        joined = rows.join(whole, F.col(seq) == F.col("owner"), "left")
+        return joined.select(*rows.columns, F.explode_outer(F.array(piece)).alias(name))
+
+    fetched = with_open_symbols(bounded, "previous.seq", "previous.pos", "theirs")
+    measured = F.col("known") + _common_length(F.col("own"), F.col("theirs"))
+    reaches = with_open_symbols(fetched, "seq", "pos", "own").select(
         "index", "seq", "pos", "previous", (F.col("pos") + measured).alias("reach")
     )
     reach = F.last("reach", ignorenulls=True).over(Window.partitionBy("seq").orderBy("pos"))
