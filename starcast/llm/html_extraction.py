@@ -26,6 +26,8 @@ from starcast.sources.scratch import materialize, release
 # With l layouts at a node, content weighs this to the power l - 1, and presentation the rest.
 _ATTENUATION = 0.9
 _MIN_CONTENT_WEIGHT = 0.5
+# In a place that every page has, a block on this many pages is template, even if it takes turns.
+_TEMPLATE_PAGES = 4
 
 _OUTLINE = """
     layout long, story long,
@@ -41,8 +43,8 @@ def extract_main_text(
     """Every row with ``text`` in place of ``html``: the blocks that stay, in order, one per line.
 
     A branch goes if its importance is below ``threshold`` times that of the page's core, the node
-    with the most important text. Entropy cannot expose rotating adverts, reader comments or the
-    template of a host with one page. With ``trust_markup``, nodes that the markup itself calls
+    with the most important text. Entropy cannot expose reader comments, or the template of a host
+    with too few pages to repeat it. With ``trust_markup``, nodes that the markup itself calls
     furniture, or puts beside an ``article`` or ``main``, therefore have no importance.
 
     Null or empty HTML gives the empty text. Pages with a null URL or no host are each a site alone.
@@ -88,7 +90,8 @@ def _hash(content: str | bytes, seed: int = 0) -> int:
 def _style_tree(outlines: DataFrame) -> DataFrame:
     """Per node: its pages, layouts and text, and the entropies of its layouts and of its blocks.
 
-    A block that ``n`` pages hold has the entropy ``log n`` over the pages.
+    A block that ``n`` pages hold has the entropy ``log n`` over the pages, counted up to
+    ``_TEMPLATE_PAGES``.
     """
     one_copy = outlines.groupBy("story").agg(F.min(F.struct("nodes", "features")).alias("page"))
     n = F.col("count")
@@ -100,10 +103,10 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     )
     features = one_copy.select(F.inline("page.features"))
     blocks = features.groupBy("node", "feature", "n_chars").count()
-    n_chars = n * F.col("n_chars")
+    n_chars, entropy = n * F.col("n_chars"), F.log(F.least(n, F.lit(_TEMPLATE_PAGES)))
     content = blocks.groupBy("node").agg(
         F.sum(n_chars).alias("n_chars"),
-        (F.sum(n_chars * F.log(n)) / F.sum(n_chars)).alias("block_entropy"),
+        (F.sum(n_chars * entropy) / F.sum(n_chars)).alias("block_entropy"),
     )
     return presentation.join(content, "node", "left").fillna(0)
 
@@ -140,15 +143,17 @@ def _kept(nodes: list[dict], threshold: float) -> list[bool]:
     for i, node in enumerate(nodes[1:], 1):
         alive[i] |= alive[node["parent"]] and worth[i] >= floor * sizes[i]
     return [
-        alive[i] and own[i] > 0 and (essential[i] or own[i] >= floor) for i in range(len(nodes))
+        alive[i] and node["role"] != FURNITURE and (essential[i] or own[i] >= floor)
+        for i, node in enumerate(nodes)
     ]
 
 
 def _importance(node: dict, parent: dict) -> float:
-    """From 0 to 1, for a node's own text. Repeats are held against the pages that could have it."""
+    """From 0 to 1, for a node's own text. Repeats weigh less in a node that few pages have."""
     if node["role"] == FURNITURE:
         return 0.0
-    content = 1 - node["block_entropy"] / log(parent["n_pages"] + 1)
+    enough_pages = min(_TEMPLATE_PAGES * parent["n_pages"] / node["n_pages"], parent["n_pages"] + 1)
+    content = max(1 - node["block_entropy"] / log(enough_pages), 0)
     presentation = node["style_entropy"] / log(max(node["n_pages"], 2))
     weight = max(_ATTENUATION ** (node["n_styles"] - 1), _MIN_CONTENT_WEIGHT)
-    return weight * content + (1 - weight) * presentation
+    return round(weight * content + (1 - weight) * presentation, 9)

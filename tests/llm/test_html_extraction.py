@@ -16,7 +16,7 @@ PAGES = "url string, html string, expected string"
 
 def unmarked_site(rng, host, n_pages):
     """Nothing in this markup tells template from content; only the comparison of pages can."""
-    legal = prose(rng, 300)
+    legal, adverts = prose(rng, 300), [prose(rng, 10) for _ in range(n_pages // 5)]
     for no in range(n_pages):
         title, first, point, last = (prose(rng, 12) for _ in range(4))
         listing = f"<ul><li>{point}</ul>" * (no % 3 == 0)
@@ -24,7 +24,7 @@ def unmarked_site(rng, host, n_pages):
             <div><ul><li>Home<li>About us<li>All other sections</ul><div>{no}</div></div>
             <div><h2>{title}</h2><p>{first}{listing}<p>A line that every article has.
                  <div>Tell a friend</div><p>{last}</div>
-            <div>{legal}</div>Made with care"""
+            <div>{adverts[no % len(adverts)]}</div><div>{legal}</div>Made with care"""
         lines = [title, first, *[point] * bool(listing), "A line that every article has.", last]
         yield f"http://{host}/{no}", html, "\n".join(lines)
 
