@@ -93,7 +93,7 @@ def _patterns(items: DataFrame, fields: Sequence[str], window: int) -> DataFrame
 
     texts = F.explode(F.array(*map(text_bytes, fields))).alias("text")
     rows = items.select(F.col("item_id").cast("string"), texts)
-    return map_batches(rows, cut, "item_id string, pattern string")
+    return map_batches(rows, cut, "item_id string, pattern string").distinct()
 
 
 def _findings(patterns: DataFrame, earlier: Column) -> Column:

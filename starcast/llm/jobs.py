@@ -100,3 +100,17 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the lowest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+JOBS = (
+    deduplicated_lines,
+    url_verdicts,
+    page_texts,
+    toxicity_scores,
+    best_matches,
+    source_mix,
+    repeated_passages,
+    benchmark_leaks,
+    document_languages,
+    near_duplicates,
+)

@@ -1,4 +1,4 @@
-"""DuckDB SQL for what two of the corpus jobs return, on tables whose ids are unique."""
+"""DuckDB SQL for what three of the corpus jobs return, on tables whose ids are unique."""
 
 DEDUPLICATED_LINES = """
 WITH lines AS (
@@ -55,3 +55,24 @@ SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS
 FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+BEST_MATCHES = r"""
+WITH words AS (
+    SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) AS term FROM documents
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM words GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(*) AS n_docs, (SELECT count(*) FROM words) / count(*) AS mean_length FROM documents
+), scored AS (
+    SELECT q.doc_id AS query_id, d.doc_id,
+           sum(ceil(2 ** 32 * ln(1 + (n_docs - d.df + 0.5) / (d.df + 0.5)) * 2.2 * d.tf
+                    / (d.tf + 1.2 * (0.25 + 0.75 * d.length / mean_length)))) / 2 ** 32 AS score
+    FROM postings q JOIN postings d USING (term), corpus WHERE q.doc_id % 50 = 0 GROUP BY 1, 2
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, doc_id)::INTEGER AS rank_no,
+       doc_id, score
+FROM scored QUALIFY rank_no <= 10
+"""

@@ -4,6 +4,7 @@ import html
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,27 +13,17 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from starcast.llm import jobs, jobs_sql
+from starcast.llm.__main__ import main
 from starcast.llm.corpus import read_corpus_table
 from starcast.sources.scratch import materialize
-from tests.llm.corpora import assert_extras_kept, documents, prose, with_extras
+from tests.llm.corpora import assert_extras_kept, documents, in_order, prose, with_extras
+from tests.llm.test_suffix_dedup import by_brute_force
 from tests.support import assert_same, each_job, run_sql
 
 TABLES = ("documents", "pages", "labels", "benchmark")
-JOBS = (
-    jobs.deduplicated_lines,
-    jobs.url_verdicts,
-    jobs.page_texts,
-    jobs.toxicity_scores,
-    jobs.best_matches,
-    jobs.source_mix,
-    jobs.repeated_passages,
-    jobs.benchmark_leaks,
-    jobs.document_languages,
-    jobs.near_duplicates,
-    corpus_pipeline.run,
-)
 SQL = {
     jobs.deduplicated_lines: jobs_sql.DEDUPLICATED_LINES,
+    jobs.best_matches: jobs_sql.BEST_MATCHES,
     jobs.benchmark_leaks: jobs_sql.BENCHMARK_LEAKS,
 }
 
@@ -49,7 +40,7 @@ def results_of_nothing(for_every_job, small_dir, tmp_path_factory):
     return for_every_job("results_of_nothing", lambda spark, job: job(spark, str(folder)).collect())
 
 
-@each_job(JOBS)
+@each_job([*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(results_of_nothing, job):
     assert results_of_nothing[job].result() == []
 
@@ -72,6 +63,13 @@ def test_no_python_runs_on_the_executors(spark, small_dir, monkeypatch, job):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_the_command_line_publishes_exactly_the_repeated_passages(spark, small_dir, tmp_path):
+    main(["repeated_passages", small_dir, f"{tmp_path}/out"])
+    rows = [(row["doc_id"], row["text"]) for row in tables_of(small_dir)["documents"].to_pylist()]
+    expected = ((*counts, sha256(kept).hexdigest()) for *counts, kept in by_brute_force(rows, 200))
+    assert in_order(spark.read.parquet(f"{tmp_path}/out").collect()) == in_order(expected)
+
+
 def test_held_out_languages_are_right(spark, medium_dir):
     docs = read_corpus_table(spark, medium_dir, "documents")
     found = jobs.document_languages(spark, medium_dir).join(docs, "doc_id").toPandas()
