@@ -5,6 +5,8 @@ All but the last return the columns they were given, further ones included. An e
 through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from starcast.llm import decontamination, line_dedup, simhash
 from starcast.llm.corpus import held_out, read_corpus_table
 from starcast.llm.jobs import MIXTURE
 from starcast.llm.language_id import LanguageProfiles
+from starcast.session import build_session
+from starcast.sources.outputs import check_replaceable, publish_table
 from starcast.sources.scratch import materialize, release
 
 
@@ -62,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = kept
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and publish the mix as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    args, spark = parser.parse_args(), build_session()
+    check_replaceable(spark, args.output)
+    publish_table(run(spark, args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
