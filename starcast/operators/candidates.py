@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcast.functions.shards import each_shard, shard_count
 from starcast.operators.blocks import Blocks
 from starcast.operators.long_histories import LongHistories, count_partners
-from starcast.operators.skew import lookup
+from starcast.operators.skew import is_small, lookup
 from starcast.session import block_size, hot_key_rows, partitions_for, session_settings
 from starcast.sources.scratch import materialize, materialize_measured
 
@@ -81,7 +81,7 @@ class CandidateRouter:
 
         def in_place(some: DataFrame) -> DataFrame:
             # Tickets in order of arrival leave a ranking only each request's own rows to sort.
-            bundles = self._bundle(some, n_partitions).repartition(n_partitions, "target")
+            bundles = self._bundle_by_target(some, n_partitions)
             arrived = _unbundle(bundles, ticket=F.monotonically_increasing_id())
             return arrived.join(partners, _CORRELATION, "left")
 
@@ -119,6 +119,12 @@ class CandidateRouter:
         crowded = loads.where(F.col("load") > limit).select("target", F.lit(True).alias("crowded"))
         return n_partitions, loads.select("target"), crowded if seen["highest"] > limit else None
 
+    def _bundle_by_target(self, requests: DataFrame, n_partitions: int) -> DataFrame:
+        """Histories that are small enough to broadcast join the requests after they have moved."""
+        if is_small(self._histories.rows):
+            return self._bundle(requests.repartition(n_partitions, "target"))
+        return self._bundle(requests, n_partitions).repartition(n_partitions, "target")
+
     def _bundle(self, requests: DataFrame, n_partitions: int | None = None) -> DataFrame:
         """One row per request and block of its user's history, as three plain arrays."""
         n_blocks = shard_count("n_rated", block_size(self._spark))
