@@ -95,6 +95,12 @@ def test_boosting_stops_after_its_best_round_and_publishes_that(spark, small_dir
     assert held_out_errors(small_dir, published)[0] == pytest.approx(best.holdout_rmse)
 
 
+def test_boosting_from_the_mean_copes_with_a_single_row(spark):
+    table = spark.range(1).selectExpr("id AS b_stars", "4D AS label")
+    model = trees.fit(table, TreeSettings(n_rounds=2, row_share=0.01), ["b_stars"])
+    assert model.predict(table).first().prediction == 4
+
+
 def test_lifetime_averages_matter_most(spark, medium_dir):
     ranked = models.feature_importance(spark, medium_dir, TINY).orderBy("rank_no").collect()
     assert [FEATURES[row.feature_no] for row in ranked] == [row.feature for row in ranked]
