@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.characters import CAPITAL, MARK, SPACE, code_points, folded, kinds
@@ -80,7 +80,7 @@ class LanguageProfiles:
         """
         return docs.where(self._verdict(docs, document_size)["score"] > min_score)
 
-    def _verdict(self, docs: DataFrame, document_size: int):
+    def _verdict(self, docs: DataFrame, document_size: int) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def judge(texts: pa.Array) -> list[tuple[str, float]]:

@@ -17,9 +17,9 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _CONTAINERS = _FURNITURE_TAGS.union(
     "article center details div dl fieldset figure form main ol section table ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _CONTAINERS.union(
-    "address blockquote br caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary td th "
-    "tr".split()
+    _HEADINGS, "address blockquote br caption dd dt figcaption hr li p pre summary td th tr".split()
 )
 _CLOSED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
 # Words in a class, id or role that name page furniture.
@@ -30,6 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "sidebar social sponsor sponsored subscribe".split()
 )
 _INVISIBLE = re.compile(r"display\s*:\s*none")
+_MARKUP = re.compile("<[A-Za-z/!?]")
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass
@@ -48,11 +50,13 @@ class Node:
 def outline(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The containers, parents first, and each text block with the number of its container.
 
-    Character references are decoded, and white space inside a block becomes one blank.
+    Character references are decoded, and white space inside a block becomes one blank. A tag or
+    comment that the page ends in is no text.
     """
     parser = _Parser()
-    parser.feed(html)
-    parser.close()
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    if not _MARKUP.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     _settle_roles(parser.nodes)
     return parser.nodes, parser.blocks
@@ -77,7 +81,9 @@ class _Parser(HTMLParser):
         node, words = self._open[-1][1], _naming_words(attrs) if attrs else []
         if self._n_open["article"]:
             words = [word for word in words if word != "header"]
+        # A heading's id repeats its words, and highlighted code has classes such as "comment".
         is_named = not _FURNITURE_WORDS.isdisjoint(words)
+        is_named = is_named and tag not in _HEADINGS and not self._n_open["pre"]
         if node is None or tag in _NOT_TEXT or _is_hidden(attrs) or is_named and tag not in _BLOCKS:
             node = None
         elif tag in _CONTAINERS or words and tag in _BLOCKS:

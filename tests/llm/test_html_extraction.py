@@ -71,6 +71,9 @@ def test_marked_pages_and_odd_rows(spark):
         ("<form><div class=has-sidebar><h1>title</h1>story<div id=sidebar>x", ["title", "story"]),
         ("<p>story</p><form>Your name</form><div role=navigation>menu</div>", ["story"]),
         ("</div></p>1 < 2 <![if x]><![unknown[y]]>z", ["1 < 2 z"]),
+        ("<h2 id=related-work>a</h2><pre>b <i class=comment># c</i>", ["a", "b # c"]),
+        ('<p>cut short<a href="x', ["cut short"]),
+        pytest.param(f"a&#{'9' * 5000};" + "<!--" * 50_000, ["a\ufffd"], id="endless"),
     ],
 )
 def test_what_the_markup_alone_leaves(html, expected):
