@@ -5,17 +5,20 @@ lie deep inside a repeat, where whole contexts are equal. Only at the edges of r
 fetched and compared window by window, which makes the removed ranges exact to the byte.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import chain, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from starcast.functions.binding import let
+from starcast.functions.shards import shard_count, shard_of
 from starcast.llm.corpus import KEY, attach, text_bytes
 from starcast.llm.ranges import between_runs, merge_ranges, total_length
 from starcast.llm.suffix_index import SuffixIndex
@@ -27,6 +30,9 @@ from starcast.sources.scratch import materialize, release
 # Every step ends in a written table, so its shuffle files need not wait for a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _RANGE = (*KEY, "start", "end")
+_RANGE_SCHEMA = "doc long, version long, start int, end int"
+_SHARD = ("seed", "shard")
+_NAMED_WINDOW = np.dtype([("digest", "S16"), ("doc", "<i8"), ("version", "<i8"), ("start", "<i8")])
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, n_batches: int = 4) -> DataFrame:
@@ -82,12 +88,9 @@ def _repeated_runs(docs: DataFrame, entries: DataFrame, min_bytes: int) -> DataF
     whole = lookup(entries, contexts.where("n_copies > 1").select(identity), identity, "left_semi")
 
     edges = materialize(_edge_texts(docs, contexts), "edges")
-    crowded = F.col("n_contexts") > block_size(docs.sparkSession)
-    by_seed = edges.where(~crowded).repartition("seed").sortWithinPartitions("seed")
-    step = partial(_shared_windows, min_bytes)
-    in_part = map_batches(by_seed, step, "doc long, version long, start int, end int")
-    in_part = in_part.union(_shared_widely(edges.where(crowded), min_bytes))
-    ranges = whole.select(*_RANGE).union(in_part)
+    within = map_batches(_by_shard(edges), partial(_shared_in_shard, min_bytes), _RANGE_SCHEMA)
+    across = _shared_across_shards(edges.where("n_shards > 1"), min_bytes)
+    ranges = whole.select(*_RANGE).union(within).union(across)
     runs = materialize(merge_ranges(ranges), "removed_runs")
     release(contexts, edges)
     return runs
@@ -98,8 +101,10 @@ def _edge_texts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     seeds = contexts.groupBy("seed").agg(
         F.count("*").alias("n_contexts"), F.min("n_copies").alias("fewest")
     )
-    unsettled = seeds.where("n_contexts > 1 AND fewest = 1").drop("fewest")
-    edge = F.struct("seed", "n_contexts", "n_copies", *_RANGE)
+    n_shards = shard_count("n_contexts", block_size(docs.sparkSession)).alias("n_shards")
+    unsettled = seeds.where("n_contexts > 1 AND fewest = 1").select("seed", n_shards)
+    shard = shard_of("n_shards", "context").alias("shard")
+    edge = F.struct("seed", "n_shards", shard, "n_copies", *_RANGE)
     by_document = lookup(contexts, unsettled, ["seed"]).groupBy(*KEY)
     wanted = by_document.agg(F.collect_list(edge).alias("all"))
 
@@ -114,16 +119,17 @@ def _edge_texts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     return attach(docs, wanted, columns, "inner").select(F.inline_outer("edges"))
 
 
-def _shared_windows(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Compare the windows of a seed's contexts, and give the ranges of those that repeat."""
-    for rows, bounds in whole_groups(batches, "seed"):
+def _by_shard(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_SHARD).sortWithinPartitions(*_SHARD)
+
+
+def _shared_in_shard(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Compare the windows of a shard of a seed's contexts, and give the ranges that repeat."""
+    for rows, bounds in whole_groups(batches, *_SHARD):
         texts, is_unique = rows["text"].to_pylist(), rows["n_copies"].to_numpy() == 1
         found = [np.empty((0, 3), int)]
         for first, stop in pairwise(bounds.tolist()):
-            windows = [
-                [text[at : at + min_bytes] for at in range(len(text) - min_bytes + 1)]
-                for text in texts[first:stop]
-            ]
+            windows = [_windows(text, min_bytes) for text in texts[first:stop]]
             counts = Counter(chain.from_iterable(windows))
             for row in first + np.flatnonzero(is_unique[first:stop]):
                 repeated = np.array([1, *map(counts.get, windows[row - first]), 1]) > 1
@@ -135,18 +141,40 @@ def _shared_windows(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield [*keys, offset + starts, offset + stops + min_bytes - 1]
 
 
-def _shared_widely(edges: DataFrame, min_bytes: int) -> DataFrame:
-    """The same for seeds with too many contexts for one task: each window goes by its own hash."""
-    at = F.explode(F.sequence(F.lit(0), F.length("text") - min_bytes))
-    window, start = F.expr(f"substring(text, at + 1, {min_bytes})"), F.col("start") + F.col("at")
-    windows = edges.withColumn("at", at).select(
-        "seed",
-        F.xxhash64(window).alias("window"),
-        "n_copies",
-        *KEY,
-        start.alias("start"),
-        (start + min_bytes).alias("end"),
-    )
-    identity = ["seed", "window"]
-    repeated = windows.groupBy(identity).agg(F.sum("n_copies").alias("n")).where("n > 1")
-    return lookup(windows.where("n_copies = 1"), repeated, identity, "left_semi").select(*_RANGE)
+def _shared_across_shards(edges: DataFrame, min_bytes: int) -> DataFrame:
+    """The windows of a crowded seed that several of its shards have.
+
+    A shard has settled its own repeats, so it names each distinct window once, by a 128-bit digest.
+    The digests are dealt anew to as many shards, in one parcel for each.
+    """
+    schema = "seed long, shard int, parcel binary"
+    parcels = map_batches(_by_shard(edges), partial(_pack_parcels, min_bytes), schema)
+    return map_batches(_by_shard(parcels), partial(_compare_parcels, min_bytes), _RANGE_SCHEMA)
+
+
+def _pack_parcels(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for rows, bounds in whole_groups(batches, *_SHARD):
+        for first, stop in pairwise(bounds.tolist()):
+            edges, parcels = rows[first:stop].to_pylist(), defaultdict(list)
+            places = {
+                xxh3_128_digest(window): (edge["doc"], edge["version"], start)
+                for edge in edges
+                for start, window in enumerate(_windows(edge["text"], min_bytes), edge["start"])
+            }
+            for digest, place in places.items():
+                parcels[crc32(digest) % edges[0]["n_shards"]].append((digest, *place))
+            packed = [np.array(named, _NAMED_WINDOW).tobytes() for named in parcels.values()]
+            yield [[edges[0]["seed"]] * len(packed), list(parcels), packed]
+
+
+def _compare_parcels(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for rows, bounds in whole_groups(batches, *_SHARD):
+        for first, stop in pairwise(bounds.tolist()):
+            named = np.frombuffer(b"".join(rows["parcel"][first:stop].to_pylist()), _NAMED_WINDOW)
+            _, which, counts = np.unique(named["digest"], return_inverse=True, return_counts=True)
+            shared = named[counts[which] > 1]
+            yield [shared["doc"], shared["version"], shared["start"], shared["start"] + min_bytes]
+
+
+def _windows(text: bytes, size: int) -> list[bytes]:
+    return [text[at : at + size] for at in range(len(text) - size + 1)]
