@@ -105,7 +105,7 @@ def _edge_texts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     unsettled = seeds.where("n_contexts > 1 AND fewest = 1").select("seed", n_shards)
     shard = shard_of("n_shards", "context").alias("shard")
     edge = F.struct("seed", "n_shards", shard, "n_copies", *_RANGE)
-    by_document = lookup(contexts, unsettled, ["seed"]).groupBy(*KEY)
+    by_document = lookup(contexts, materialize(unsettled, "seeds"), ["seed"]).groupBy(*KEY)
     wanted = by_document.agg(F.collect_list(edge).alias("all"))
 
     def cut_out(edges: Column, text: Column) -> Column:
