@@ -49,7 +49,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, n_batches: int = 4) ->
     share = F.pmod(F.xxhash64("doc_id"), F.lit(n_batches))
     with session_settings(docs.sparkSession, _FREE_SHUFFLES):
         matches = [index.add(docs.where(share == batch_no)) for batch_no in range(n_batches)]
-        release(*(level.entries for level in index.levels))
+        release(*(level.blocks for level in index.levels))
         result = cut_matches(docs, matches, min_bytes)
     release(*matches)
     return result
@@ -57,10 +57,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, n_batches: int = 4) ->
 
 def cut_matches(docs: DataFrame, matches: Sequence[DataFrame], min_bytes: int) -> DataFrame:
     """``remove_repeats`` from all that ``SuffixIndex.add`` returned for the batches of ``docs``."""
-    entries = reduce(DataFrame.union, matches).distinct()
-    entries = materialize(entries.drop("row", "batch"), "entries")
+    entries = reduce(DataFrame.union, matches)
     runs = _repeated_runs(docs.select("doc_id", "text"), entries, min_bytes)
-    release(entries)
 
     def columns(found: Column) -> dict[str, Column]:
         removed = F.coalesce(found["runs"], F.array())

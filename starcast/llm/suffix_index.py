@@ -5,33 +5,35 @@ Schleimer et al. 2003), so equal windows pick the same suffix wherever they stan
 suffixes are indexed, about one in 80, and no repeated window is missed. An entry's context is the
 stretch of text made of the windows that picked it.
 
-A level is a table of entries in the order of their suffixes' leading bytes. It is split by range,
-and ties by place, so that the suffixes of a very frequent passage spread over many tasks.
+A level is a suffix array in shards, each in the order of its suffixes' leading bytes. A hash of
+those bytes picks the shard, so equal shards of all levels can be scanned and merged by one task.
+Entries that begin alike are reported and reduced to one wherever they meet, first of all in the
+task that read them. So a very frequent passage costs the index no more than a rare one.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from itertools import pairwise
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starcast.llm.corpus import document_key, text_bytes
 from starcast.llm.tasks import map_batches, pieces, run_starts
+from starcast.session import shuffle_partitions
 from starcast.sources.filesystem import Location
 from starcast.sources.scratch import materialize, release
 
-_ENTRY = """
-    prefix binary, context long, start int, end int, doc long, version long, row long, batch int
-"""
-# A level counts as equal in size to a smaller one up to this ratio.
-_EQUAL_SIZE = 1.5
+# Entries travel and rest in packed blocks. A block holds either matches or a part of an array.
+_BLOCK = "shard int, is_match boolean, entries binary"
+_MATCH = "seed long, context long, start int, end int, doc long, version long"
+_ENTRIES_PER_BLOCK = 1 << 14
 _WINDOWS_AT_ONCE = 1 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
@@ -39,41 +41,51 @@ _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 @dataclass(frozen=True)
 class Level:
-    """One suffix array. ``name`` is its folder once it has been saved."""
+    """The suffix array of ``n_batches`` batches. ``name`` is its folder once it has been saved."""
 
-    entries: DataFrame
-    size: int
+    blocks: DataFrame
+    n_batches: int
     name: str | None = None
 
+    @property
+    def array(self) -> DataFrame:
+        return self.blocks.where("NOT is_match")
+
 
 @dataclass
 class SuffixIndex:
-    """Levels of geometrically falling size, so that an entry is merged only log n times."""
+    """Levels of 1, 2, 4, ... batches, so that an entry is merged only log n times.
+
+    The index is about as large as its texts, and a task holds one of its ``n_shards``. By default
+    they are as many as the shuffle partitions of the session that adds the first batch.
+    """
 
     min_bytes: int = 200
-    n_batches: int = 0
+    n_shards: int | None = None
     levels: list[Level] = field(default_factory=list)
 
     def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch, and return the entries, new or old, for which it brought a likely match.
+        """Index a batch, and return the entries, new or old, for which it brought the first match.
 
         Entries match if their suffixes begin alike; ``seed`` is a hash of that beginning. Over all
-        batches, every entry with a repeated window is returned at least once. Some without are too.
+        batches, every entry that has a match is returned exactly once.
         """
-        self.n_batches += 1
-        rows = docs.select(
-            *document_key(),
-            F.monotonically_increasing_id().alias("row"),
-            F.lit(self.n_batches).alias("batch"),
-            text_bytes().alias("text"),
-        )
-        suffixes = map_batches(rows, partial(_entries, self.min_bytes), _ENTRY)
-        carried = [_sorted_level(materialize(suffixes, "suffixes"))]
-        while self.levels and self.levels[-1].size <= _EQUAL_SIZE * sum(c.size for c in carried):
-            carried.append(self.levels.pop())
-        arrays = [level.entries for level in carried]
-        self.levels.append(_sorted_level(*arrays) if len(arrays) > 1 else carried[0])
-        return self._merge_scan()
+        self.n_shards = self.n_shards or shuffle_partitions(docs.sparkSession)
+        n_batches, n_merged = 1, 0
+        while n_merged < len(self.levels) and self.levels[-1 - n_merged].n_batches == n_batches:
+            n_batches, n_merged = 2 * n_batches, n_merged + 1
+
+        texts = docs.select(*document_key(), text_bytes().alias("text"))
+        runs = map_batches(texts, partial(_sort_suffixes, self.min_bytes, self.n_shards), _BLOCK)
+        by_age = [runs, *(level.array for level in reversed(self.levels))]
+        aged = (blocks.withColumn("age", F.lit(age)) for age, blocks in enumerate(by_age))
+        shards = reduce(DataFrame.union, aged).repartitionById(self.n_shards, "shard")
+        scanned = map_batches(shards, partial(_merge_scan, self.min_bytes, n_merged), _BLOCK)
+        scanned = materialize(scanned, "suffix_level", "zstd")
+        release(*(self.levels.pop().blocks for _ in range(n_merged)))
+        self.levels.append(Level(scanned, n_batches))
+        matches = map_batches(scanned.where("is_match"), partial(_as_rows, self.min_bytes), _MATCH)
+        return materialize(matches, "matches")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the levels that ``path`` lacks, then one small file that makes them current."""
@@ -81,10 +93,10 @@ class SuffixIndex:
         for no, level in enumerate(self.levels):
             if level.name not in folder.names():
                 name = f"level-{uuid4().hex}"
-                _in_order(level.entries).write.parquet(str(folder / name), compression="zstd")
+                level.array.write.parquet(str(folder / name), compression="zstd")
                 self.levels[no] = replace(level, name=name)
-        levels = {level.name: level.size for level in self.levels}
-        state = {"min_bytes": self.min_bytes, "n_batches": self.n_batches, "levels": levels}
+        levels = {level.name: level.n_batches for level in self.levels}
+        state = {"min_bytes": self.min_bytes, "n_shards": self.n_shards, "levels": levels}
         (folder / "states" / f"{len((folder / 'states').names()):09}.json").create_json(state)
 
     @classmethod
@@ -93,56 +105,90 @@ class SuffixIndex:
         states = Location(spark, path) / "states"
         state = (states / max(n for n in states.names() if n.endswith(".json"))).read_json()
         levels = [
-            Level(spark.read.schema(_ENTRY).parquet(f"{path}/{name}"), size, name)
-            for name, size in state["levels"].items()
+            Level(spark.read.schema(_BLOCK).parquet(f"{path}/{name}"), n_batches, name)
+            for name, n_batches in state["levels"].items()
         ]
-        return cls(state["min_bytes"], state["n_batches"], levels)
+        return cls(state["min_bytes"], state["n_shards"], levels)
 
-    def _merge_scan(self) -> DataFrame:
-        """Read all levels as one sorted stream, in which matches are neighbours."""
-        if len(self.levels) == 1:
-            stream = self.levels[0].entries.withColumn("place", F.col("_metadata.row_index"))
-        else:
-            merged = _in_order(*(level.entries for level in self.levels))
-            stream = merged.withColumn("place", F.monotonically_increasing_id())
-        matches = map_batches(stream, partial(_new_matches, self.n_batches), _ENTRY)
-        seeded = matches.withColumn("seed", F.xxhash64("prefix")).drop("prefix")
-        return materialize(seeded, "matches")
+
+def _sort_suffixes(min_bytes: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """A suffix array of each Arrow batch of texts, cut into the shards."""
+    layout = _layout(min_bytes)
+
+    def entries_of(rows: pa.RecordBatch) -> np.ndarray:
+        keyed = zip(*(column.to_pylist() for column in rows.columns))
+        found = [(*e, *key, False) for *key, text in keyed for e in _text_entries(text, min_bytes)]
+        return np.array(found, layout)
+
+    for batch in batches:
+        array, matches = _merge([entries_of(batch[piece]) for piece in pieces(batch["text"])])
+        shards = _seeds(array) % n_shards
+        order = np.argsort(shards, kind="stable")
+        for start, end in pairwise([*run_starts(shards[order]), len(order)]):
+            yield from _blocks(shards[order[start]], False, array[order[start:end]])
+        if len(matches):
+            # Matches only pass through the scan, by whichever shard.
+            yield from _blocks(matches["doc"][0] % n_shards, True, matches)
+
+
+def _merge_scan(min_bytes: int, n_merged: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    """Scan a shard of the new array against all levels, and merge it with the ``n_merged`` last."""
+    matches, parts, shard = [], {0: [np.empty(0, _layout(min_bytes))]}, 0
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        shard, entries = block["shard"], np.frombuffer(block["entries"], _layout(min_bytes))
+        (matches if block["is_match"] else parts.setdefault(block["age"], [])).append(entries)
+    new, among_new = _merge(parts.pop(0))
+    to_merge, is_known = [new], np.zeros(len(new), bool)
+    for age in sorted(parts):
+        old = np.concatenate(sorted(parts.pop(age), key=lambda part: part["prefix"][0]))
+        place = np.minimum(old["prefix"].searchsorted(new["prefix"]), len(old) - 1)
+        # What a younger level has too was reported when that level came in.
+        is_hit = (old["prefix"][place] == new["prefix"]) & ~is_known
+        matches += [hits[~hits["reported"]] for hits in (old[place[is_hit]], new[is_hit])]
+        new["reported"] |= is_hit
+        is_known |= is_hit
+        if age <= n_merged:
+            to_merge.append(old)
+    yield from _blocks(shard, False, _merge(to_merge)[0])
+    yield from _blocks(shard, True, np.concatenate([among_new, *matches]))
+
+
+def _merge(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One sorted array with the first entry of each prefix, and the matches not yet reported."""
+    entries = np.concatenate(runs)
+    entries = entries[np.argsort(entries["prefix"], kind="stable")]
+    starts = run_starts(entries["prefix"])
+    sizes = np.diff(starts, append=len(entries))
+    array = entries[starts]
+    array["reported"] |= sizes > 1
+    return array, entries[np.repeat(sizes > 1, sizes) & ~entries["reported"]]
+
+
+def _blocks(shard: int, is_match: bool, entries: np.ndarray) -> Iterator[list]:
+    for start in range(0, len(entries), _ENTRIES_PER_BLOCK):
+        yield [[shard], [is_match], [entries[start : start + _ENTRIES_PER_BLOCK].tobytes()]]
 
 
-def _in_order(*tables: DataFrame) -> DataFrame:
-    entries = reduce(DataFrame.union, tables)
-    return entries.repartitionByRange("prefix", "row").sortWithinPartitions("prefix")
+def _as_rows(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for block in (block for batch in batches for block in batch["entries"]):
+        entries = np.frombuffer(block.as_buffer(), _layout(min_bytes))
+        yield [_seeds(entries), *(entries[name].copy() for name in entries.dtype.names[1:-1])]
 
 
-def _sorted_level(*tables: DataFrame) -> Level:
-    """Merge tables of entries into one level, and release them."""
-    entries = materialize(_in_order(*tables), "suffix_level", "zstd")
-    release(*tables)
-    return Level(entries, entries.count())
+def _seeds(entries: np.ndarray) -> np.ndarray:
+    hashes = map(xxh3_64_intdigest, entries["prefix"].tolist())
+    return np.fromiter(hashes, np.uint64).view(np.int64)
 
 
-def _new_matches(batch_no: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for rows in batches:
-        prefixes, is_new = rows["prefix"], rows["batch"].to_numpy() == batch_no
-        differs = pc.not_equal(prefixes[1:], prefixes[:-1]).to_numpy(zero_copy_only=False)
-        run = np.cumsum(np.append(0, differs))
-        n_all, n_new = np.bincount(run), np.bincount(run, is_new)
-        # Two old entries in one run have matched each other before.
-        found = ((n_all > 1) & (n_new > 0))[run] & (is_new | (n_all - n_new == 1)[run])
-        # Where the stream is cut, a run may go on elsewhere.
-        cuts = np.flatnonzero(np.diff(rows["place"].to_numpy()) != 1)
-        found |= np.isin(run, run[np.r_[0, cuts, cuts + 1, -1]])
-        yield rows.filter(pa.array(found)).drop_columns("place").columns
+def _layout(min_bytes: int) -> np.dtype:
+    names = ["prefix", "context", "start", "end", "doc", "version", "reported"]
+    formats = [f"S{_depth(min_bytes)}", "<i8", "<i4", "<i4", "<i8", "<i8", "?"]
+    return np.dtype({"names": names, "formats": formats})
 
 
-def _entries(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
-        found = [_text_entries(text, min_bytes) for text in rows["text"].to_pylist()]
-        if any(found):
-            owners = np.repeat(np.arange(len(rows)), list(map(len, found)))
-            columns = zip(*(entry for entries in found for entry in entries))
-            yield [*columns, *rows.drop_columns("text").take(owners).columns]
+def _depth(min_bytes: int) -> int:
+    """By how many leading bytes suffixes are sorted."""
+    return max(min_bytes // 5, 1)
 
 
 def _text_entries(text: bytes, min_bytes: int) -> list[tuple]:
@@ -151,7 +197,7 @@ def _text_entries(text: bytes, min_bytes: int) -> list[tuple]:
     A periodic text has an anchor in every period. Consecutive contexts that the text has had twice
     before are repeats for certain, and share one entry.
     """
-    depth = max(min_bytes // 5, 1)
+    depth = _depth(min_bytes)
     entries, seen, in_repeats = [], Counter(), False
     for anchor, start, end in _anchors(text, min_bytes, depth):
         context = xxh3_64_intdigest(text[start:end]) - 2**63

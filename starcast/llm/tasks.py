@@ -76,9 +76,11 @@ def pieces(texts: pa.Array, n_bytes: int = PIECE_BYTES) -> Iterator[slice]:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The first row and every row that differs from the one before it."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.flatnonzero(differs)
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
+    return differs.nonzero()[0]
 
 
 def whole_groups(

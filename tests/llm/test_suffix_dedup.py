@@ -43,15 +43,15 @@ def test_production_settings_on_copies_passages_and_odd_rows(spark, as_if_huge,
 
 def test_a_saved_index_takes_more_batches_and_merges_equal_levels(spark, tmp_path):
     rng = random.Random(3)
-    rows = [(no, "".join(rng.choices("ab", [3, 1], k=150))) for no in range(50)]
+    rows = [(no, "".join(rng.choices("ab", [3, 1], k=150))) for no in range(56)]
     index, matches, n_levels = SuffixIndex(min_bytes=20), [], []
-    for batch_no in range(5):
-        matches.append(index.add(documents(spark, rows[batch_no::5])))
+    for batch_no in range(7):
+        matches.append(index.add(documents(spark, rows[batch_no::7])))
         n_levels.append(len(index.levels))
         if batch_no in (1, 2):
             index.save(spark, str(tmp_path))
             index = SuffixIndex.load(spark, str(tmp_path))
-    assert n_levels == [1, 1, 2, 1, 2]
+    assert n_levels == [1, 1, 2, 1, 2, 2, 3]
     assert len(list(tmp_path.glob("level-*"))) == 2
     result = cut_matches(documents(spark, rows), matches, 20).collect()
     assert summary(result) == in_order(by_brute_force(rows, 20))
