@@ -114,7 +114,7 @@ def _edge_texts(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     def columns(found: Column) -> dict[str, Column]:
         return {"edges": let(text_bytes(), partial(cut_out, found["all"]))}
 
-    return attach(docs, wanted, columns, "inner").select(F.inline_outer("edges"))
+    return attach(docs, wanted, columns, "inner").select(F.inline_outer("edges")).distinct()
 
 
 def _by_shard(rows: DataFrame) -> DataFrame:
