@@ -58,8 +58,10 @@ def attach(
     content: Sequence[str] = ("text",),
 ) -> DataFrame:
     """Join ``results``, one row per ``KEY``, and set the ``columns`` made from a result row."""
-    name = private_name()
+    name, own = private_name(), [private_name() for _ in KEY]
     found = F.col(name)
-    same_key = [value == found[field] for field, value in zip(KEY, document_key(content))]
-    joined = docs.join(results.select(F.struct("*").alias(name)), same_key, how)
-    return joined.withColumns(columns(found)).drop(name)
+    # With the key in columns of its own, the content is shuffled only if it is needed afterwards.
+    keyed = docs.withColumns(dict(zip(own, document_key(content))))
+    same_key = [F.col(column) == found[field] for column, field in zip(own, KEY)]
+    joined = keyed.join(results.select(F.struct("*").alias(name)), same_key, how)
+    return joined.withColumns(columns(found)).drop(name, *own)

@@ -58,11 +58,15 @@ def drop_near_duplicates(
     """
     _, classes = _classes(docs, shingle_words, max_distance)
     firsts = classes.groupBy("root").agg(F.min("first").alias("first")).select("first.*")
-    kept = attach(docs, materialize(firsts, "kept"), lambda _: {}, "left_semi")
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
-    repeats = Window.partitionBy(*document_key()).orderBy(F.struct(*others).cast("string"))
     place = private_name()
-    return kept.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1).drop(place)
+
+    def number_repeats(key: Column) -> dict[str, Column]:
+        repeats = Window.partitionBy(*(key[field] for field in KEY))
+        return {place: F.row_number().over(repeats.orderBy(F.struct(*others).cast("string")))}
+
+    kept = attach(docs, materialize(firsts, "kept"), number_repeats, "inner")
+    return kept.where(F.col(place) == 1).drop(place)
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
