@@ -8,6 +8,7 @@ different shards comparable: the best ``k`` of their best ``k`` are the best ``k
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
@@ -134,35 +135,45 @@ def _index(shard_postings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[l
         size += len(part.counts) + len(part.ids)
         if size >= shard_postings:
             yield _shard(parts)
-            parts, size = [], 0
+            size = 0
     if parts:
         yield _shard(parts)
 
 
 def _shard(parts: list[_Counted]) -> list:
     """One row of ``_SHARD``. Documents are numbered by length, which tightens the block maxima."""
-    ids, vocabularies, row_nos, term_nos, counts = zip(*parts)
-
-    def end_to_end(numbers: tuple, numbered: tuple) -> np.ndarray:
-        offsets = np.cumsum([0, *map(len, numbered)], dtype=np.int32)
-        return np.concatenate([some + offset for some, offset in zip(numbers, offsets)])
-
-    terms = pa.concat_arrays(vocabularies).dictionary_encode()
-    term_no = terms.indices.to_numpy()[end_to_end(term_nos, vocabularies)]
-    row_no, ids, counts = end_to_end(row_nos, ids), pa.concat_arrays(ids), np.concatenate(counts)
-    lengths = np.bincount(row_no, counts, len(ids)).astype(np.int64)
+    ids, terms, doc_no, term_no, counts = _take_all(parts)
+    pa.default_memory_pool().release_unused()
+    lengths = np.zeros(len(ids), np.int32)
+    np.add.at(lengths, doc_no, counts)
     by_length = np.argsort(lengths)
-    doc_no = np.argsort(by_length).astype(np.int32)[row_no]
+    doc_no = np.argsort(by_length).astype(np.int32)[doc_no]
     order = np.argsort(term_no.astype(np.int64) * len(ids) + doc_no)
-    arrays = (ids.take(by_length), lengths[by_length], terms.dictionary, np.bincount(term_no))
+    arrays = (ids.take(by_length), lengths[by_length], terms, np.bincount(term_no))
     return [
         [len(ids)],
         [lengths.sum()],
         *(pa.ListArray.from_arrays([0, len(values)], values) for values in arrays),
-        *([values[order].astype("<i4").tobytes()] for values in (doc_no, counts)),
+        *([np.asarray(values[order], "<i4").tobytes()] for values in (doc_no, counts)),
     ]
 
 
+def _take_all(parts: list[_Counted]) -> _Counted:
+    """The parts as one, with one vocabulary. The list is emptied, to free them."""
+    ids, vocabularies, row_nos, term_nos, counts = zip(*parts)
+    parts.clear()
+
+    def end_to_end(numbers: tuple, numbered: tuple) -> np.ndarray:
+        for some, offset in zip(numbers, accumulate(map(len, numbered), initial=0)):
+            some += offset
+        return np.concatenate(numbers)
+
+    terms = pa.concat_arrays(vocabularies).dictionary_encode()
+    term_no = terms.indices.to_numpy()[end_to_end(term_nos, vocabularies)]
+    row_no, counts = end_to_end(row_nos, ids), np.concatenate(counts)
+    return _Counted(pa.concat_arrays(ids), terms.dictionary, row_no, term_no, counts)
+
+
 def _search(
     k: int, k1: float, b: float, mean_length: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
