@@ -5,6 +5,7 @@ its shard. Document frequencies and lengths are summed over all shards, which ma
 different shards comparable: the best ``k`` of their best ``k`` are the best ``k`` of the corpus.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,10 +28,14 @@ from starcast.operators.skew import lookup
 from starcast.sources.outputs import publish
 from starcast.sources.scratch import materialize, materialize_measured, release
 
-# A row is a shard. Its postings are 32-bit integers, list after list in the order of ``terms``.
+# A row is a shard, or a block of queries. Its ``terms`` are joined by blanks, and its binary
+# columns are 32-bit integers: the sizes of the lists, and the lists end to end.
 _SHARD = """
-    n_docs long, n_words long, doc_ids array<long>, lengths array<long>,
-    terms array<string>, sizes array<long>, docs binary, counts binary
+    n_docs long, n_words long, doc_ids array<long>, lengths binary,
+    terms string, sizes binary, docs binary, counts binary
+"""
+_QUERY_BLOCK = """
+    query_ids array<long>, asked_terms string, idfs array<double>, asked_sizes binary, asked binary
 """
 # A term's score is rounded up to a multiple of this, so equal documents tie in whichever shard.
 _SCORE_UNIT = 2.0**-32
@@ -97,18 +102,20 @@ class SearchIndex:
         return best.select("query_id", "rank_no", "doc_id", "score")
 
     def _query_blocks(self, queries: DataFrame, n_docs: int, block_terms: int) -> DataFrame:
-        """One row per block, whose ``asked`` lists each query's words with their global weights."""
+        """Rows of ``_QUERY_BLOCK``: each query's known words, with their global weights."""
         rows = queries.select(F.col("query_id").cast("long"), text_bytes()).toDF("id", "text")
         asked = map_batches(rows, _query_terms, "query_id long, term string").distinct()
         asked, seen = materialize_measured(asked, "query_terms", n_terms=F.count("*"))
-        sizes = self.shards.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")
+        vocabularies = self.shards.where("n_words > 0").select("terms", "sizes")
+        sizes = map_batches(vocabularies, _list_sizes, "term string, size long")
         idf = F.log1p((n_docs - F.sum("size") + 0.5) / (F.sum("size") + 0.5))
         weighted = lookup(asked, sizes.groupBy("term").agg(idf.alias("idf")), ["term"])
 
         n_blocks = max(ceil(seen["n_terms"] / block_terms), 1)
         dealt = weighted.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
         entries = F.collect_list(F.struct("query_id", "term", "idf")).alias("asked")
-        blocks = materialize(dealt.groupBy("block").agg(entries).drop("block"), "query_blocks")
+        packed = map_batches(dealt.groupBy("block").agg(entries), _pack_queries, _QUERY_BLOCK)
+        blocks = materialize(packed, "query_blocks")
         release(asked)
         return blocks
 
@@ -129,13 +136,15 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
 
 
 def _index(shard_postings: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    parts, size = [], 0
+    """A full shard waits for a quarter of another, so that no task ends on a tiny one."""
+    parts, ends = [], [0]
     for part in _count_words(batches, n_bytes=shard_postings):
         parts.append(part)
-        size += len(part.counts) + len(part.ids)
-        if size >= shard_postings:
-            yield _shard(parts)
-            size = 0
+        ends.append(ends[-1] + len(part.counts) + len(part.ids))
+        if ends[-1] - ends[0] >= 1.25 * shard_postings:
+            n_parts = bisect_left(ends, ends[0] + shard_postings)
+            full, parts, ends = parts[:n_parts], parts[n_parts:], ends[n_parts:]
+            yield _shard(full)
     if parts:
         yield _shard(parts)
 
@@ -149,13 +158,9 @@ def _shard(parts: list[_Counted]) -> list:
     by_length = np.argsort(lengths)
     doc_no = np.argsort(by_length).astype(np.int32)[doc_no]
     order = np.argsort(term_no.astype(np.int64) * len(ids) + doc_no)
-    arrays = (ids.take(by_length), lengths[by_length], terms, np.bincount(term_no))
-    return [
-        [len(ids)],
-        [lengths.sum()],
-        *(pa.ListArray.from_arrays([0, len(values)], values) for values in arrays),
-        *([np.asarray(values[order], "<i4").tobytes()] for values in (doc_no, counts)),
-    ]
+    documents = len(ids), lengths.sum(), ids.take(by_length).to_pylist(), _pack(lengths[by_length])
+    lists = _pack(np.bincount(term_no)), _pack(doc_no[order]), _pack(counts[order])
+    return [[value] for value in (*documents, _joined(terms), *lists)]
 
 
 def _take_all(parts: list[_Counted]) -> _Counted:
@@ -174,31 +179,66 @@ def _take_all(parts: list[_Counted]) -> _Counted:
     return _Counted(pa.concat_arrays(ids), terms.dictionary, row_no, term_no, counts)
 
 
+def _list_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for shard in _rows(batches):
+        yield [_split(shard["terms"]), shard["sizes"]]
+
+
+def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for block in (block for batch in batches for block in batch["asked"]):
+        query_ids, terms, idfs = block.values.flatten()
+        queries, terms = query_ids.dictionary_encode("encode"), terms.dictionary_encode()
+        query_no, term_no = queries.indices.to_numpy(), terms.indices.to_numpy()
+        weights = np.empty(len(terms.dictionary))
+        weights[term_no] = idfs.to_numpy()
+        lists = _pack(np.bincount(query_no)), _pack(term_no[np.argsort(query_no)])
+        row = queries.dictionary.to_pylist(), _joined(terms.dictionary), weights, *lists
+        yield [[value] for value in row]
+
+
 def _search(
     k: int, k1: float, b: float, mean_length: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list]:
-    """The hits of each block of queries in each shard."""
-    for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-        names = ("asked", "doc_ids", "lengths", "terms", "sizes")
-        asked, doc_ids, lengths, terms, sizes = (batch[name][row].values for name in names)
-        docs, counts = (np.frombuffer(batch[n][row].as_buffer(), "<i4") for n in ("docs", "counts"))
-        asked = pa.Table.from_struct_array(asked)
-        term_no = pc.index_in(asked["term"], terms)
-        asked = asked.append_column("term_no", term_no).filter(term_no.is_valid())
-        if not len(asked):
+    """The hits of each block of queries in each shard. Only the lists asked for are scored."""
+    for row in _rows(batches):
+        asked_as = pc.index_in(_split(row["terms"]), _split(row["asked_terms"]))
+        is_asked = asked_as.is_valid().to_numpy(zero_copy_only=False)
+        if not is_asked.any():
             continue
-
-        weights = np.zeros(len(terms))
-        weights[asked["term_no"].to_numpy()] = asked["idf"].to_numpy() * (k1 + 1) / _SCORE_UNIT
-        damping = k1 * (1 - b + b * lengths.to_numpy() / mean_length)
-        scores = np.ceil(counts / (counts + damping[docs]) * np.repeat(weights, sizes.to_numpy()))
-        lists = PostingLists(sizes.to_numpy(), docs, scores, pc.rank(doc_ids).to_numpy())
-
-        queries = asked.group_by("query_id", use_threads=False).aggregate([("term_no", "list")])
-        hits = [lists.top(some.values.to_numpy(), k) for some in queries["term_no_list"]]
-        asker = np.repeat(np.arange(len(hits)), [len(found.docs) for found in hits])
+        asked_as, sizes = asked_as.drop_null().to_numpy(), row["sizes"][is_asked]
+        docs, counts = (row[name][np.repeat(is_asked, row["sizes"])] for name in ("docs", "counts"))
+        weights = np.array(row["idfs"])[asked_as] * (k1 + 1) / _SCORE_UNIT
+        damping = k1 * (1 - b + b * row["lengths"] / mean_length)
+        scores = np.ceil(counts / (counts + damping[docs]) * np.repeat(weights, sizes))
+        query_ids, doc_ids = (pa.array(row[name], pa.int64()) for name in ("query_ids", "doc_ids"))
+        lists = PostingLists(sizes, docs, scores, pc.rank(doc_ids).to_numpy())
+
+        list_no = np.full(len(row["idfs"]), -1)
+        list_no[asked_as] = np.arange(len(sizes))
+        queries = np.split(list_no[row["asked"]], np.cumsum(row["asked_sizes"])[:-1])
+        hits = [lists.top(terms[terms >= 0], k) for terms in queries]
         yield [
-            queries["query_id"].combine_chunks().take(asker),
+            query_ids.take(np.repeat(np.arange(len(hits)), [len(found.docs) for found in hits])),
             doc_ids.take(np.concatenate([found.docs for found in hits])),
             np.concatenate([found.scores for found in hits]) * _SCORE_UNIT,
         ]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, with its binary columns unpacked."""
+    for batch in batches:
+        for no in range(len(batch)):
+            (row,) = batch[no : no + 1].to_pylist()
+            yield row | {n: np.frombuffer(v, "<i4") for n, v in row.items() if isinstance(v, bytes)}
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return np.asarray(numbers, "<i4").tobytes()
+
+
+def _joined(terms: pa.Array) -> str:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(terms)], terms), " ")[0].as_py()
+
+
+def _split(terms: str) -> pa.Array:
+    return pc.ascii_split_whitespace(pa.array([terms])).flatten()
