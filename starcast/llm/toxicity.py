@@ -5,6 +5,7 @@ punctuation and obfuscated spelling. The lexicon is learned from the labels, in
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -12,14 +13,15 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.shards import uniform
+from starcast.functions.shards import shard_of
 from starcast.llm.boosting import Boosting, Forest, bounded_sample
 from starcast.llm.corpus import private_name, text_bytes
 from starcast.llm.tasks import text_function
-from starcast.llm.toxicity_features import Lexicon
+from starcast.llm.toxicity_features import Lexicon, passage_sketches
+from starcast.session import concurrently
 from starcast.sources.scratch import materialize, release
 
-_CALIBRATION_SHARE = 0.25
+_CALIBRATION_FOLDS = 2
 
 
 @dataclass(frozen=True)
@@ -41,26 +43,25 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from the texts of at most ``max_labelled`` ids of ``labels``: ``doc_id, toxic``.
 
-        Labels with a null are left out, and an id with both labels counts as toxic. A quarter of
-        the examples is kept from the trees to calibrate them. If it lacks a class, the trees' own
-        probabilities stand. Without labels, every score is 0.
+        Labels with a null are left out, and an id with both labels counts as toxic. Copies and near
+        copies with one label are one example. The calibration is cross-fitted: each example is
+        scored for it by trees that have not seen that example. Labels of one class give that class
+        for everything, and without labels every score is 0.
         """
         complete = labels.select("doc_id", F.col("toxic").cast("boolean").cast("int")).dropna()
         known = complete.groupBy("doc_id").agg(F.max("toxic").alias("label"))
         known = bounded_sample(known, max_labelled)
-        texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(known), "doc_id")
-        toxic_share = known.agg(F.avg("label")).first()[0] or 0.0
+        all_texts = docs.select("doc_id", text_bytes().alias("text"))
+        originals = _originals(all_texts.join(F.broadcast(known), "doc_id"))
+        texts = all_texts.join(F.broadcast(originals), "doc_id")
+        toxic_share = originals.agg(F.avg("label")).first()[0] or 0.0
         lexicon = Lexicon.learn(texts, toxic_share, lexicon_size)
         lexicon = docs.sparkSession.sparkContext.broadcast(lexicon)
 
         described = texts.withColumn("features", _features(texts, lexicon, F.col("label")))
         examples = materialize(described.drop("text"), "toxicity_examples")
-        set_aside = uniform("doc_id", F.lit("calibration")) < _CALIBRATION_SHARE
-        forest = boosting.fit(examples.where(~set_aside))
-        raw = examples.where(set_aside).select("label", forest.probability("features").alias("raw"))
-        has_both = raw.agg(F.min("label") < F.max("label")).first()[0]
-        calibration = IsotonicRegression(featuresCol="raw").fit(raw) if has_both else None
-        release(known, examples)
+        forest, calibration = _calibrated_forest(examples, boosting)
+        release(known, originals, examples)
         return cls(lexicon, forest, calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -79,6 +80,38 @@ class ToxicityModel:
         return scored.withColumn("score", F.col(calibrated)).drop(features, raw, calibrated)
 
 
+def _calibrated_forest(
+    examples: DataFrame, boosting: Boosting
+) -> tuple[Forest, IsotonicRegressionModel | None]:
+    """Trees from all examples, and a calibration if each fold has both classes to teach."""
+    fold = shard_of(F.lit(_CALIBRATION_FOLDS), "doc_id", F.lit("calibration"))
+    if examples.select(fold, "label").distinct().count() < 2 * _CALIBRATION_FOLDS:
+        return boosting.fit(examples), None
+    parts = [examples, *(examples.where(fold != no) for no in range(_CALIBRATION_FOLDS))]
+    forest, *blind = concurrently(examples.sparkSession, *(partial(boosting.fit, p) for p in parts))
+    unseen = (F.when(fold == no, trees.probability("features")) for no, trees in enumerate(blind))
+    raw = examples.select("label", F.coalesce(*unseen).alias("raw"))
+    return forest, IsotonicRegression(featuresCol="raw").fit(raw)
+
+
+def _originals(labelled: DataFrame) -> DataFrame:
+    """``doc_id, label`` of the texts whose passages are mostly new among lower ids of their label.
+
+    If copies voted, every word of a much-copied toxic text would pass for an insult, and leaving a
+    text out of its own features would leave its copies in.
+    """
+    sketch = text_function(labelled.sparkSession, passage_sketches, "array<long>")
+    held = labelled.select("doc_id", "label", F.explode_outer(sketch("text")).alias("passage"))
+    held = materialize(held.distinct(), "passages")
+    firsts = held.groupBy("label", "passage").agg(F.min("doc_id").alias("doc_id"))
+    n_new = firsts.groupBy("doc_id").agg(F.count("*").alias("n_new"))
+    counted = held.groupBy("doc_id", "label").count().join(n_new, "doc_id")
+    mostly_new = counted.where("2 * n_new > count").select("doc_id", "label")
+    originals = materialize(mostly_new, "originals")
+    release(held)
+    return originals
+
+
 def _features(docs: DataFrame, lexicon: Broadcast, own_label: Column) -> Column:
     def describe(texts: pa.Array, own_labels: pa.Array) -> list:
         return lexicon.value.features(texts, own_labels)

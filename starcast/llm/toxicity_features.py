@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.characters import CAPITAL, PUNCTUATION, Words, code_points, kinds, split_words
-from starcast.llm.tasks import map_batches, pieces
+from starcast.llm.tasks import map_batches, pieces, run_starts
 
 # Insults that count even if no labelled text has them: English, German, French and Spanish.
 INSULTS = """
@@ -29,11 +29,14 @@ SECOND_PERSON = """
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "@": "a", "$": "s", "!": "i"}
 _PLAIN = np.array([ord((_LOOK_ALIKES | {"*": "*"}).get(chr(c), "\0")) for c in range(128)], "u4")
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 _WEAK, _FAIR, _STRONG = 0.2, 0.4, 0.6
 _CONFIDENCE_Z = 1.96
 _NEAR_WORDS = 5
 _BURST_WORDS = 50
+_PASSAGE_BYTES = 24
+_SKETCH_SIZE = 9
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,21 @@ class Lexicon:
         return np.maximum(learned, _among(vocabulary, INSULTS)[:, None])
 
 
+def passage_sketches(texts: pa.Array) -> list[np.ndarray]:
+    """The lowest hashes of each text's passages, at least one. Near copies share most of them."""
+
+    def sketch(text: bytes) -> np.ndarray:
+        padded = text.lower().ljust(_PASSAGE_BYTES)
+        hashes = np.zeros(len(padded) - _PASSAGE_BYTES + 1, np.uint64)
+        for offset in range(0, _PASSAGE_BYTES, hashes.itemsize):
+            part = np.ndarray(len(hashes), "<u8", padded, offset, strides=1)
+            hashes = (hashes ^ hashes >> 32 ^ part) * _MULTIPLIER
+        hashes = np.sort(hashes.view(np.int64))
+        return hashes[run_starts(hashes)[:_SKETCH_SIZE]]
+
+    return list(map(sketch, texts.to_pylist()))
+
+
 def _strength(toxic, n_texts, toxic_share: float):
     """How far the Wilson lower bound of a term's toxic share lies above that of all texts.
 
@@ -140,12 +158,18 @@ def _word_features(words: Words, strength: np.ndarray, n_texts: int) -> Iterator
     n_words = np.maximum(count(slice(None)), 1)
     for tier in (_WEAK, _FAIR, _STRONG):
         yield count(strength >= tier) / n_words
-    hits = np.flatnonzero(strength >= _FAIR)
-    yield count(hits)
-    yield highest(hits, strength[hits])
+
+    # A doubtful word that is said fifty times is no more evidence than if it is said once.
+    listed = np.flatnonzero(strength >= _WEAK)
+    _, first = np.unique(words.term_no[listed] * n_texts + words.text_no[listed], return_index=True)
+    distinct = listed[first]
+    yield count(distinct[strength[distinct] >= _FAIR])
+    yield np.bincount(words.text_no[distinct], strength[distinct] ** 2, n_texts)
+    yield highest(distinct, strength[distinct])
 
     # Texts are set so far apart that no window reaches from one into the next.
     place = np.arange(len(strength)) + words.text_no * _BURST_WORDS
+    hits = np.flatnonzero(strength >= _FAIR)
     yield highest(hits, _within(place[hits], place[hits], _BURST_WORDS // 2))
     you = np.flatnonzero(_among(words.vocabulary, SECOND_PERSON)[words.term_no])
     yield count(you) / n_words

@@ -60,3 +60,18 @@ def test_listed_insults_count_in_disguise_and_odd_texts_get_a_score(spark, model
 def test_without_labels_every_score_is_zero(spark):
     untaught = ToxicityModel.fit(documents(spark, [(1, "text")]), small_table(spark, LABELS, []))
     assert scores(spark, untaught, ["text", None]) == [0, 0]
+
+
+def test_copies_of_a_toxic_text_do_not_turn_its_other_words_into_insults(spark):
+    rng = random.Random(4)
+    rows = list(labelled_texts(rng, range(600)))
+    harmless = " ".join(f"quiet{no}" for no in range(80))
+    for no in range(300):
+        edit = prose(rng, 2) if no % 2 else ""
+        rows.append((1000 + no, f"{harmless} grobla vurzko groblu {edit}", 1))
+    labels = small_table(spark, LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows])
+    docs = documents(spark, [row[:2] for row in rows])
+    taught = ToxicityModel.fit(docs, labels, boosting=Boosting(3))
+    assert not any(term.startswith("quiet") for term in taught.lexicon.value.terms.to_pylist())
+    clean, rude = scores(spark, taught, [harmless, f"{prose(rng, 50)} grobla vurzko groblu"])
+    assert clean < 0.5 <= rude
