@@ -5,14 +5,15 @@ count by one, so the Manhattan distance of two embeddings is a lower bound of th
 Segments are this short because the bound has to be sharp: at distance 4, eight-bit segments would
 let one random pair in 250 through, and these let through one in 300 million.
 
-The coordinates are shared out over a few grids. Two points within distance ``d`` lie within
-``d // n_grids`` of each other in at least one grid, so in each grid a point visits the cells in
-that range of its own. Those who meet in a cell are tested by the whole bound, then by their bits.
+The coordinates are shared out over a few grids, so that two near points are nearer still in one of
+them at least. In each grid a point visits the cells in that range of its own. Those who meet in a
+cell are tested by the whole bound, then by their bits. The larger the table, the more coordinates
+each grid gets, which keeps strangers out of its cells.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,23 +33,78 @@ _LOW_BITS = 0x5555555555555555
 _GAP_CHANCES = (6 / 16, 8 / 16, 2 / 16)
 _COMPARISONS_PER_SHUFFLED_ROW = 100
 _VISITS_PER_TASK = 1_000_000
+_MAX_AXES = 24
+_MAX_CELLS_IN_RANGE = 20_000
+
+
+@dataclass(frozen=True)
+class Grids:
+    """``count`` grids, of which ``overlap`` have any given segment as an axis.
+
+    The distances in all grids add up to ``overlap`` times the whole distance, so one of them is at
+    most the ``radius``. Any choice finds the same links; only the cost differs.
+    """
+
+    count: int
+    overlap: int = 1
+
+    def __post_init__(self):
+        if not 0 < self.overlap * N_SEGMENTS <= self.count * _MAX_AXES:
+            raise ValueError(f"A grid takes 1 to {_MAX_AXES} of the {N_SEGMENTS} segments")
+
+    @classmethod
+    def cheapest(cls, n_points: int, max_distance: int) -> "Grids":
+        """Grids of more axes have more cells to visit, and fewer strangers in each."""
+
+        def cost(grids: Grids) -> tuple[bool, float]:
+            n_cells = grids.cells_in_range(max_distance)
+            n_met = n_points * grids.chance_to_meet(max_distance)
+            return n_cells > _MAX_CELLS_IN_RANGE, n_cells * _COMPARISONS_PER_SHUFFLED_ROW + n_met
+
+        choices = (
+            cls(count, overlap)
+            for count in range(2, min(2 * max_distance, N_SEGMENTS - 2) + 3)
+            for overlap in range(1, count * _MAX_AXES // N_SEGMENTS + 1)
+        )
+        return min((c for c in choices if c.radius(max_distance) or max_distance < 2), key=cost)
+
+    def axes(self) -> list[range]:
+        """The segments of each grid. Numbers past the last segment start again at the first."""
+        bounds = [no * N_SEGMENTS // self.count for no in range(self.count + self.overlap)]
+        return [range(*ends) for ends in zip(bounds, bounds[self.overlap :])]
+
+    def radius(self, max_distance: int) -> int:
+        """How far a point has to look in each grid."""
+        return max_distance * self.overlap // self.count
+
+    def cells_in_range(self, max_distance: int) -> float:
+        """How many cells lie within the radius of a point, in all grids together."""
+        return self._within_radius((1, 2, 2), max_distance)
+
+    def chance_to_meet(self, max_distance: int) -> float:
+        """How often two unrelated fingerprints are compared."""
+        return self._within_radius(_GAP_CHANCES, max_distance)
+
+    def _within_radius(self, by_gap: tuple, max_distance: int) -> float:
+        power, radius = np.polynomial.polynomial.polypow, self.radius(max_distance)
+        return sum(power(by_gap, len(axes))[: radius + 1].sum() for axes in self.axes())
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, n_grids: int | None = None
+    fingerprints: DataFrame, max_distance: int, grids: Grids | None = None
 ) -> DataFrame:
     """Pairs ``one, other`` that connect exactly what all pairs within ``max_distance`` connect.
 
     ``fingerprints`` is a stored table of distinct values of ``fingerprint``. Tasks emit a spanning
-    forest of their pairs, never the pairs, and a crowded cell is cut into tiles. ``n_grids``, 2 or
-    more, changes only the cost, and is by default the cheapest for the size of the table.
+    forest of their pairs, never the pairs, and a crowded cell is cut into tiles. ``grids`` are by
+    default the cheapest for the size of the table.
     """
     spark, n_points = fingerprints.sparkSession, fingerprints.count()
-    n_grids = n_grids or _cheapest_grid_count(n_points, max_distance)
-    steps = _steps(-(-N_SEGMENTS // n_grids), max_distance // n_grids)
-    n_tasks = partitions_for(spark, n_points * n_grids * len(steps), _VISITS_PER_TASK)
+    grids = grids or Grids.cheapest(n_points, max_distance)
+    steps = _steps(max(map(len, grids.axes())), grids.radius(max_distance))
+    n_tasks = partitions_for(spark, n_points * grids.count * len(steps), _VISITS_PER_TASK)
     points = fingerprints.select("fingerprint").repartition(n_tasks)
-    tiles = _tiles(_visits(points, n_grids, steps)).repartition(n_tasks, "cell", "tile")
+    tiles = _tiles(_visits(points, grids, steps)).repartition(n_tasks, "cell", "tile")
     ordered = tiles.sortWithinPartitions("cell", "tile", F.desc("at_home"))
     return map_batches(ordered, partial(_connect, max_distance), "one long, other long")
 
@@ -59,19 +115,6 @@ def segment_counts(fingerprint: Column) -> Column:
     return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
-def _cheapest_grid_count(n_points: int, max_distance: int) -> int:
-    """Fewer grids have more cells to visit, and fewer strangers in each."""
-
-    def cost(n_grids: int) -> float:
-        n_axes, radius = N_SEGMENTS // n_grids, max_distance // n_grids
-        power = np.polynomial.polynomial.polypow
-        n_cells = power((1, 2, 2), n_axes)[: radius + 1].sum()
-        n_met = n_points * power(_GAP_CHANCES, n_axes)[: radius + 1].sum()
-        return n_grids * (n_cells * _COMPARISONS_PER_SHUFFLED_ROW + n_met)
-
-    return min(range(2, max(max_distance // 2, 1) + 2), key=cost)
-
-
 def _steps(n_axes: int, radius: int) -> list[int]:
     """What to add to a packed cell to reach those within ``radius``. Of two, the lower visits."""
     moves = [0, *(sign * 4**axis for axis in range(n_axes) for sign in (1, -1))]
@@ -81,20 +124,25 @@ def _steps(n_axes: int, radius: int) -> list[int]:
     return sorted(step for step in steps if step >= 0)
 
 
-def _visits(points: DataFrame, n_grids: int, steps: list[int]) -> DataFrame:
+def _visits(points: DataFrame, grids: Grids, steps: list[int]) -> DataFrame:
     """``cell, at_home, fingerprint`` for a point's own cell and its neighbours in every grid."""
-    bounds = [2 * (grid * N_SEGMENTS // n_grids) for grid in range(n_grids + 1)]
     counts = segment_counts(F.col("fingerprint"))
+
+    def home(axes: range) -> Column:
+        wrapped = F.shiftleft(counts, 2 * (N_SEGMENTS - axes.start))
+        turned = F.shiftrightunsigned(counts, 2 * axes.start).bitwiseOR(wrapped)
+        return turned.bitwiseAND(4 ** len(axes) - 1)
+
     homes = [
         F.struct(
-            F.lit(grid << 32).cast("long").alias("grid"),
-            F.lit(1 << end - start).cast("long").alias("n_cells"),
-            F.shiftrightunsigned(counts, start).bitwiseAND((1 << end - start) - 1).alias("home"),
+            F.lit(no * 4**_MAX_AXES).cast("long").alias("grid"),
+            F.lit(4 ** len(axes)).cast("long").alias("n_cells"),
+            home(axes).alias("home"),
         )
-        for grid, (start, end) in enumerate(pairwise(bounds))
+        for no, axes in enumerate(grids.axes())
     ]
     moved = points.select("fingerprint", F.inline(F.array(*homes)))
-    moved = moved.withColumn("step", F.explode(F.lit(steps)))
+    moved = moved.withColumn("step", F.explode(F.lit(np.array(steps, np.int64))))
     cell = F.col("home") + F.col("step")
     # A step over the edge of the grid leaves a count of three, which no segment has.
     inside = cell.bitwiseAND(F.shiftright(cell, 1)).bitwiseAND(_LOW_BITS) == 0

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from starcast.llm.popcount_join import segment_counts, spanning_links
+from starcast.llm.popcount_join import Grids, segment_counts, spanning_links
 from starcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from starcast.sources.tables import small_table
 from tests.llm.corpora import assert_extras_kept, documents, in_order, prose, with_extras
@@ -83,14 +83,24 @@ def test_exactly_the_first_row_of_each_group_stays(spark, rows):
     assert_extras_kept(kept)
 
 
-@pytest.mark.parametrize(("distance", "n_grids"), [(4, None), (4, 2), (4, 5), (6, None)])
-def test_the_range_join_connects_exactly_what_is_close(spark, as_if_huge, distance, n_grids):
+@pytest.mark.parametrize(
+    ("distance", "grids"),
+    [(4, None), (4, Grids(2)), (4, Grids(5)), (6, None), (4, Grids(5, 2)), (4, Grids(3, 2))],
+)
+def test_the_range_join_connects_exactly_what_is_close(spark, as_if_huge, distance, grids):
     prints = clustered_fingerprints(random.Random(distance))
     table = small_table(spark, "fingerprint long", zip(prints))
-    links = set(map(tuple, spanning_links(table, distance, n_grids).collect()))
+    links = set(map(tuple, spanning_links(table, distance, grids).collect()))
     assert components(prints, links) == components(prints, close_pairs(prints, distance))
 
 
+def test_a_huge_table_gets_grids_in_which_strangers_rarely_meet():
+    small, huge = (Grids.cheapest(n_points, 4) for n_points in (10**5, 10**10))
+    assert small.cells_in_range(4) < 100 and huge.chance_to_meet(4) < 2e-6
+    with pytest.raises(ValueError):
+        Grids(1)
+
+
 def test_the_embedding_holds_the_bit_count_of_each_segment(spark):
     table = small_table(spark, "f long", zip(clustered_fingerprints(random.Random(1))))
     for value, packed in table.select("f", segment_counts(table.f)).collect():
