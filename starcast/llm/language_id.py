@@ -5,19 +5,23 @@ blank at either end of a word. A document gets the language whose profile is lea
 its distance adds up how far each of the document's n-grams is from its rank in that language.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.characters import CAPITAL, MARK, SPACE, code_points, folded, kinds
 from starcast.llm.corpus import text_bytes
 from starcast.llm.tasks import map_batches, pieces, text_function
 from starcast.operators.ranking import top_per_group
+from starcast.sources.filesystem import Location
+from starcast.sources.outputs import publish
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -51,14 +55,40 @@ class LanguageProfiles:
         totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         ranked = top_per_group(totals, ["lang"], [F.desc("n"), "gram"], size)
         found = ranked.limit(MAX_LANGUAGES * size + 1).toArrow()
-        languages, column = np.unique(found["lang"].to_numpy(), return_inverse=True)
-        if len(languages) > MAX_LANGUAGES:
+        profiles = defaultdict(list)
+        for row in found.sort_by("rank_no").to_pylist():
+            profiles[row["lang"]].append(row["gram"])
+        if len(profiles) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-        grams = np.append(np.unique(found["gram"].to_numpy()), np.iinfo(np.int64).max)
+        return cls._from_lists(profiles, size)
+
+    @classmethod
+    def _from_lists(cls, profiles: dict[str, list[int]], size: int) -> "LanguageProfiles":
+        """From each language's n-grams in order of rank."""
+        languages = sorted(profiles)
+        grams = np.unique([*chain(*profiles.values()), np.iinfo(np.int64).max])
         ranks = np.full((len(grams), len(languages)), size, np.min_scalar_type(size))
-        row = grams.searchsorted(found["gram"].to_numpy())
-        ranks[row, column] = found["rank_no"].to_numpy() - 1
-        return cls(languages.tolist(), grams, ranks, size)
+        for column, listed in enumerate(map(profiles.get, languages)):
+            ranks[grams.searchsorted(listed), column] = np.arange(len(listed))
+        return cls(languages, grams, ranks, size)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Publish the profiles, so that later runs can label texts that have no ``lang``."""
+        profiles = {
+            language: self.grams[np.argsort(ranks)[: (ranks < self.size).sum()]].tolist()
+            for language, ranks in zip(self.languages, self.ranks.T)
+        }
+
+        def write(folder: str) -> None:
+            content = {"profiles": profiles, "size": self.size}
+            Location(spark, f"{folder}/model.json").create_json(content)
+
+        return publish(spark, path, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageProfiles":
+        """Read what ``save`` wrote."""
+        return cls._from_lists(**Location(spark, f"{path}/model.json").read_json())
 
     def identify(self, docs: DataFrame, document_size: int = 300) -> DataFrame:
         """Set ``lang_pred`` and ``score`` on every row, from its whole ``text`` alone.

@@ -7,10 +7,11 @@ punctuation and obfuscated spelling. The lexicon is learned from the labels, in
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.shards import shard_of
@@ -19,6 +20,8 @@ from starcast.llm.corpus import private_name, text_bytes
 from starcast.llm.tasks import text_function
 from starcast.llm.toxicity_features import Lexicon, passage_sketches
 from starcast.session import concurrently
+from starcast.sources.filesystem import Location
+from starcast.sources.outputs import publish
 from starcast.sources.scratch import materialize, release
 
 _CALIBRATION_FOLDS = 2
@@ -64,6 +67,30 @@ class ToxicityModel:
         release(known, originals, examples)
         return cls(lexicon, forest, calibration)
 
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Publish the model, so that later runs can score without labels."""
+        content = {
+            "terms": self.lexicon.value.terms.to_pylist(),
+            "strengths": self.lexicon.value.strengths.tolist(),
+            "forest": self.forest.sql,
+            "is_calibrated": self.calibration is not None,
+        }
+
+        def write(folder: str) -> None:
+            if self.calibration is not None:
+                self.calibration.save(f"{folder}/model.tables")
+            Location(spark, f"{folder}/model.json").create_json(content)
+
+        return publish(spark, path, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what ``save`` wrote."""
+        saved, tables = Location(spark, f"{path}/model.json").read_json(), f"{path}/model.tables"
+        lexicon = Lexicon(pa.array(saved["terms"], pa.string()), np.array(saved["strengths"]))
+        calibration = IsotonicRegressionModel.load(tables) if saved["is_calibrated"] else None
+        return cls(spark.sparkContext.broadcast(lexicon), Forest(saved["forest"]), calibration)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Set ``score``, the chance of being toxic, on every row, from its whole ``text`` alone.
 

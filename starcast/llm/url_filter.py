@@ -6,13 +6,15 @@ Parsing, features, rules and trees are all SQL expressions; no Python runs on an
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.boosting import Boosting, Forest, bounded_sample
 from starcast.llm.corpus import private_name, text_or_empty
 from starcast.llm.urls import host_of, lexical_features, path_of, suffixes
 from starcast.operators.skew import lookup
+from starcast.sources.filesystem import Location
+from starcast.sources.outputs import publish
 from starcast.sources.scratch import materialize, materialize_measured, release
 
 ALLOW, BLOCK = "allow", "block"
@@ -128,6 +130,23 @@ class UrlClassifier:
         release(distinct, sample, examples)
         return cls(statistics, forest)
 
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Publish the trees and the statistics, so that later crawls are judged alike."""
+        content = {"forest": self.forest.sql, "blocked_share": self.statistics.blocked_share}
+
+        def write(folder: str) -> None:
+            self.statistics.table.write.parquet(f"{folder}/model.tables")
+            Location(spark, f"{folder}/model.json").create_json(content)
+
+        return publish(spark, path, write)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "UrlClassifier":
+        """Read what ``save`` wrote."""
+        saved = Location(spark, f"{path}/model.json").read_json()
+        table = spark.read.parquet(f"{path}/model.tables")
+        return cls(SuffixStatistics(table, saved["blocked_share"]), Forest(saved["forest"]))
+
     def score(self, pages: DataFrame) -> DataFrame:
         """Set ``block_score``, from 0 to 1, on every row. A null URL scores as the empty one."""
         name = private_name()
