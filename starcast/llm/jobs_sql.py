@@ -9,7 +9,7 @@ WITH lines AS (
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines) WHERE bare != ''
     WINDOW w AS (PARTITION BY doc_id ORDER BY no)
 ), gone AS (
-    (SELECT doc_id, no FROM filled WHERE length(bare) >= 40
+    (SELECT doc_id, no FROM filled
      QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, no) > 1)
     UNION SELECT doc_id, unnest(generate_series(no, next_no))
     FROM (FROM filled WHERE next_no IS NOT NULL

@@ -17,12 +17,13 @@ from starcast.sources.scratch import materialize, release
 _PADDING = " \t\r"
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Every row with its ``text`` cut, and with ``n_lines``, ``n_removed`` and ``removed_runs``.
 
     A run of lines is deleted if the same run starts earlier, in a document of lower ``doc_id``
-    (nulls last) or in the same one, and it has ``min_lines`` lines or ``min_chars`` characters. So
-    the first occurrence of any line always stays, and so does a short line that repeats alone.
+    (nulls last) or in the same one, and it has ``min_lines`` lines or ``min_chars`` characters.
+    The first occurrence of any line always stays. By default every later copy goes, however short
+    or rare; raising both minimums spares short runs.
 
     Lines end at ``\\n`` and are compared without the blanks, tabs and ``\\r`` around them. Blank
     lines neither count in a run nor break it, and go only from inside one. ``removed_runs`` holds
@@ -44,7 +45,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> Dat
     return attach(docs, _removed_runs(docs, min_lines, min_chars), columns)
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 40) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """``dedup_lines`` without the report: only ``text`` changes."""
     runs = _removed_runs(docs, min_lines, min_chars)
     return attach(docs, runs, lambda found: {"text": _without(found["runs"])})
@@ -55,7 +56,9 @@ def _removed_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     stretches = _stretches(docs)
     array = materialize(suffix_array(stretches), "suffix_array")
     # A longer run is covered by the runs of min_lines within it, so no deeper interval counts.
-    later = lcp_intervals(array, min_lines).where("suffix != first").select("suffix.*", "length")
+    # It takes runs of two lines to cover the blank lines between them.
+    depth = max(min_lines, 2)
+    later = lcp_intervals(array, depth).where("suffix != first").select("suffix.*", "length")
     first, last = F.col("lines")[F.col("pos")], F.col("lines")[F.col("pos") + F.col("length") - 1]
     n_chars = last["chars_so_far"] - first["chars_so_far"] + first["n_chars"]
     copies = later.join(stretches.drop("symbols"), "seq").where(

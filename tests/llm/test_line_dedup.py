@@ -6,7 +6,7 @@ from os.path import commonprefix
 
 import pytest
 
-from starcast.llm.line_dedup import dedup_lines
+from starcast.llm.line_dedup import dedup_lines, without_repeated_lines
 from starcast.llm.prefix_doubling import suffix_array
 from starcast.sources.tables import small_table
 from tests.llm.corpora import assert_extras_kept, documents, in_order, with_extras
@@ -47,7 +47,7 @@ def test_the_suffix_array_equals_a_plain_sort(spark, small_batches):
     assert [row.lcp for row in rows] == [0, *(len(commonprefix(p)) for p in pairwise(suffixes))]
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(2, 12), (4, 15)])
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 1), (2, 12), (4, 15)])
 def test_later_copies_go_as_by_brute_force(spark, as_if_huge, min_lines, min_chars):
     rng = random.Random(min_lines)
     pool = [*"abcdefg", "hot", "hot", "hot", " hot\r", "", " \t", "seven é", "a rather long line"]
@@ -62,6 +62,15 @@ def test_later_copies_go_as_by_brute_force(spark, as_if_huge, min_lines, min_cha
     assert_extras_kept(result)
 
 
+def test_a_short_line_between_unique_ones_stays_only_once(spark):
+    rows = [(no, f"above {no}\nShare this\nbelow {no}") for no in range(5)]
+    rows += [(5, "x\nbetween\nx"), (6, "above 0\n\nShare this\nend")]
+    expected = {no: f"above {no}\nbelow {no}" for no in range(1, 5)}
+    expected |= {0: rows[0][1], 5: "x\nbetween", 6: "end"}
+    for dedup in (dedup_lines, without_repeated_lines):
+        assert {row.doc_id: row.text for row in dedup(documents(spark, rows)).collect()} == expected
+
+
 def test_long_texts_and_repeated_rows(spark):
     lines = [f"shared {no}" if no % 9 else f"own {{}} {no}" for no in range(27_000)]
     first, second = ("\n".join(line.format(name) for line in lines) for name in "ab")
