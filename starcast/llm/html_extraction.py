@@ -26,8 +26,8 @@ from starcast.sources.scratch import materialize, release
 # With l layouts at a node, content weighs this to the power l - 1, and presentation the rest.
 _ATTENUATION = 0.9
 _MIN_CONTENT_WEIGHT = 0.5
-# In a place that every page has, a block on this many pages is template, even if it takes turns.
-_TEMPLATE_PAGES = 4
+# Beside the article, in a place that every page has, a block on this many pages is taking turns.
+_TURN_PAGES = 4
 
 _OUTLINE = """
     layout long, story long,
@@ -47,6 +47,10 @@ def extract_main_text(
     with too few pages to repeat it. With ``trust_markup``, nodes that the markup itself calls
     furniture, or puts beside an ``article`` or ``main``, therefore have no importance.
 
+    Inside the core or a marked article, other nodes go only if their text is also on most of the
+    pages with such an article, so lists and tables of recurring values stay on a host of any size.
+    Beside the article, text that takes turns on a few pages each, as adverts do, is template too.
+
     Null or empty HTML gives the empty text. Pages with a null URL or no host are each a site alone.
     Copies of a page count once in the tree, and each gets its text.
     """
@@ -90,8 +94,8 @@ def _hash(content: str | bytes, seed: int = 0) -> int:
 def _style_tree(outlines: DataFrame) -> DataFrame:
     """Per node: its pages, layouts and text, and the entropies of its layouts and of its blocks.
 
-    A block that ``n`` pages hold has the entropy ``log n`` over the pages, counted up to
-    ``_TEMPLATE_PAGES``.
+    A block that ``n`` pages hold has the entropy ``log n`` over the pages. ``block_pages`` is the
+    mean ``n``, and ``turn_entropy`` tells only blocks that recur from those that do not.
     """
     one_copy = outlines.groupBy("story").agg(F.min(F.struct("nodes", "features")).alias("page"))
     n = F.col("count")
@@ -103,10 +107,12 @@ def _style_tree(outlines: DataFrame) -> DataFrame:
     )
     features = one_copy.select(F.inline("page.features"))
     blocks = features.groupBy("node", "feature", "n_chars").count()
-    n_chars, entropy = n * F.col("n_chars"), F.log(F.least(n, F.lit(_TEMPLATE_PAGES)))
+    n_chars, turns = n * F.col("n_chars"), F.least(n, F.lit(_TURN_PAGES))
     content = blocks.groupBy("node").agg(
         F.sum(n_chars).alias("n_chars"),
-        (F.sum(n_chars * entropy) / F.sum(n_chars)).alias("block_entropy"),
+        (F.sum(n_chars * n.cast("double")) / F.sum(n_chars)).alias("block_pages"),
+        (F.sum(n_chars * F.log(n)) / F.sum(n_chars)).alias("block_entropy"),
+        (F.sum(n_chars * F.log(turns)) / F.sum(n_chars)).alias("turn_entropy"),
     )
     return presentation.join(content, "node", "left").fillna(0)
 
@@ -128,12 +134,16 @@ def _prune_layouts(outlines: DataFrame, tree: DataFrame, threshold: float) -> Da
 
 def _kept(nodes: list[dict], threshold: float) -> list[bool]:
     """Weigh one page's branches from the leaves up, then prune them from the root down."""
-    own = [_importance(node, nodes[max(node["parent"], 0)]) for node in nodes]
+    own = [_importance(node, _turn_taking(node, nodes[max(node["parent"], 0)])) for node in nodes]
     sizes = [(node["role"] != FURNITURE) * node["n_chars"] / node["n_pages"] for node in nodes]
+    core = max(range(len(nodes)), key=lambda i: (sizes[i] * own[i], sizes[i]))
+    essential = [i == core or node["role"] == ARTICLE for i, node in enumerate(nodes)]
+    for i, n_pages in _article_pages(nodes, core).items():
+        own[i] = _importance(nodes[i], nodes[i]["block_entropy"] / log(n_pages + 1))
+        # By entropy alone, a block on a fixed share of the pages becomes template as a host grows.
+        essential[i] |= 0 < round(nodes[i]["block_pages"] / n_pages, 9) <= 0.5
     worth = [size * importance for size, importance in zip(sizes, own)]
-    core = max(range(len(nodes)), key=lambda i: (worth[i], sizes[i]))
     floor = threshold * own[core]
-    essential = [i == core or node["role"] == ARTICLE for i, node in enumerate(nodes)]
     alive = essential.copy()
     for i in range(len(nodes) - 1, 0, -1):
         parent = nodes[i]["parent"]
@@ -148,12 +158,33 @@ def _kept(nodes: list[dict], threshold: float) -> list[bool]:
     ]
 
 
-def _importance(node: dict, parent: dict) -> float:
-    """From 0 to 1, for a node's own text. Repeats weigh less in a node that few pages have."""
+def _article_pages(nodes: list[dict], core: int) -> dict[int, int]:
+    """For each node in the core or a marked article, the host's pages that have that article.
+
+    Furniture is left out. The root holds the template too, so as the core it stands alone.
+    """
+    pages = {}
+    for i, node in enumerate(nodes):
+        if node["role"] == FURNITURE:
+            continue
+        if node["parent"] > 0 and node["parent"] in pages:
+            pages[i] = pages[node["parent"]]
+        elif i == core or node["role"] == ARTICLE:
+            pages[i] = node["n_pages"]
+    return pages
+
+
+def _turn_taking(node: dict, parent: dict) -> float:
+    """How far a node's text recurs at all. Repeats weigh less in a node that few pages have."""
+    enough_pages = min(_TURN_PAGES * parent["n_pages"] / node["n_pages"], parent["n_pages"] + 1)
+    return node["turn_entropy"] / log(enough_pages)
+
+
+def _importance(node: dict, sameness: float) -> float:
+    """From 0 to 1, for a node's own text, whose ``sameness`` over the pages is 1 in a template."""
     if node["role"] == FURNITURE:
         return 0.0
-    enough_pages = min(_TEMPLATE_PAGES * parent["n_pages"] / node["n_pages"], parent["n_pages"] + 1)
-    content = max(1 - node["block_entropy"] / log(enough_pages), 0)
+    content = max(1 - sameness, 0)
     presentation = node["style_entropy"] / log(max(node["n_pages"], 2))
     weight = max(_ATTENUATION ** (node["n_styles"] - 1), _MIN_CONTENT_WEIGHT)
     return round(weight * content + (1 - weight) * presentation, 9)

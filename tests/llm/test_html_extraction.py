@@ -29,6 +29,21 @@ def unmarked_site(rng, host, n_pages):
         yield f"http://{host}/{no}", html, "\n".join(lines)
 
 
+def recipe_site(rng, host, n_pages, tag):
+    """Articles whose headings, lists and tables draw on values that recur all over the site."""
+    items, courses = ([f"{prose(rng, 2)} {no}" for no in range(n)] for n in (300, 6))
+    adverts = [prose(rng, 10) for _ in range(n_pages // 5)]
+    for no in range(n_pages):
+        course, story, chosen = courses[no % 6], prose(rng, 40), rng.sample(items, 8)
+        cells = [f"{no % 20} min", f"serves {no % 7}"]
+        html = f"""
+            <div>Home</div>
+            <{tag}><h2 class="course">{course}</h2><p>{story}<ul><li>{"<li>".join(chosen)}</ul>
+                <div><table><tr><td>{"<td>".join(cells)}</table></div><div>Print this</div></{tag}>
+            <div>{adverts[no % len(adverts)]}</div>"""
+        yield f"http://{host}/{no}", html, "\n".join([course, story, *chosen, *cells])
+
+
 def assert_extracted(spark, rows, **options):
     pages = with_extras(small_table(spark, PAGES, rows).repartition(3))
     result = extract_main_text(pages, **options).collect()
@@ -45,6 +60,13 @@ def test_the_style_tree_alone_removes_each_sites_template(spark, as_if_huge):
     assert_extracted(spark, rows, trust_markup=False)
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_recurring_parts_of_articles_stay_on_hosts_of_any_size(spark, tag):
+    rng = random.Random(3)
+    rows = [row for n in (5, 100, 3000) for row in recipe_site(rng, f"of{n}.test", n, tag)]
+    assert_extracted(spark, rows)
+
+
 def test_marked_pages_and_odd_rows(spark):
     rng = random.Random(2)
     rows = []
