@@ -22,10 +22,11 @@ from starcast.sources.scratch import materialize, release
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
-    The profiles come from the labelled documents that are not held out. A null ``lang`` is no
-    reason to go, and stays null.
+    The profiles, and the score that each language asks for, come from the labelled documents that
+    are not held out. A null ``lang`` is no reason to go, and stays null.
     """
-    return LanguageProfiles.fit(docs.where(~held_out())).keep_identified(docs)
+    training = docs.where(~held_out())
+    return LanguageProfiles.fit(training).calibrated(training).keep_identified(docs)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ its distance adds up how far each of the document's n-grams is from its rank in
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 import numpy as np
@@ -35,12 +35,14 @@ class LanguageProfiles:
     """``ranks[g, l]`` is the rank of ``grams[g]`` in ``languages[l]``, or ``size`` if it has none.
 
     ``grams`` is sorted and ends in a value above all n-grams, which stands for the unknown ones.
+    ``bars`` holds the score that a text must exceed to count as a language; see ``calibrated``.
     """
 
     languages: list[str]
     grams: np.ndarray
     ranks: np.ndarray
     size: int
+    bars: dict[str, float]
 
     @classmethod
     def fit(cls, docs: DataFrame, size: int = 1000) -> "LanguageProfiles":
@@ -63,14 +65,30 @@ class LanguageProfiles:
         return cls._from_lists(profiles, size)
 
     @classmethod
-    def _from_lists(cls, profiles: dict[str, list[int]], size: int) -> "LanguageProfiles":
+    def _from_lists(
+        cls, profiles: dict[str, list[int]], size: int, bars: dict[str, float] | None = None
+    ) -> "LanguageProfiles":
         """From each language's n-grams in order of rank."""
         languages = sorted(profiles)
         grams = np.unique([*chain(*profiles.values()), np.iinfo(np.int64).max])
         ranks = np.full((len(grams), len(languages)), size, np.min_scalar_type(size))
         for column, listed in enumerate(map(profiles.get, languages)):
             ranks[grams.searchsorted(listed), column] = np.arange(len(listed))
-        return cls(languages, grams, ranks, size)
+        return cls(languages, grams, ranks, size, bars or {})
+
+    def calibrated(self, docs: DataFrame, document_size: int = 300) -> "LanguageProfiles":
+        """These profiles with a bar per language: half the median score of its labelled texts.
+
+        A text below the bar is nearer to one with none of the language's n-grams than to a typical
+        one. Unlike a low quantile, that costs no fixed share of clean texts, and some junk among
+        the labelled ones hardly moves it. A close relative of a learned language may still pass.
+        """
+        labelled = docs.select(F.col("lang").cast("string"), "text")
+        scored = self.identify(labelled.where(F.col("lang").isin(self.languages)), document_size)
+        # Rounding bounds the distinct values that the exact median has to count.
+        score = F.when(F.col("score") > 0, F.round("score", 3))
+        bars = scored.groupBy("lang").agg(F.median(score) / 2).collect()
+        return replace(self, bars={language: bar for language, bar in bars if bar})
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Publish the profiles, so that later runs can label texts that have no ``lang``."""
@@ -80,7 +98,7 @@ class LanguageProfiles:
         }
 
         def write(folder: str) -> None:
-            content = {"profiles": profiles, "size": self.size}
+            content = {"profiles": profiles, "size": self.size, "bars": self.bars}
             Location(spark, f"{folder}/model.json").create_json(content)
 
         return publish(spark, path, write)
@@ -106,9 +124,14 @@ class LanguageProfiles:
     ) -> DataFrame:
         """The rows that resemble a learned language, with their columns unchanged.
 
-        The default ``min_score`` rejects texts without letters or mostly in a script not learned.
+        A score must exceed ``min_score``, whose default rejects texts without letters or mostly in
+        a script not learned. With ``calibrated`` profiles it must also exceed the bar of the
+        nearest language, which rejects other languages and noise in a learned script.
         """
-        return docs.where(self._verdict(docs, document_size)["score"] > min_score)
+        verdict = self._verdict(docs, document_size)
+        bars = F.create_map(*map(F.lit, chain(*{UNDETERMINED: 0.0, **self.bars}.items())))
+        bar = F.greatest(F.try_element_at(bars, verdict["lang"]), F.lit(min_score))
+        return docs.where(verdict["score"] > bar)
 
     def _verdict(self, docs: DataFrame, document_size: int) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(self)

@@ -2,10 +2,13 @@
 
 import random
 import re
+from base64 import b64encode
 from collections import Counter
 
 import pytest
 
+from corpus_pipeline import keep_known_languages
+from starcast.llm.corpus import read_corpus_table
 from starcast.llm.language_id import LanguageProfiles
 from tests.llm.corpora import SYLLABLES, assert_extras_kept, documents, prose, with_extras
 
@@ -60,6 +63,28 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert model.keep_identified(docs).collect() == [(None, "thing", None, None)]
 
 
+def test_unlearned_text_in_a_learned_script_goes_and_the_corpus_stays(spark, medium_dir):
+    # The sentences and the noise are made up for this test.
+    rng = random.Random(4)
+    strangers = [
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej restauracji przy rynku.",
+        "Eilen illalla menimme ystävien kanssa pieneen ravintolaan torin laidalle syömään.",
+        b64encode(rng.randbytes(300)).decode(),
+        " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=6)) for _ in range(50)),
+    ]
+    rows = [(-1, text, lang) for text in strangers for lang in (None, "en")]
+    corpus = read_corpus_table(spark, medium_dir, "documents").drop("n_chars")
+    kept = keep_known_languages(spark, corpus.unionByName(documents(spark, rows)), medium_dir)
+    assert Counter(kept.select("doc_id").collect()) == Counter(corpus.select("doc_id").collect())
+
+
+def test_bars_are_saved_with_the_profiles(spark, training, model, tmp_path):
+    calibrated = model.calibrated(documents(spark, training))
+    calibrated.save(spark, f"{tmp_path}/model")
+    assert calibrated.bars.keys() == SYLLABLES.keys()
+    assert LanguageProfiles.load(spark, f"{tmp_path}/model").bars == calibrated.bars
+
+
 def test_without_training_texts_nothing_is_determined(spark):
     docs = documents(spark, [(1, "thing")])
     assert LanguageProfiles.fit(docs).identify(docs).first()[-2:] == ("und", 0.0)
