@@ -56,17 +56,20 @@ class PostingLists:
         self._by_doc[np.repeat(self._row_of[long_terms], sizes[long_terms]), docs[at]] = scores[at]
         self._block_max = self._by_doc.reshape(-1, n_blocks, BLOCK_DOCS).max(axis=2)
 
-    def top(self, terms: np.ndarray, k: int) -> Hits:
-        """The ``k`` documents with the highest sum over the distinct ``terms``, best first."""
+    def top(self, terms: np.ndarray, k: int, floor: float = 0) -> Hits:
+        """The ``k`` documents with the highest sum over the distinct ``terms``, best first.
+
+        Documents below ``floor``, the k-th best score found elsewhere, may be left out.
+        """
         rows = self._row_of[terms]
         at, rows = self._postings_of(terms[rows < 0]), np.sort(rows[rows >= 0])
         lead = np.asarray(np.bincount(self._docs[at], self._scores[at], self._n_slots), float)
 
-        # Any k documents give a first threshold, and those ahead on the rare terms a high one.
-        promising = np.argpartition(-lead, min(k, self._n_slots) - 1)[:k]
-        threshold = max((lead[promising] + self._seek(rows, promising)).min(), 1)
-        if len(promising) < k:
-            threshold = 1
+        threshold = max(floor, 1)
+        if not floor and k <= self._n_slots:
+            # Any k documents give a first threshold, and those ahead on the rare terms a high one.
+            promising = np.argpartition(-lead, k - 1)[:k]
+            threshold = max((lead[promising] + self._seek(rows, promising)).min(), 1)
         n_lagging = np.cumsum(self._bounds[rows]).searchsorted(_LAGGING_SHARE * threshold)
         lagging = rows[:n_lagging]
         for row in rows[n_lagging:].tolist():

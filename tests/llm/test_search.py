@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starcast.llm import search
 from starcast.llm.search import SearchIndex
 from starcast.llm.wand import PostingLists
 from starcast.sources.tables import small_table
@@ -77,3 +78,20 @@ def test_most_matching_documents_are_never_scored():
     table = np.ceil(-np.log(shares) * rng.uniform(500, 1000, (5, 20_000)))
     table *= rng.random(table.shape) < shares
     assert posting_lists(table).top(np.arange(5), 10).n_scored < 200
+
+
+def test_the_hits_to_merge_do_not_grow_with_the_number_of_shards(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(no, prose(rng, 60, "en")) for no in range(200)]
+    index, merged, merge = SearchIndex.build(documents(spark, rows), 200), [], search.top_per_group
+
+    def recording(hits, *rule):
+        merged.append(hits.count())
+        return merge(hits, *rule)
+
+    monkeypatch.setattr(search, "top_per_group", recording)
+    found = index.search(small_table(spark, "query_id long, text string", rows[:5]), 3).collect()
+    n_cores = spark.sparkContext.defaultParallelism
+    assert index.shards.count() > 4 * n_cores and merged[0] <= 5 * 3 * n_cores
+    expected = in_order(by_brute_force(rows, rows[:5], 3))
+    assert [row[:3] for row in in_order(found)] == [row[:3] for row in expected]
