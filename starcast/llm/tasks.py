@@ -1,11 +1,7 @@
 """What the Python steps of the operators share: shipping the code and cutting Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
-from io import BytesIO
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -15,30 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from starcast.sources.scratch import application_folder
+from starcast.sources.shipping import ship_library
 
 PIECE_BYTES = 2 << 20
 
-_shipped_to: set[str] = set()
-_shipping = Lock()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in Python workers, whether or not it is installed there."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    with _shipping:
-        # A package that is no folder was itself submitted as an archive.
-        if context.applicationId in _shipped_to or not package.is_dir():
-            return
-        content = BytesIO()
-        with ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        target = application_folder(spark) / f"{package.name}-modules.zip"
-        target.create(content.getvalue())
-        context.addPyFile(str(target))
-        _shipped_to.add(context.applicationId)
-
 
 def map_batches(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` for a ``step`` that yields lists of columns: arrays of any kind, or lists."""
