@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -52,3 +53,15 @@ def stored(monkeypatch, tmp_path):
 def test_one_busy_user_does_not_get_all_co_rated_pairs_stored(data_dir, matrix, stored):
     assert_same(pearson.pearson_table(matrix), run_sql(data_dir, collaborative_sql.PEARSON_PAIRS))
     assert matrix.histories.any_split and "found_pairs" not in stored
+
+
+def test_building_the_matrix_leaves_no_shuffle_files(spark, data_dir):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    files, settings = shuffle_files(), spark.conf.getAll
+    assert RatingMatrix.from_ratings(read_table(spark, data_dir, "ratings")).histories.n_pairs
+    assert shuffle_files() <= files and spark.conf.getAll == settings
