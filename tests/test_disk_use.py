@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starcast.operators import pearson
+from starcast.operators import pearson, recommend
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.neighbors import NeighborModel
 from starcast.plans import collaborative_sql
-from starcast.session import BLOCK_SIZE, session_settings
+from starcast.session import BLOCK_SIZE, WAVE_ROWS, session_settings
 from starcast.sources.tables import read_table
 from tests.support import assert_same, run_sql, sql_row, write_tables
 
@@ -36,6 +37,11 @@ def matrix(spark, data_dir):
     return RatingMatrix.from_ratings(read_table(spark, data_dir, "ratings"))
 
 
+@pytest.fixture(scope="module")
+def model(matrix):
+    return NeighborModel(matrix)
+
+
 @pytest.fixture
 def stored(monkeypatch, tmp_path):
     """The row counts of the tables that get written, by name."""
@@ -65,3 +71,10 @@ def test_building_the_matrix_leaves_no_shuffle_files(spark, data_dir):
     files, settings = shuffle_files(), spark.conf.getAll
     assert RatingMatrix.from_ratings(read_table(spark, data_dir, "ratings")).histories.n_pairs
     assert shuffle_files() <= files and spark.conf.getAll == settings
+
+
+def test_recommending_in_waves_scores_every_candidate_once(spark, data_dir, model, stored):
+    with session_settings(spark, {WAVE_ROWS: "2000"}):
+        best = recommend.recommend(model)
+    assert_same(best, run_sql(data_dir, collaborative_sql.RECOMMENDATIONS))
+    assert max(stored["scores"]) < sum(stored["scores"]) == sum(stored["candidates"])
