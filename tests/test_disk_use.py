@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starcast.operators import pearson, recommend
 from starcast.operators.matrix import RatingMatrix
@@ -78,3 +79,10 @@ def test_recommending_in_waves_scores_every_candidate_once(spark, data_dir, mode
         best = recommend.recommend(model)
     assert_same(best, run_sql(data_dir, collaborative_sql.RECOMMENDATIONS))
     assert max(stored["scores"]) < sum(stored["scores"]) == sum(stored["candidates"])
+
+
+def test_only_the_requests_of_long_histories_are_sized_for_shortlists(model, stored):
+    requests = recommend.candidates(model, model.matrix.users.where("user_id < 'u3'"))
+    n_all, n_long = requests.agg(F.count("*"), F.count_if(F.col("n_rated") > 20)).first()
+    model.score(requests)
+    assert stored["scores"] == [n_all] and stored["reaches"] == [n_long] and 0 < n_long < n_all
