@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -86,3 +87,18 @@ def test_only_the_requests_of_long_histories_are_sized_for_shortlists(model, sto
     n_all, n_long = requests.agg(F.count("*"), F.count_if(F.col("n_rated") > 20)).first()
     model.score(requests)
     assert stored["scores"] == [n_all] and stored["reaches"] == [n_long] and 0 < n_long < n_all
+
+
+def test_blending_in_waves_keeps_each_users_best(spark, model, stored):
+    def predict(table, name):
+        return table.withColumn(name, F.col("target").cast("double"))
+
+    users, businesses = model.matrix.users, model.matrix.businesses
+    sides = SimpleNamespace(users=users[["user_id"]], businesses=businesses[["business_id"]])
+    requests, highest_id = recommend.candidates(model), SimpleNamespace(predict=predict)
+    with session_settings(spark, {WAVE_ROWS: "4000"}):
+        best = recommend.recommend_blended(model, requests, highest_id, sides, n=1)
+    named = model.matrix.decode(requests, user="user_id", target="business_id")
+    expected = named.groupBy("user_id").agg(F.max("business_id").alias("business_id"))
+    assert_same(best.select(expected.columns), expected)
+    assert max(stored["tree_scores"]) < sum(stored["tree_scores"]) == sum(stored["candidates"])
