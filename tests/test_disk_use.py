@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starcast.operators import pearson, recommend
+from starcast.operators import jaccard, pearson, recommend
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
-from starcast.plans import collaborative_sql
+from starcast.plans import collaborative_sql, similarity_sql
 from starcast.session import BLOCK_SIZE, WAVE_ROWS, session_settings
 from starcast.sources.tables import read_table
 from tests.support import assert_same, run_sql, sql_row, write_tables
@@ -44,6 +44,11 @@ def model(matrix):
     return NeighborModel(matrix)
 
 
+@pytest.fixture(scope="module")
+def sets(spark, data_dir):
+    return jaccard.RaterSets(read_table(spark, data_dir, "ratings"))
+
+
 @pytest.fixture
 def stored(monkeypatch, tmp_path):
     """The row counts of the tables that get written, by name."""
@@ -102,3 +107,8 @@ def test_blending_in_waves_keeps_each_users_best(spark, model, stored):
     expected = named.groupBy("user_id").agg(F.max("business_id").alias("business_id"))
     assert_same(best.select(expected.columns), expected)
     assert max(stored["tree_scores"]) < sum(stored["tree_scores"]) == sum(stored["candidates"])
+
+
+def test_one_busy_user_does_not_get_all_overlaps_stored(data_dir, sets, stored):
+    assert_same(jaccard.top_neighbors(sets), run_sql(data_dir, similarity_sql.MOST_SIMILAR))
+    assert "overlaps" not in stored
