@@ -96,7 +96,12 @@ class Blocks:
         """
         fields = self.rows.schema["entries"].dataType.elementType.names
         arrays = [f"entries.{name}" for name in fields]
-        placed = self.small().rows.select("entries", *arrays)
+        spark, whole = self.rows.sparkSession, self.small().rows
+        n_tasks = partitions_for(spark, self.n_pairs, _STRIPED_PAIRS_PER_TASK)
+        if n_tasks > spark.sparkContext.defaultParallelism:
+            # Stripes far outweigh their blocks, so tasks sized by the stored bytes would spill.
+            whole = whole.repartition(n_tasks, *self.group)
+        placed = whole.select("entries", *arrays)
         placed = placed.select(F.posexplode_outer("entries").alias("place", "a"), *fields)
         rests = (F.expr(f"slice({name}, place + 1, size(item)) AS {name}") for name in fields)
         stripes = placed.where("a.in_focus").select("a", *rests)
@@ -110,8 +115,6 @@ class Blocks:
         leading = split.where(F.col("entries")[0]["in_focus"])
         lefts = leading.select(*self.group, own.alias("_row"), other.alias("_column"), leads)
         rights = split.select(*self.group, other.alias("_row"), own.alias("_column"), *arrays)
-        spark = split.sparkSession
-        n_tasks = partitions_for(spark, self.n_pairs, _STRIPED_PAIRS_PER_TASK)
         spread = lefts.repartition(max(n_tasks, shuffle_partitions(spark)), *tile)
         tiles = spread.join(rights.hint("merge"), tile)
         return stripes.union(tiles.select(F.explode("leads").alias("a"), *fields))

@@ -110,6 +110,6 @@ def _named_pairs(matrix: RatingMatrix, pairs: DataFrame) -> DataFrame:
     ordered = pairs.where("item_1 != item_2").withColumns(
         {"item_1": F.least("item_1", "item_2"), "item_2": F.greatest("item_1", "item_2")}
     )
-    written = materialize(ordered, "pairs")
+    written = materialize(ordered, "pairs", large=True)
     named = matrix.decode(written, item_1="business_id_1", item_2="business_id_2")
     return named.select(*BUSINESS_PAIR, *values)

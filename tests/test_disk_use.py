@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -112,3 +113,10 @@ def test_blending_in_waves_keeps_each_users_best(spark, model, stored):
 def test_one_busy_user_does_not_get_all_overlaps_stored(data_dir, sets, stored):
     assert_same(jaccard.top_neighbors(sets), run_sql(data_dir, similarity_sql.MOST_SIMILAR))
     assert "overlaps" not in stored
+
+
+def test_stripes_are_cut_in_as_many_tasks_as_their_pairs_call_for(matrix):
+    few = matrix.histories.small()
+    many = replace(few, n_pairs=9e7).stripes()
+    assert many.rdd.getNumPartitions() == 9
+    assert sorted(many.collect()) == sorted(few.stripes().collect())
