@@ -112,7 +112,9 @@ def band_shape_quality(
 
 
 def _signed(rows: DataFrame, member: str, keys: list[str]) -> DataFrame:
-    hashed = rows.select(*keys, F.xxhash64(member).alias("member"))
+    """The signature of each key's members, which are ids or already the hashes of ids."""
+    is_hashed = member == "user" and dict(rows.dtypes)[member] == "bigint"
+    hashed = rows.select(*keys, (F.col if is_hashed else F.xxhash64)(member).alias("member"))
     if not rows.isStreaming:
         # A map task sees few rows of each business, so its partial signatures would outweigh them.
         hashed = bring_together(hashed, keys)

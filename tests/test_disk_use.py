@@ -120,3 +120,10 @@ def test_stripes_are_cut_in_as_many_tasks_as_their_pairs_call_for(matrix):
     many = replace(few, n_pairs=9e7).stripes()
     assert many.rdd.getNumPartitions() == 9
     assert sorted(many.collect()) == sorted(few.stripes().collect())
+
+
+def test_raters_travel_as_hashes_unless_two_share_one(spark, data_dir, sets, monkeypatch):
+    assert dict(sets.cells.dtypes)["user"] == "bigint"
+    monkeypatch.setattr(jaccard, "_user_hash", lambda: F.xxhash64("user_id") % 7)
+    colliding = jaccard.RaterSets(read_table(spark, data_dir, "ratings"))
+    assert colliding.cells.select("user").distinct().count() == 61
