@@ -18,7 +18,7 @@ from starcast.operators.biases import fit_biases
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborSettings
 from starcast.operators.ratings import distinct_pairs, with_ids
-from starcast.operators.skew import lookup, lookup_sides
+from starcast.operators.skew import bring_together, lookup, lookup_sides
 from starcast.schema import PAIR
 from starcast.sources.scratch import materialize, release
 
@@ -59,10 +59,13 @@ class FactorModel:
         start = F.array(*(uniform("business_id", draw) - 0.5 for draw in draws))
         vectors = {"item": businesses.select("item", start.alias("vector"))}
         for side, other in [("user", "item"), ("item", "user")] * settings.n_rounds:
-            solved = _best_vectors(lookup(residuals, vectors[other], [other]), side, settings)
+            rated = lookup(residuals, vectors[other], [other])
+            # A task of that join sees few ratings of each id, so partial sums would outweigh them.
+            gathered = bring_together(rated, [side], skew_from=residuals)
+            solved = _best_vectors(gathered, side, settings)
             if side in vectors:
                 release(vectors[side])
-            vectors[side] = materialize(solved, "vectors")
+            vectors[side] = materialize(solved, "vectors", large=True)
 
         def with_vectors(entities: DataFrame, side: str, name: str) -> DataFrame:
             return materialize(entities.join(vectors[side].toDF(side, name), side).drop(side), name)

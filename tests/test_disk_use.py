@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starcast.operators import jaccard, pearson, recommend
+from starcast.operators.factors import FactorModel, FactorSettings
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.plans import collaborative_sql, similarity_sql
@@ -127,3 +128,16 @@ def test_raters_travel_as_hashes_unless_two_share_one(spark, data_dir, sets, mon
     monkeypatch.setattr(jaccard, "_user_hash", lambda: F.xxhash64("user_id") % 7)
     colliding = jaccard.RaterSets(read_table(spark, data_dir, "ratings"))
     assert colliding.cells.select("user").distinct().count() == 61
+
+
+def test_normal_equations_are_summed_after_the_shuffle(matrix, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        if "/vectors-" in path:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    FactorModel(matrix, FactorSettings(n_factors=2, n_rounds=1))
+    assert plans and all("Exchange" not in plan.partition("partial_sum")[0] for plan in plans)
