@@ -52,8 +52,8 @@ class PostingLists:
         self._row_of = np.full(len(sizes), -1)
         self._row_of[long_terms] = np.arange(len(long_terms))
         self._by_doc = np.zeros((len(long_terms), self._n_slots))
-        at = self._postings_of(long_terms)
-        self._by_doc[np.repeat(self._row_of[long_terms], sizes[long_terms]), docs[at]] = scores[at]
+        for by_doc, end, size in zip(self._by_doc, self._ends[long_terms], sizes[long_terms]):
+            by_doc[docs[end - size : end]] = scores[end - size : end]
         self._block_max = self._by_doc.reshape(-1, n_blocks, BLOCK_DOCS).max(axis=2)
 
     def top(self, terms: np.ndarray, k: int, floor: float = 0) -> Hits:

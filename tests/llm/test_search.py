@@ -95,3 +95,19 @@ def test_the_hits_to_merge_do_not_grow_with_the_number_of_shards(spark, monkeypa
     assert index.shards.count() > 4 * n_cores and merged[0] <= 5 * 3 * n_cores
     expected = in_order(by_brute_force(rows, rows[:5], 3))
     assert [row[:3] for row in in_order(found)] == [row[:3] for row in expected]
+
+
+def test_a_posting_takes_under_three_bytes_of_its_shard(spark):
+    rng = random.Random(5)
+    index = SearchIndex.build(documents(spark, [(no, prose(rng, 60, "en")) for no in range(400)]))
+    shards = index.shards.collect()
+    n_bytes = sum(len(shard.docs) + len(shard.counts) for shard in shards)
+    rows = search._rows(index.shards.toArrow().to_batches())
+    assert n_bytes < 3 * sum(row["sizes"].sum() for row in rows)
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [1, 255, 256, 70_000, 2**31 - 1]])
+def test_packed_and_plain_integers_are_both_read_back(numbers):
+    plain = np.array(numbers, "<i4")
+    assert search._unpack(search._pack(plain)).tolist() == numbers
+    assert search._unpack(plain.tobytes()).tolist() == numbers
