@@ -87,10 +87,10 @@ def update_correlations(
     Returns the recomputed pairs with their ``old_pearson``.
     """
     cells = materialize(rating_cells(delivered), "delivered")
-    ratings.upsert(cells)
-    fresh = pearson.pearson_table(RatingMatrix.from_cells(ratings.read(), focus=cells))
+    matrix = RatingMatrix.from_ratings(_upsert_and_list(ratings, cells), focus=cells)
+    fresh = pearson.pearson_table(matrix)
     stored = similarities.read().select(*BUSINESS_PAIR, F.col("pearson").alias("old_pearson"))
-    changed = materialize(fresh.join(stored, BUSINESS_PAIR, "left"), "changes")
+    changed = materialize(fresh.join(stored, BUSINESS_PAIR, "left"), "changes", large=True)
     similarities.upsert(changed)
     return changed.select(*BUSINESS_PAIR, "n_common", "old_pearson", "pearson")
 
@@ -123,3 +123,15 @@ def update_similar_pairs(
         .otherwise("kept")
     )
     return before.join(after, BUSINESS_PAIR, "full").withColumn("outcome", outcome)
+
+
+def _upsert_and_list(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """Upsert ``rows``; return them with ``seq`` 1, and all rows stored before with ``seq`` 0.
+
+    A reader that resolves repeats anyway is so spared the join that hides the replaced rows.
+    """
+    listed = rows.withColumn("seq", F.lit(1))
+    if table.exists():
+        listed = table.read().select(*rows.columns, F.lit(0).alias("seq")).union(listed)
+    table.upsert(rows)
+    return listed

@@ -82,7 +82,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         folder = uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        rows.write.parquet(f"{self.path}/data/{folder}", compression="zstd")
         return folder
 
     def _commit(self, commit: dict) -> None:
