@@ -7,13 +7,13 @@ codes (``item``) sort like the ids, which lets ties be broken without decoding.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.blocks import Blocks, pack_sized, size_measures
 from starcast.operators.ranking import with_ordered_code
-from starcast.operators.ratings import DEFAULT_MEAN, mark_focus, rating_cells
-from starcast.operators.skew import lookup_each, lookup_sides
+from starcast.operators.ratings import DEFAULT_MEAN, mark_focus, usable
+from starcast.operators.skew import in_groups, lookup, lookup_each, lookup_sides
 from starcast.schema import PAIR
 from starcast.session import block_size, concurrently
 from starcast.sources.filesystem import Location
@@ -38,6 +38,7 @@ class RatingMatrix:
         mean: their mean.
         largest_stars: their largest absolute value.
         packed: the rows of ``histories``, if they have been stored before.
+        with_users: ``ratings`` with the columns of ``users``, if they have been stored together.
     """
 
     ratings: DataFrame
@@ -49,17 +50,34 @@ class RatingMatrix:
     mean: float
     largest_stars: float
     packed: DataFrame | None = None
+    with_users: DataFrame | None = None
 
     @classmethod
     def from_ratings(cls, ratings: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
         """From raw ratings: unusable rows are skipped and a pair's highest ``seq`` wins."""
-        return cls.from_cells(rating_cells(ratings), focus)
+        placed, group = in_groups(usable(ratings).select("seq", *PAIR, "stars"), *PAIR)
+        cells = placed.groupBy(*group, "business_id").agg(F.max_by("stars", "seq").alias("stars"))
+        return cls._from_placed(cells, group, focus)
 
     @classmethod
     def from_cells(cls, cells: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
         """From one usable rating per pair. ``focus`` lists ``business_id`` values of interest."""
-        ratings, totals = materialize_measured(
-            cells.select(*PAIR, "stars"),
+        return cls._from_placed(*in_groups(cells.select(*PAIR, "stars"), *PAIR), focus)
+
+    @classmethod
+    def _from_placed(
+        cls, cells: DataFrame, group: list[str], focus: DataFrame | None
+    ) -> "RatingMatrix":
+        """Users are coded where their ratings lie, so no rating is shuffled with both ids again."""
+        own = Window.partitionBy(*group)
+        coded = cells.withColumn("slot", F.monotonically_increasing_id()).select(
+            *cells.columns,
+            F.count("*").over(own).alias("n_rated"),
+            F.avg("stars").over(own).alias("user_mean"),
+            F.min("slot").over(own).alias("user"),
+        )
+        coded, totals = materialize_measured(
+            coded,
             "cells",
             large=True,
             n_cells=F.count("*"),
@@ -68,10 +86,12 @@ class RatingMatrix:
         )
         (users, history_sizes), businesses = concurrently(
             cells.sparkSession,
-            lambda: _summarize_users(ratings),
-            lambda: _summarize_businesses(ratings, focus),
+            lambda: _summarize_users(coded),
+            lambda: _summarize_businesses(coded, focus),
         )
-        return cls(ratings, users, businesses, focus is not None, history_sizes, **totals)
+        tables = coded.select(*PAIR, "stars"), users, businesses
+        with_users = _unite_parts(coded, users)
+        return cls(*tables, focus is not None, history_sizes, **totals, with_users=with_users)
 
     def save(self, folder: str) -> None:
         """Write the matrix with its codes and histories into a new folder."""
@@ -99,7 +119,9 @@ class RatingMatrix:
     @cached_property
     def cells(self) -> DataFrame:
         """Every rating with all columns of its user and its business."""
-        return lookup_sides(self.ratings, self.users, self.businesses)
+        if self.with_users is None:
+            return lookup_sides(self.ratings, self.users, self.businesses)
+        return lookup(self.with_users, self.businesses, ["business_id"], "left")
 
     @cached_property
     def histories(self) -> Blocks:
@@ -121,13 +143,24 @@ class RatingMatrix:
         return lookup_each(rows, ids).drop(*names)
 
 
-def _summarize_users(ratings: DataFrame) -> tuple[DataFrame, dict]:
-    users = ratings.groupBy("user_id").agg(
-        F.count("*").alias("n_rated"), F.avg("stars").alias("user_mean")
+def _summarize_users(coded: DataFrame) -> tuple[DataFrame, dict]:
+    users = coded.groupBy("user_id").agg(
+        F.count("*").alias("n_rated"),
+        F.avg("stars").alias("user_mean"),
+        F.min("user").alias("user"),
     )
-    coded = users.withColumn("user", F.monotonically_increasing_id())
-    sizes = size_measures("n_rated", block_size(ratings.sparkSession))
-    return materialize_measured(coded, "users", *sizes, large=True)
+    sizes = size_measures("n_rated", block_size(coded.sparkSession))
+    return materialize_measured(users, "users", *sizes, large=True)
+
+
+def _unite_parts(coded: DataFrame, users: DataFrame) -> DataFrame:
+    """Give the ratings of hot users, which were coded part by part, the whole user's columns."""
+    if "part" not in coded.columns:
+        return coded
+    parts = coded.where(F.isnotnull("part")).select(*PAIR, "stars")
+    hot = users.join(F.broadcast(parts.select("user_id").distinct()), "user_id")
+    whole = coded.where(F.isnull("part")).drop("part")
+    return whole.unionByName(parts.join(F.broadcast(materialize(hot, "hot_users")), "user_id"))
 
 
 def _summarize_businesses(ratings: DataFrame, focus: DataFrame | None) -> DataFrame:

@@ -58,6 +58,19 @@ def keyed(rows, path, keys) -> KeyedTable:
     return table
 
 
+def test_ratings_are_shuffled_with_their_user_id_once(ratings, written):
+    assert RatingMatrix.from_ratings(ratings).histories.flat().count() == len(RATINGS)
+    assert written["cells"][0].plan.count("Exchange") == 1
+    assert "hashpartitioning(user_id" not in written["histories"][0].plan
+
+
+def test_a_hot_user_gets_one_code_and_their_last_ratings(spark, as_if_huge):
+    hot = [("hot", f"b{no}", stars) for stars in (1.0, 4.0) for no in range(80)]
+    matrix = RatingMatrix.from_ratings(frame(spark, "ratings", RATINGS + hot))
+    assert_same(matrix.cells.select(matrix.users.columns).distinct(), matrix.users)
+    assert rows_of(matrix.cells.where("user_id = 'hot'"), "n_rated", "stars") == [(80, 4.0)] * 80
+
+
 def test_updating_correlations_shuffles_the_stored_ratings_once(spark, ratings, tmp_path, written):
     cells = keyed(ratings.drop("seq"), tmp_path / "cells", PAIR)
     before = pearson.pearson_table(RatingMatrix.from_cells(cells.read()))
