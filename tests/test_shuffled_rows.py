@@ -78,3 +78,8 @@ def test_updating_correlations_shuffles_the_stored_ratings_once(spark, ratings,
     update_correlations(cells, pairs, frame(spark, "ratings", [(*RATINGS[0][:2], 4.5)]))
     assert "Join" not in written["cells"][-1].plan
     assert_same(pairs.read(), pearson.pearson_table(RatingMatrix.from_cells(cells.read())))
+
+
+def test_many_targets_get_their_correlations_in_one_shuffle(ratings, written):
+    assert NeighborModel.fit(ratings).predict(ratings).count() == len(RATINGS)
+    assert "LeftSemi" not in written["scores"][0].plan
