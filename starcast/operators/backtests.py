@@ -46,12 +46,30 @@ def hold_out_latest(ratings: DataFrame, reviews: DataFrame, share: float = 0.2)
     return Holdout(others(usable(ratings)), held, others(reviews.where(F.isnotnull("user_id"))))
 
 
+def with_periods(rows: DataFrame, n_periods: int) -> DataFrame:
+    """Add ``period_no``, which cuts the rows into equal parts in ``seq`` order.
+
+    Only ``seq`` is sorted, to find where each period begins. Whole rows are numbered only if a
+    period begins at a ``seq`` that is null or repeated.
+    """
+
+    def numbered(some: DataFrame) -> DataFrame:
+        period = F.expr(f"{n_periods} * (no - 1) DIV n_rows")
+        return number_rows(some, [], ["seq"], "no", "n_rows").withColumn("period_no", period)
+
+    begins = f"no > 1 AND period_no > {n_periods} * (no - 2) DIV n_rows"
+    starts = numbered(rows.select("seq")).where(begins).select("period_no", "seq").collect()
+    firsts = list({seq for _, seq in starts} - {None})
+    if len(starts) == len(firsts) == rows.where(F.col("seq").isin(firsts)).count():
+        reached = (F.when(F.col("seq") >= seq, no) for no, seq in sorted(starts, reverse=True))
+        return rows.withColumn("period_no", F.coalesce(*reached, F.lit(0)).cast("long"))
+    return materialize(numbered(rows).select(*rows.columns, "period_no"), "periods")
+
+
 def replay(ratings: DataFrame, n_periods: int = 5) -> DataFrame:
     """Cut the history into equal periods by ``seq``, and predict each from those before it."""
     spark = ratings.sparkSession
-    numbered = number_rows(usable(ratings), [], ["seq"], "no", "n_rows")
-    period = F.expr(f"{n_periods} * (no - 1) DIV n_rows").alias("period_no")
-    dated = materialize(numbered.select("seq", *PAIR, "stars", period), "periods")
+    dated = with_periods(usable(ratings).select("seq", *PAIR, "stars"), n_periods)
 
     def measure(period_no: int) -> tuple:
         history, test = (dated.where(f"period_no {sign} {period_no}") for sign in "<=")

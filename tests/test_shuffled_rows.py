@@ -83,3 +83,15 @@ def test_updating_correlations_shuffles_the_stored_ratings_once(spark, ratings,
 def test_many_targets_get_their_correlations_in_one_shuffle(ratings, written):
     assert NeighborModel.fit(ratings).predict(ratings).count() == len(RATINGS)
     assert "LeftSemi" not in written["scores"][0].plan
+
+
+def test_periods_are_found_without_storing_the_ratings(ratings, written):
+    assert rows_of(backtests.replay(ratings, 2), "n_history", "n_test") == [(90, 90)]
+    assert "periods" not in written and "user_id" not in written["placed"][0].rows.column_names
+
+
+@pytest.mark.parametrize("seqs", [[], [7], [9, 2, 4], [1, 1, 2, 2, 3, 3, 3], [None, None, 1, 2]])
+def test_periods_are_equal_with_few_repeated_or_null_seqs(spark, seqs):
+    dated = backtests.with_periods(frame(spark, "ratings", [{"seq": seq} for seq in seqs]), 5)
+    in_order = enumerate(sorted(seqs, key=lambda seq: seq or 0))
+    assert rows_of(dated, "seq", "period_no") == [(s, 5 * no // len(seqs)) for no, s in in_order]
