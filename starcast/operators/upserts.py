@@ -106,8 +106,7 @@ def update_similar_pairs(
     Returns all pairs that are similar before or after, with ``outcome`` added, removed or kept.
     """
     additions = materialize(distinct_pairs(delivered), "delivered")
-    rated_pairs.upsert(additions)
-    sets = jaccard.RaterSets(rated_pairs.read(), focus=additions)
+    sets = jaccard.RaterSets(_upsert_and_list(rated_pairs, additions), focus=additions)
     fresh = materialize(jaccard.similar_pairs(sets, threshold), "changes")
 
     stored = similarities.read()

@@ -95,3 +95,12 @@ def test_periods_are_equal_with_few_repeated_or_null_seqs(spark, seqs):
     dated = backtests.with_periods(frame(spark, "ratings", [{"seq": seq} for seq in seqs]), 5)
     in_order = enumerate(sorted(seqs, key=lambda seq: seq or 0))
     assert rows_of(dated, "seq", "period_no") == [(s, 5 * no // len(seqs)) for no, s in in_order]
+
+
+def test_updating_similar_pairs_shuffles_the_stored_raters_once(spark, ratings, tmp_path, written):
+    raters = keyed(ratings.select(PAIR), tmp_path / "raters", PAIR)
+    none = ratings.limit(0).select(*PAIR, "stars").toDF(*BUSINESS_PAIR, "similarity")
+    twin = frame(spark, "ratings", [(u, "twin", 3.0) for u, b, _ in RATINGS if b == "b0"])
+    changes = update_similar_pairs(raters, keyed(none, tmp_path / "pairs", BUSINESS_PAIR), twin)
+    assert ("b0", "twin", None, 1.0, "added") in rows_of(changes)
+    assert "Join" not in written["rated_pairs"][-1].plan
