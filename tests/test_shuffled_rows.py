@@ -104,3 +104,8 @@ def test_updating_similar_pairs_shuffles_the_stored_raters_once(spark, ratings,
     changes = update_similar_pairs(raters, keyed(none, tmp_path / "pairs", BUSINESS_PAIR), twin)
     assert ("b0", "twin", None, 1.0, "added") in rows_of(changes)
     assert "Join" not in written["rated_pairs"][-1].plan
+
+
+def test_a_sample_is_stored_once_as_histories(ratings, written):
+    pearson.sampled_pearson_table(RatingMatrix.from_ratings(ratings))
+    assert written["sample"][0].rows.num_rows == 30 and "blocks" not in written
