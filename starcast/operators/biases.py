@@ -34,10 +34,12 @@ def fit_biases(
     users = matrix.users.selectExpr("user AS node", "n_rated AS size", "user_mean AS mean")
     businesses = matrix.businesses.selectExpr("item AS node", "mean")
     deviations = size * (F.col("mean") - matrix.mean)
+    coded = matrix.cells.select("user", "n_rated", "item", "n_raters")
+    coded = materialize(coded, "links", large=True)
 
     with (
-        closing(_Links(matrix, "user", "n_rated", "item")) as from_users,
-        closing(_Links(matrix, "item", "n_raters", "user")) as from_businesses,
+        closing(_Links(coded, matrix.n_cells, "user", "n_rated", "item")) as from_users,
+        closing(_Links(coded, matrix.n_cells, "item", "n_raters", "user")) as from_businesses,
     ):
         shares = users.select(
             "node",
@@ -61,6 +63,7 @@ def fit_biases(
             ((deviations - F.col("bias")) / (size + penalty)).alias("bias"),
         )
         biased_users = materialize(matrix.users.join(user_biases, "user"), "user_biases")
+    release(coded)
     return biased_users, matrix.businesses.join(solved.selectExpr("node AS item", "bias"), "item")
 
 
@@ -77,11 +80,11 @@ def adjusted_means(matrix: RatingMatrix, penalty: float = PENALTY) -> DataFrame:
 class _Links:
     """The ratings as seen from one side, cached in place so that only vectors get shuffled."""
 
-    def __init__(self, matrix: RatingMatrix, source: str, size: str, destination: str):
-        self._limit = block_size(matrix.spark)
-        self._n_partitions = partitions_for(matrix.spark, matrix.n_cells, _RATINGS_PER_TASK)
+    def __init__(self, cells: DataFrame, n_cells: int, source: str, size: str, destination: str):
+        self._limit = block_size(cells.sparkSession)
+        self._n_partitions = partitions_for(cells.sparkSession, n_cells, _RATINGS_PER_TASK)
         block = shard_of(shard_count(size, self._limit), destination)
-        edges = matrix.cells.select(source, block, destination).toDF("node", "block", "end")
+        edges = cells.select(source, block, destination).toDF("node", "block", "end")
         blocks = self._placed(edges).groupBy("node", "block")
         self._blocks = blocks.agg(F.collect_list("end").alias("ends")).persist()
 

@@ -109,3 +109,8 @@ def test_updating_similar_pairs_shuffles_the_stored_raters_once(spark, ratings,
 def test_a_sample_is_stored_once_as_histories(ratings, written):
     pearson.sampled_pearson_table(RatingMatrix.from_ratings(ratings))
     assert written["sample"][0].rows.num_rows == 30 and "blocks" not in written
+
+
+def test_both_sides_of_the_bias_fit_share_one_coding_of_the_ratings(ratings, written):
+    biases.fit_biases(RatingMatrix.from_ratings(ratings), tolerance=0.1)
+    assert written["biases"] and all("business_id" not in plan for plan, _ in written["biases"])
