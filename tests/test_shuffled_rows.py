@@ -114,3 +114,10 @@ def test_a_sample_is_stored_once_as_histories(ratings, written):
 def test_both_sides_of_the_bias_fit_share_one_coding_of_the_ratings(ratings, written):
     biases.fit_biases(RatingMatrix.from_ratings(ratings), tolerance=0.1)
     assert written["biases"] and all("business_id" not in plan for plan, _ in written["biases"])
+
+
+def test_a_business_is_stored_as_one_run_of_raters(ratings, written):
+    jaccard.RaterSets(ratings.union(ratings))
+    ids = written["rated_pairs"][0].rows["business_id"].to_pylist()
+    runs = [(business, len(list(run))) for business, run in groupby(ids)]
+    assert sorted(runs) == sorted(Counter(business for _, business, _ in RATINGS).items())
