@@ -121,3 +121,8 @@ def test_a_business_is_stored_as_one_run_of_raters(ratings, written):
     ids = written["rated_pairs"][0].rows["business_id"].to_pylist()
     runs = [(business, len(list(run))) for business, run in groupby(ids)]
     assert sorted(runs) == sorted(Counter(business for _, business, _ in RATINGS).items())
+
+
+def test_ordinary_rater_sets_are_ranked_without_being_stored(ratings, written):
+    assert jaccard.possible_pairs(jaccard.RaterSets(ratings).cells, 0.3).count()
+    assert written["placed"][0].rows.num_rows == 0
