@@ -18,7 +18,7 @@ from starcast.operators.biases import fit_biases
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborSettings
 from starcast.operators.ratings import distinct_pairs, with_ids
-from starcast.operators.skew import bring_together, lookup, lookup_sides
+from starcast.operators.skew import bring_together, lookup, lookup_each, lookup_sides
 from starcast.schema import PAIR
 from starcast.sources.scratch import materialize, release
 
@@ -50,7 +50,8 @@ class FactorModel:
             "business_id", "item", "mean AS business_mean", "bias AS business_bias"
         )
         self._baseline = matrix.mean + F.col("user_bias") + F.col("business_bias")
-        residuals = lookup_sides(matrix.ratings, users, businesses).select(
+        ratings = matrix.cells.select("user", "item", "stars")
+        residuals = lookup_each(ratings, {"user": users, "item": businesses}).select(
             "user", "item", (F.col("stars") - self._baseline).alias("residual")
         )
         residuals = materialize(residuals, "residuals")

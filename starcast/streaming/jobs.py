@@ -101,12 +101,12 @@ def stream_cf_scoring(
     saved = Location(spark, f"{output}/_model")
     if not saved.exists():
         with scratch_scope(spark):
-            NeighborModel.fit(read_table(spark, data_dir, "ratings")).save(str(saved))
+            NeighborModel.fit(read_table(spark, data_dir, "ratings"), path=str(saved))
     model = NeighborModel.load(spark, str(saved))
 
     def answer(requests: DataFrame) -> DataFrame:
-        counted = model.predict(requests).join(requests.groupBy(PAIR).count(), PAIR)
-        return repeat_rows(counted.select(*PAIR, "prediction", "count"), "count")
+        counted = model.predict(requests, keep=[*PAIR, "n_requests"])
+        return repeat_rows(counted.select(*PAIR, "prediction", "n_requests"), "n_requests")
 
     return _answer_requests(spark, data_dir, answer, output, interval)
 
