@@ -12,7 +12,7 @@ from starcast.operators import matrix, packing, pearson
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.operators.ranking import store_numbered
-from starcast.plans import collaborative_sql
+from starcast.plans import collaborative, collaborative_sql
 from starcast.session import BLOCK_SIZE, session_settings
 from starcast.sources.tables import read_table, read_tables
 from starcast.streaming import jobs, jobs_sql
@@ -86,3 +86,10 @@ def test_stored_rows_are_numbered_across_empty_partitions(spark):
     rows = spark.range(0, 12, 1, 6).where("id IN (2, 3, 7, 10)")
     numbered, n_rows = store_numbered(rows, "no", "numbered")
     assert n_rows == 4 and rows_of(numbered) == [(2, 0), (3, 1), (7, 2), (10, 3)]
+
+
+def test_a_sweep_carries_the_true_stars_instead_of_the_ids(spark, data_dir, written):
+    errors = collaborative.cf_parameter_sweep(spark, data_dir)
+    assert_same(errors, run_sql(data_dir, collaborative_sql.PARAMETER_ERRORS))
+    (requests,) = schemas(written, "requests")
+    assert "stars" in requests.names and pa.string() not in requests.types
