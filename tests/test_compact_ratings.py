@@ -93,3 +93,9 @@ def test_a_sweep_carries_the_true_stars_instead_of_the_ids(spark, data_dir, writ
     assert_same(errors, run_sql(data_dir, collaborative_sql.PARAMETER_ERRORS))
     (requests,) = schemas(written, "requests")
     assert "stars" in requests.names and pa.string() not in requests.types
+
+
+def test_baselines_are_measured_without_joining_the_requests_again(spark, data_dir):
+    errors = collaborative.compare_baselines(spark, data_dir)
+    assert_same(errors, run_sql(data_dir, collaborative_sql.BASELINE_ERRORS))
+    assert not any("rating_requests" in path for path in errors.inputFiles())

@@ -126,3 +126,8 @@ def test_a_business_is_stored_as_one_run_of_raters(ratings, written):
 def test_ordinary_rater_sets_are_ranked_without_being_stored(ratings, written):
     assert jaccard.possible_pairs(jaccard.RaterSets(ratings).cells, 0.3).count()
     assert written["placed"][0].rows.num_rows == 0
+
+
+def test_ordinary_users_are_summarised_without_a_shuffle(ratings, written):
+    assert rows_of(RatingMatrix.from_ratings(ratings).users, "n_rated") == [(6,)] * 30
+    assert "Exchange" not in written["users"][0].plan
