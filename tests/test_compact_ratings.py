@@ -99,3 +99,9 @@ def test_baselines_are_measured_without_joining_the_requests_again(spark, data_d
     errors = collaborative.compare_baselines(spark, data_dir)
     assert_same(errors, run_sql(data_dir, collaborative_sql.BASELINE_ERRORS))
     assert not any("rating_requests" in path for path in errors.inputFiles())
+
+
+def test_cases_are_measured_without_joining_the_requests_again(spark, data_dir):
+    errors = collaborative.cf_error_by_case(spark, data_dir)
+    assert_same(errors, run_sql(data_dir, collaborative_sql.ERRORS_BY_CASE))
+    assert not any("rating_requests" in path for path in errors.inputFiles())
