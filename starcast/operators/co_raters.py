@@ -21,12 +21,14 @@ def co_rater_sums(
     min_common: int,
     terms: Callable[[Column, Column], dict[str, Column]] | None = None,
     traits: Sequence[str] = (),
+    finish: Callable[[DataFrame], DataFrame] = lambda sums: sums,
 ) -> DataFrame:
     """``item_1, item_2, n_common`` and the sum of each term over the pair's co-raters.
 
     ``histories`` holds each ``user``'s entries, with at least ``item`` and ``in_focus``. ``terms``
     gets one user's entries for the two items. ``traits`` are entry fields that describe the item;
-    they come back with the suffixes ``_1`` and ``_2``.
+    they come back with the suffixes ``_1`` and ``_2``. ``finish`` is applied to the sums where they
+    arise, in parts that each hold all pairs of their ``item_1``.
 
     Every pair that has an item in focus and ``min_common`` co-raters is returned once, in either
     order, an item with itself included. Some pairs with fewer co-raters come too; all sums are
@@ -54,24 +56,24 @@ def co_rater_sums(
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in summed))
 
-    def pair_up(blocks: Blocks) -> DataFrame:
+    def pair_up(blocks: Blocks) -> list[DataFrame]:
         routes = (contributions(blocks.meet(stripes), blocks.lead) for stripes in _route(blocks))
-        return reduce(DataFrame.union, map(add_up, routes))
+        return [add_up(route) for route in routes]
 
     if min_common <= 1 or not histories.is_worth_sparing_large():
-        return pair_up(histories)
+        return reduce(DataFrame.union, map(finish, pair_up(histories)))
 
     busy = histories.large().entries().withColumn("item", F.col("entry.item"))
     busiest = top_per_group(busy, ["item"], [F.desc("n_blocks"), "user"], min_common - 1)
     deferred = materialize(busiest.drop("rank_no"), "deferred")
     prompt = materialize(busy.join(deferred, ["user", "item"], "left_anti"), "prompt")
-    found = pair_up(histories.with_large(prompt.drop("item")))
+    found = reduce(DataFrame.union, pair_up(histories.with_large(prompt.drop("item"))))
     found = materialize(found, "found_pairs", large=True)
 
     late = _deferred_meetings(found, deferred, 1, busy).unionByName(
         _deferred_meetings(found, deferred, 2, prompt)
     )
-    return add_up(found.unionByName(contributions(late)))
+    return finish(add_up(found.unionByName(contributions(late))))
 
 
 def _route(histories: Blocks) -> list[DataFrame]:

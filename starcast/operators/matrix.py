@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.blocks import Blocks, pack_sized, size_measures
-from starcast.operators.packing import ItemCode, PackedBlocks, RatingCode
+from starcast.operators.packing import ItemCode, PackedBlocks, RatingCode, bytes_for
 from starcast.operators.ranking import store_numbered
 from starcast.operators.ratings import DEFAULT_MEAN, mark_focus, usable
 from starcast.operators.skew import in_groups, is_small, lookup, lookup_each
@@ -154,6 +154,11 @@ class RatingMatrix:
         """Each ``user``'s entries ``(item, stars, mean, in_focus)``."""
         return self.saved_histories or self._store_histories(self._code)
 
+    @cached_property
+    def rated_items(self) -> Blocks:
+        """``histories`` without stars and means, for jobs that only count."""
+        return self._store_histories(ItemCode(bytes_for(self.n_businesses)))
+
     def decode(self, rows: DataFrame, **names: str) -> DataFrame:
         """Replace each given column of codes by a column of ids. All but ``user`` hold items."""
         users = self.users.select("user", "user_id")

@@ -105,3 +105,12 @@ def test_cases_are_measured_without_joining_the_requests_again(spark, data_dir):
     errors = collaborative.cf_error_by_case(spark, data_dir)
     assert_same(errors, run_sql(data_dir, collaborative_sql.ERRORS_BY_CASE))
     assert not any("rating_requests" in path for path in errors.inputFiles())
+
+
+def test_co_rated_pairs_are_named_band_by_band_and_never_stored(spark, tmp_path, written):
+    chain = [(f"v{user}", f"é{7 * user + no}", 3.0) for user in range(43) for no in range(9)]
+    folder = write_tables(tmp_path, ratings=RATINGS + chain)
+    with session_settings(spark, {BLOCK_SIZE: "4"}):
+        counts = collaborative.co_rater_counts(spark, folder)
+        assert_same(counts, run_sql(folder, collaborative_sql.CO_RATER_COUNTS))
+    assert not schemas(written, "pairs")
