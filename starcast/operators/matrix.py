@@ -4,8 +4,9 @@ Ids are replaced by long codes once, so the large intermediate results carry no
 codes (``item``) count from 0 in the order of the ids, which lets ties be broken without decoding.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,47 +58,60 @@ class RatingMatrix:
     @classmethod
     def from_ratings(cls, ratings: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
         """From raw ratings: unusable rows are skipped and a pair's highest ``seq`` wins."""
+        return cls.in_stages(ratings, [F.lit(True)], focus)[0]
+
+    @classmethod
+    def in_stages(
+        cls, ratings: DataFrame, stages: Sequence[Column], focus: DataFrame | None = None
+    ) -> list["RatingMatrix"]:
+        """``from_ratings`` for the rows that meet each condition, from one shuffle of them all."""
         keyed, ids = _with_business_keys(usable(ratings))
-        placed, group = in_groups(keyed.select("seq", "stars", "business_key", "user_id"), *_CELL)
-        cells = placed.groupBy(*group, "business_key").agg(F.max_by("stars", "seq").alias("stars"))
+        seqs = {f"seq_{no}": F.when(stage, F.col("seq")) for no, stage in enumerate(stages)}
+        narrow = keyed.withColumns(seqs).select(*seqs, "stars", "business_key", "user_id")
+        placed, group = in_groups(narrow, *_CELL)
+        latest = (F.max_by("stars", seq).alias(f"stars_{no}") for no, seq in enumerate(seqs))
+        cells = placed.groupBy(*group, "business_key").agg(*latest)
         return cls._from_placed(cells, group, ids, focus)
 
     @classmethod
     def from_cells(cls, cells: DataFrame, focus: DataFrame | None = None) -> "RatingMatrix":
         """From one usable rating per pair. ``focus`` lists ``business_id`` values of interest."""
         keyed, ids = _with_business_keys(cells)
-        return cls._from_placed(*in_groups(keyed.select(*_CELL, "stars"), *_CELL), ids, focus)
+        return cls._from_placed(*in_groups(keyed.select(*_CELL, "stars"), *_CELL), ids, focus)[0]
 
     @classmethod
     def _from_placed(
         cls, cells: DataFrame, group: list[str], ids: DataFrame | None, focus: DataFrame | None
-    ) -> "RatingMatrix":
-        """Users are coded where their ratings lie, so no rating is shuffled with an id again."""
-        own = Window.partitionBy(*group)
+    ) -> list["RatingMatrix"]:
+        """One matrix for each column of stars, in which a null is no rating.
+
+        Users are coded where their ratings lie, so no rating is shuffled with an id again.
+        """
+        spark, own = cells.sparkSession, Window.partitionBy(*group)
+        stages = cells.drop(*group, "business_key").columns
         coded = cells.withColumn("slot", F.monotonically_increasing_id()).select(
             *cells.columns,
-            F.count("*").over(own).alias("n_rated"),
-            F.avg("stars").over(own).alias("user_mean"),
+            *(F.count(stars).over(own).alias(f"n_{stars}") for stars in stages),
+            *(F.avg(stars).over(own).alias(f"mean_{stars}") for stars in stages),
             F.min("slot").over(own).alias("user"),
             (F.min("slot").over(own) == F.col("slot")).alias("is_first"),
         )
-        coded, totals = materialize_measured(
-            coded,
-            "cells",
-            large=True,
-            n_cells=F.count("*"),
-            mean=F.coalesce(F.avg("stars"), F.lit(DEFAULT_MEAN)),
-            largest_stars=F.coalesce(F.max(F.abs("stars")), F.lit(0.0)),
-        )
-        with lean_shuffles(cells.sparkSession):
+        coded, totals = materialize_measured(coded, "cells", *map(_totals, stages), large=True)
+
+        def summarize(stars: str) -> "RatingMatrix":
+            values = f"{stars} AS stars", f"n_{stars} AS n_rated", f"mean_{stars} AS user_mean"
+            rows = coded.selectExpr(*group, "business_key", *values, "user", "is_first")
+            rated = rows.where(F.isnotnull("stars")).drop("is_first")
             (users, history_sizes), (businesses, n_businesses) = concurrently(
-                cells.sparkSession,
-                lambda: _summarize_users(coded),
-                lambda: _summarize_businesses(coded, ids, focus),
+                spark,
+                lambda: _summarize_users(rows),
+                lambda: _summarize_businesses(rated, ids, focus),
             )
-        with_users = _unite_parts(coded.drop("is_first"), users)
-        totals |= {"n_businesses": n_businesses, "with_users": with_users}
-        return cls(users, businesses, focus is not None, history_sizes, **totals)
+            figures = focus is not None, history_sizes, *totals[stars], n_businesses
+            return cls(users, businesses, *figures, with_users=_unite_parts(rated, users))
+
+        with lean_shuffles(spark):
+            return concurrently(spark, *(partial(summarize, stars) for stars in stages))
 
     def save(self, folder: str) -> None:
         """Write the matrix into a new folder. Its ratings are kept once, as histories."""
@@ -210,16 +224,24 @@ def _with_business_keys(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None
     return ratings.withColumn("business_key", F.col("business_id")), None
 
 
+def _totals(stars: str) -> Column:
+    return F.struct(
+        F.count(stars).alias("n_cells"),
+        F.coalesce(F.avg(stars), F.lit(DEFAULT_MEAN)).alias("mean"),
+        F.coalesce(F.max(F.abs(stars)), F.lit(0.0)).alias("largest_stars"),
+    ).alias(stars)
+
+
 def _summarize_users(coded: DataFrame) -> tuple[DataFrame, dict]:
     """A user's first row already holds their summary. Only hot users' parts need adding up."""
     whole, columns = coded.where("is_first"), ["user_id", "n_rated", "user_mean", "user"]
     users = whole.select(columns)
     if "part" in coded.columns:
         parts = coded.where(F.isnotnull("part")).groupBy("user_id")
-        hot = parts.agg(F.count("*"), F.avg("stars"), F.min("user"))
+        hot = parts.agg(F.count("stars"), F.avg("stars"), F.min("user"))
         users = whole.where(F.isnull("part")).select(columns).union(hot)
     sizes = size_measures("n_rated", block_size(coded.sparkSession))
-    return materialize_measured(users, "users", *sizes, large=True)
+    return materialize_measured(users.where("n_rated > 0"), "users", *sizes, large=True)
 
 
 def _unite_parts(coded: DataFrame, users: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import backtests, evaluation
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.operators.ranking import one_after_another
 from starcast.schema import PAIR
@@ -72,12 +73,14 @@ def delivery_effect(
         )
     )
 
-    def predict(stage: str, known: DataFrame) -> DataFrame:
-        predictions = NeighborModel.fit(known, requests).predict(requests)
+    def predict(stage: str, known: RatingMatrix) -> DataFrame:
+        predictions = NeighborModel(known).predict(requests)
         written = csv_files.write_predictions(predictions, f"{output}/{stage}")
         return csv_files.read_scores(spark, written, stage)
 
-    stages = {"before": ratings, "after": one_after_another(ratings, [delivered])}
+    combined, is_stored = one_after_another(ratings, [delivered]), F.col("seq") <= 0
+    matrices = RatingMatrix.in_stages(combined, [is_stored, F.lit(True)], focus=requests)
+    stages = dict(zip(("before", "after"), matrices, strict=True))
     before, after = concurrently(spark, *(partial(predict, *stage) for stage in stages.items()))
     truth = csv_files.read_truth(spark, request_file)
     report = evaluation.error_report(before.union(after), truth, rounded=True)

@@ -12,8 +12,8 @@ from starcast.operators import matrix, packing, pearson
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborModel
 from starcast.operators.ranking import store_numbered
-from starcast.plans import collaborative, collaborative_sql
-from starcast.session import BLOCK_SIZE, session_settings
+from starcast.plans import backtests, backtests_sql, collaborative, collaborative_sql
+from starcast.session import BLOCK_SIZE, HOT_KEY_ROWS, session_settings
 from starcast.sources.tables import read_table, read_tables
 from starcast.streaming import jobs, jobs_sql
 from tests.support import assert_same, rows_of, run_sql, write_tables
@@ -114,3 +114,20 @@ def test_co_rated_pairs_are_named_band_by_band_and_never_stored(spark, tmp_path,
         counts = collaborative.co_rater_counts(spark, folder)
         assert_same(counts, run_sql(folder, collaborative_sql.CO_RATER_COUNTS))
     assert not schemas(written, "pairs")
+
+
+def test_both_stages_of_a_delivery_share_one_pass_over_the_ratings(
+    spark, data_dir, tmp_path, written
+):
+    delivered = [(*RATINGS[0][:2], 5.0), ("u1", "b12", 2.0), ("u31", "b3", 1.0)]
+    delivered += [("u40", f"b{no}", 1.0 + no % 4) for no in range(40)]
+    files = {"rating_lines": delivered, "request_lines": [row for row in REQUESTS if row[2]]}
+    for name, rows in files.items():
+        lines = ["user_id,business_id,stars", *(",".join(map(str, row)) for row in rows)]
+        (tmp_path / name).write_text("\n".join(lines))
+        write_tables(tmp_path / "data", **{name: [{"raw_line": line} for line in lines]})
+    paths = (str(tmp_path / name) for name in (*files, "output"))
+    with session_settings(spark, {HOT_KEY_ROWS: "35"}):
+        report = backtests.delivery_effect(read_table(spark, data_dir, "ratings"), *paths)
+    assert_same(report, run_sql(data_dir, backtests_sql.ERRORS_AROUND_DELIVERY))
+    assert len(schemas(written, "cells")) == 1
